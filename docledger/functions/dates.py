@@ -11,7 +11,7 @@ VOUCHER_DATE_FORMAT = "yyyy-MM-dd"  # vouchers
 
 def try_date(col: Column, fmt: str) -> Column:
     """Parse text with ``fmt``; null when blank or invalid (never fails)."""
-    return F.try_to_date(col, F.lit(fmt))
+    return F.try_to_date(col, fmt)
 
 
 def parse_order_date(col: Column) -> Column:

@@ -117,9 +117,9 @@ def rule_code(el: Column, known_good: Column) -> Column:
 def route_rows(admitted: DataFrame, goods: DataFrame) -> DataFrame:
     """One row per detail element of admitted requests, numbered from 1.
 
-    Columns: request_id, task_id, row_no, BillNo, GoodNumber, Qty, Amount
-    (raw text), qty and amount (decimals, null when unparseable), code and
-    reason (null when staged).
+    Columns: request_id, task_id, received_at, row_no, BillNo, GoodNumber,
+    qty_text and amount_text (as sent), qty and amount (decimals, null when
+    unparseable), code and reason (null when staged).
     """
     rows = admitted.select("request_id", "task_id", "received_at",
                            F.posexplode("details").alias("_pos", "_el"))
@@ -132,7 +132,7 @@ def route_rows(admitted: DataFrame, goods: DataFrame) -> DataFrame:
         "request_id", "task_id", "received_at",
         (F.col("_pos") + 1).cast("int").alias("row_no"),
         F.col("_el.BillNo").alias("BillNo"), F.col("_el.GoodNumber").alias("GoodNumber"),
-        F.col("_el.Qty").alias("Qty"), F.col("_el.Amount").alias("Amount"),
+        F.col("_el.Qty").alias("qty_text"), F.col("_el.Amount").alias("amount_text"),
         trim_ws(F.col("_el.Qty")).try_cast(SOURCE).alias("qty"),
         trim_ws(F.col("_el.Amount")).try_cast(SOURCE).alias("amount"),
         code.alias("code"), F.when(code.isNotNull(), reason).alias("reason"))
