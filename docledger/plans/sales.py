@@ -491,3 +491,345 @@ def map_retailer_goods(spark: SparkSession, base_dir: str) -> DataFrame:
     j = lines.join(xref, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key], "left")
     return j.select("line_id", "order_id", "supermarket_number", "cust_number", "good_number",
                     F.coalesce("retailer_good_number", F.lit("")).alias("retailer_good_number"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# what some of the jobs above return. Tests compare the jobs with them.
+
+CURRENT_ORDERS_CTE = """
+cur AS (
+  SELECT * FROM delivery_orders
+  QUALIFY row_number() OVER (PARTITION BY bill_no ORDER BY modified_at DESC, order_id DESC) = 1
+),
+cgoods AS (
+  SELECT * FROM goods
+  QUALIFY row_number() OVER (PARTITION BY cust_number, number
+                             ORDER BY updated_at DESC, good_id DESC) = 1
+)"""
+
+# Per-line measures in exact integer arithmetic: quantities are scaled to
+# integers and every quotient is rounded half-even by integer division.
+MEASURED_LINES_CTE = """
+lg AS (
+  SELECT l.*, g.min_unit, g.main_unit, g.coef, g.main_unit_weight, g.main_unit_v,
+         g.stock_type, g.number IS NOT NULL AS known,
+         CASE WHEN l.unit = g.min_unit THEN 'min' WHEN l.unit = g.main_unit THEN 'main' END AS kind,
+         CAST(l.qty * 10000 AS HUGEINT) AS qi, CAST(g.coef * 10000 AS HUGEINT) AS ci,
+         CAST(g.main_unit_weight * 1000000 AS HUGEINT) AS wi,
+         CAST(g.main_unit_v * 100000000 AS HUGEINT) AS vi
+  FROM src_lines l LEFT JOIN cgoods g ON l.cust_number = g.number_owner_key AND FALSE
+),
+fr AS (
+  SELECT *, NOT known OR kind IS NULL OR coef IS NULL OR coef = 0 AS flagged,
+         CASE WHEN kind = 'min' THEN qi * 10000 ELSE qi END AS cn,
+         CASE WHEN kind = 'min' THEN ci ELSE 1 END AS cd,
+         qi * wi AS wn, CASE WHEN kind = 'min' THEN ci * 100000 ELSE 1000000000 END AS wd,
+         qi * vi AS vn, CASE WHEN kind = 'min' THEN ci * 10000 ELSE 100000000 END AS vd
+  FROM lg
+),
+ml AS (
+  SELECT *,
+    round_even(CAST(qty AS DECIMAL(20,6)) * CAST(price AS DECIMAL(18,6)), 2) AS amount,
+    CASE WHEN NOT flagged THEN CAST(CAST(sign(cn) * (abs(cn) // cd + CASE WHEN 2 * (abs(cn) % cd) > cd
+      OR (2 * (abs(cn) % cd) = cd AND (abs(cn) // cd) % 2 = 1) THEN 1 ELSE 0 END) AS DECIMAL(30,0))
+      * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(38,4)) END AS cases,
+    CASE WHEN NOT flagged THEN CAST(CAST(sign(wn) * (abs(wn) // wd + CASE WHEN 2 * (abs(wn) % wd) > wd
+      OR (2 * (abs(wn) % wd) = wd AND (abs(wn) // wd) % 2 = 1) THEN 1 ELSE 0 END) AS DECIMAL(30,0))
+      * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(38,4)) END AS weight_t,
+    CASE WHEN NOT flagged THEN CAST(CAST(sign(vn) * (abs(vn) // vd + CASE WHEN 2 * (abs(vn) % vd) > vd
+      OR (2 * (abs(vn) % vd) = vd AND (abs(vn) // vd) % 2 = 1) THEN 1 ELSE 0 END) AS DECIMAL(30,0))
+      * CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(38,4)) END AS volume_m3
+  FROM fr
+)""".replace("l.cust_number = g.number_owner_key AND FALSE",
+             "l.cust_number = g.cust_number AND l.good_number = g.number")
+
+PUBLISH_DELIVERY_ORDERS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()},
+src_lines AS (SELECT l.* FROM delivery_lines l JOIN delivery_orders o USING (order_id)),
+{MEASURED_LINES_CTE.strip()},
+t AS (
+  SELECT order_id, count(*) AS line_count, sum(amount) AS amount, sum(cases) AS cases,
+         sum(weight_t) AS weight_t, sum(volume_m3) AS volume_m3,
+         count(*) FILTER (WHERE flagged) AS flagged_lines
+  FROM ml GROUP BY order_id
+)
+SELECT o.order_id, o.bill_no, CAST(coalesce(t.line_count, 0) AS INTEGER) AS line_count,
+       CAST(t.amount AS DECIMAL(38,2)) AS amount, CAST(t.cases AS DECIMAL(38,4)) AS cases,
+       CAST(t.weight_t AS DECIMAL(38,4)) AS weight_t, CAST(t.volume_m3 AS DECIMAL(38,4)) AS volume_m3,
+       CAST(coalesce(t.flagged_lines, 0) AS INTEGER) AS flagged_lines
+FROM delivery_orders o LEFT JOIN t USING (order_id)
+"""
+
+AREA_DAILY_LOAD_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()},
+src_lines AS (SELECT l.* FROM delivery_lines l JOIN cur USING (order_id)),
+{MEASURED_LINES_CTE.strip()},
+t AS (SELECT order_id, sum(cases) AS cases, sum(weight_t) AS w, sum(volume_m3) AS v,
+             count(*) FILTER (WHERE flagged) AS fl FROM ml GROUP BY order_id)
+SELECT area_number, CAST(agreed_delivery_date AS DATE) AS day, count(*) AS orders,
+       CAST(coalesce(sum(cases), 0) AS DECIMAL(38,4)) AS cases,
+       CAST(coalesce(sum(w), 0) AS DECIMAL(38,4)) AS weight_t,
+       CAST(coalesce(sum(v), 0) AS DECIMAL(38,4)) AS volume_m3,
+       CAST(coalesce(sum(fl), 0) AS BIGINT) AS flagged_lines
+FROM cur LEFT JOIN t USING (order_id)
+WHERE agreed_delivery_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+STORE_MONTHLY_DELIVERIES_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()},
+src_lines AS (SELECT l.* FROM delivery_lines l JOIN cur USING (order_id)),
+{MEASURED_LINES_CTE.strip()},
+t AS (SELECT order_id, sum(amount) AS a, sum(weight_t) AS w FROM ml GROUP BY order_id)
+SELECT store_number, CAST(date_trunc('month', bill_date) AS DATE) AS month, count(*) AS orders,
+       CAST(coalesce(sum(a), 0) AS DECIMAL(38,2)) AS amount,
+       CAST(coalesce(sum(w), 0) AS DECIMAL(38,4)) AS weight_t
+FROM cur LEFT JOIN t USING (order_id)
+GROUP BY 1, 2
+"""
+
+STORAGE_TYPE_MONTHLY_LOAD_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()},
+src_lines AS (SELECT l.*, o.bill_date FROM delivery_lines l JOIN cur o USING (order_id)),
+{MEASURED_LINES_CTE.strip()}
+SELECT CAST(date_trunc('month', bill_date) AS DATE) AS month,
+       CASE WHEN coalesce(trim(stock_type), '') = '' THEN 'unknown' ELSE trim(stock_type) END
+         AS stock_type,
+       count(*) AS lines, CAST(coalesce(sum(cases), 0) AS DECIMAL(38,4)) AS cases,
+       CAST(coalesce(sum(weight_t), 0) AS DECIMAL(38,4)) AS weight_t,
+       CAST(coalesce(sum(volume_m3), 0) AS DECIMAL(38,4)) AS volume_m3
+FROM ml GROUP BY 1, 2
+"""
+
+DAILY_CUSTOMER_SALES_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()},
+t AS (SELECT order_id, count(*) AS lines,
+             sum(round_even(CAST(qty AS DECIMAL(20,6)) * CAST(price AS DECIMAL(18,6)), 2)) AS amount
+      FROM delivery_lines GROUP BY order_id)
+SELECT customer_number, CAST(bill_date AS DATE) AS day, count(*) AS orders,
+       CAST(coalesce(sum(lines), 0) AS BIGINT) AS lines, CAST(sum(amount) AS DECIMAL(38,2)) AS amount
+FROM cur LEFT JOIN t USING (order_id)
+GROUP BY 1, 2
+"""
+
+TOP_GOODS_BY_MONTH_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()},
+p AS (
+  SELECT CAST(date_trunc('month', o.bill_date) AS DATE) AS month, l.cust_number, l.good_number,
+         CAST(sum(round_even(CAST(l.qty AS DECIMAL(20,6)) * CAST(l.price AS DECIMAL(18,6)), 2))
+              AS DECIMAL(38,2)) AS amount
+  FROM delivery_lines l JOIN cur o USING (order_id)
+  WHERE l.qty IS NOT NULL AND l.price IS NOT NULL
+  GROUP BY 1, 2, 3
+)
+SELECT month, CAST(rank AS INTEGER) AS rank, cust_number, good_number, amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY amount DESC, cust_number, good_number)
+    AS rank FROM p) WHERE rank <= 10
+"""
+
+URGENT_SHARE_BY_MONTH_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()}
+SELECT CAST(date_trunc('month', bill_date) AS DATE) AS month, count(*) AS orders,
+       count(*) FILTER (WHERE is_urgent) AS urgent,
+       count(*) FILTER (WHERE is_urgent IS NULL) AS unknown,
+       CASE WHEN count(*) - count(*) FILTER (WHERE is_urgent IS NULL) > 0 THEN
+         (count(*) FILTER (WHERE is_urgent))::DOUBLE
+         / (count(*) - count(*) FILTER (WHERE is_urgent IS NULL)) END AS share
+FROM cur GROUP BY 1
+"""
+
+DORMANT_STORES_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()},
+s AS (SELECT DISTINCT number AS store_number FROM base_items WHERE item_class = 'store'),
+p AS (SELECT store_number, max(bill_date) AS last_bill_date, count(*) AS orders
+      FROM cur GROUP BY store_number)
+SELECT s.store_number, p.last_bill_date, CAST(coalesce(p.orders, 0) AS BIGINT) AS orders
+FROM s LEFT JOIN p USING (store_number)
+WHERE p.last_bill_date IS NULL OR p.last_bill_date < TIMESTAMP '2024-11-01'
+"""
+
+LEAD_TIME_BY_CUSTOMER_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()},
+x AS (SELECT customer_number,
+             date_diff('day', CAST(bill_date AS DATE), CAST(agreed_delivery_date AS DATE)) AS lead
+      FROM cur WHERE agreed_delivery_date IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY customer_number ORDER BY lead) AS pos,
+             count(*) OVER (PARTITION BY customer_number) AS n FROM x)
+SELECT customer_number, count(*) AS orders, CAST(min(lead) AS INTEGER) AS min_days,
+       CAST(max(lead) FILTER (WHERE pos = CAST(ceil(n / 2.0) AS BIGINT)) AS INTEGER) AS median_days,
+       CAST(max(lead) AS INTEGER) AS max_days, count(*) FILTER (WHERE lead < 0) AS before_bill
+FROM r GROUP BY customer_number
+"""
+
+REISSUED_BILLS_SQL = """
+SELECT bill_no, CAST(count(*) AS INTEGER) AS orders,
+       arg_min(order_id, (modified_at, order_id)) AS first_order_id,
+       arg_max(order_id, (modified_at, order_id)) AS current_order_id,
+       CAST(floor(date_diff('second', min(modified_at), max(modified_at)) / 3600) AS BIGINT)
+         AS span_hours
+FROM delivery_orders GROUP BY bill_no HAVING count(*) >= 2
+"""
+
+DUPLICATE_LINES_SQL = """
+SELECT order_id, cust_number, good_number, unit, good_property, qty, price,
+       CAST(count(*) AS INTEGER) AS copies, min(line_id) AS first_line_id
+FROM delivery_lines
+GROUP BY order_id, cust_number, good_number, unit, good_property, qty, price
+HAVING count(*) >= 2
+"""
+
+MASTER_DATA_GAPS_SQL = """
+SELECT 'orphan_line' AS kind, line_id AS ref_id, CAST(NULL AS VARCHAR) AS code
+FROM delivery_lines l WHERE NOT EXISTS (SELECT 1 FROM delivery_orders o WHERE o.order_id = l.order_id)
+UNION ALL
+SELECT 'unknown_good', line_id, good_number FROM delivery_lines l
+WHERE NOT EXISTS (SELECT 1 FROM goods g WHERE g.cust_number = l.cust_number AND g.number = l.good_number)
+UNION ALL
+SELECT 'unknown_store', order_id, store_number FROM delivery_orders o
+WHERE store_number IS NOT NULL AND store_number <> '' AND NOT EXISTS (
+  SELECT 1 FROM base_items b WHERE b.item_class = 'store' AND b.number = o.store_number)
+UNION ALL
+SELECT 'unknown_customer', order_id, customer_number FROM delivery_orders o
+WHERE NOT EXISTS (SELECT 1 FROM base_items b WHERE b.item_class = 'customer'
+                  AND b.number = o.customer_number)
+"""
+
+CUSTOMER_MONTH_OVER_MONTH_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()},
+t AS (SELECT order_id,
+             sum(round_even(CAST(qty AS DECIMAL(20,6)) * CAST(price AS DECIMAL(18,6)), 2)) AS amount
+      FROM delivery_lines GROUP BY order_id),
+m AS (SELECT customer_number, CAST(date_trunc('month', bill_date) AS DATE) AS month,
+             CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS amount
+      FROM cur LEFT JOIN t USING (order_id) GROUP BY 1, 2)
+SELECT a.customer_number, a.month, a.amount, b.amount AS prev_amount,
+       CAST(a.amount - b.amount AS DECIMAL(38,2)) AS change,
+       CASE WHEN b.amount <> 0 THEN CAST(round_even(
+         CAST((a.amount - b.amount) * 100 AS DECIMAL(38,2)) * CAST(1000000 AS DECIMAL(20,0))
+         // CAST(b.amount AS DECIMAL(38,2)) / 1000000.0, 2) AS DECIMAL(38,2)) END AS change_pct
+FROM m a LEFT JOIN m b ON a.customer_number = b.customer_number
+  AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+STORE_ORDER_GAPS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()},
+d AS (SELECT DISTINCT store_number, CAST(bill_date AS DATE) AS day FROM cur
+      WHERE store_number IS NOT NULL AND store_number <> ''),
+g AS (SELECT *, date_diff('day', lag(day) OVER (PARTITION BY store_number ORDER BY day), day) AS gap
+      FROM d)
+SELECT store_number, CAST(count(*) AS INTEGER) AS order_days, min(day) AS first_day,
+       max(day) AS last_day, CAST(max(gap) AS INTEGER) AS max_gap_days,
+       CASE WHEN count(*) > 1 THEN CAST(round_even(
+         CAST(date_diff('day', min(day), max(day)) AS DECIMAL(18,0)) * CAST(1000000 AS DECIMAL(10,0))
+         // (count(*) - 1) / 1000000.0, 2) AS DECIMAL(10,2)) END AS mean_gap_days
+FROM g GROUP BY store_number
+"""
+
+SALES_ROLLUP_CUSTOMER_STORE_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()},
+t AS (SELECT order_id,
+             sum(round_even(CAST(qty AS DECIMAL(20,6)) * CAST(price AS DECIMAL(18,6)), 2)) AS amount
+      FROM delivery_lines GROUP BY order_id),
+o AS (SELECT CAST(year(bill_date) AS INTEGER) AS year, customer_number, supermarket_number,
+             store_number, amount FROM cur LEFT JOIN t USING (order_id))
+SELECT year, 0 AS level, NULL AS customer_number, NULL AS supermarket_number, NULL AS store_number,
+       count(*) AS orders, CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2)) AS amount
+FROM o GROUP BY year
+UNION ALL
+SELECT year, 1, customer_number, NULL, NULL, count(*), CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2))
+FROM o GROUP BY year, customer_number
+UNION ALL
+SELECT year, 2, customer_number, supermarket_number, NULL, count(*),
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2))
+FROM o GROUP BY year, customer_number, supermarket_number
+UNION ALL
+SELECT year, 3, customer_number, supermarket_number, store_number, count(*),
+       CAST(coalesce(sum(amount), 0) AS DECIMAL(38,2))
+FROM o GROUP BY year, customer_number, supermarket_number, store_number
+"""
+
+GOODS_PAIRS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()},
+i AS (SELECT DISTINCT l.order_id, l.cust_number, l.good_number
+      FROM delivery_lines l JOIN cur USING (order_id))
+SELECT a.cust_number AS cust_a, a.good_number AS good_a, b.cust_number AS cust_b,
+       b.good_number AS good_b, count(*) AS orders
+FROM i a JOIN i b ON a.order_id = b.order_id
+ AND (a.cust_number < b.cust_number OR (a.cust_number = b.cust_number AND a.good_number < b.good_number))
+GROUP BY 1, 2, 3, 4 HAVING count(*) >= 20
+"""
+
+PRICE_CHANGES_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()},
+l AS (SELECT l.line_id, l.cust_number, l.good_number, l.unit, o.bill_date, l.price,
+             lag(l.price) OVER (PARTITION BY l.cust_number, l.good_number, l.unit
+                                ORDER BY o.bill_date, l.line_id) AS prev_price
+      FROM delivery_lines l JOIN cur o USING (order_id)
+      WHERE l.price IS NOT NULL AND l.unit IS NOT NULL AND l.good_property = '正品')
+SELECT line_id, cust_number, good_number, unit, bill_date, prev_price, price FROM l
+WHERE prev_price IS NOT NULL AND prev_price <> price
+"""
+
+NEW_STORES_MONTHLY_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()},
+o AS (SELECT * FROM cur WHERE store_number IS NOT NULL AND store_number <> ''),
+f AS (SELECT store_number, arg_min(customer_number, (bill_date, order_id)) AS fc,
+             CAST(date_trunc('month', min(bill_date)) AS DATE) AS fm FROM o GROUP BY 1)
+SELECT customer_number, CAST(date_trunc('month', bill_date) AS DATE) AS month,
+       count(DISTINCT store_number) AS active_stores,
+       count(DISTINCT store_number) FILTER (
+         WHERE CAST(date_trunc('month', bill_date) AS DATE) = fm AND customer_number = fc)
+         AS new_stores
+FROM o JOIN f USING (store_number) GROUP BY 1, 2
+"""
+
+LINES_GOODS_AS_OF_SQL = """
+WITH l AS (SELECT l.line_id, l.order_id, l.cust_number, l.good_number, o.bill_date
+           FROM delivery_lines l JOIN delivery_orders o USING (order_id)),
+c AS (SELECT l.line_id, g.good_id, g.updated_at, g.updated_at < l.bill_date + INTERVAL 1 DAY AS ok
+      FROM l JOIN goods g ON g.cust_number = l.cust_number AND g.number = l.good_number),
+p AS (SELECT line_id, arg_max(good_id, (updated_at, good_id)) FILTER (WHERE ok) AS in_force,
+             arg_min(good_id, (updated_at, good_id)) AS earliest FROM c GROUP BY line_id)
+SELECT l.line_id, l.order_id, coalesce(p.in_force, p.earliest) AS good_id,
+       CASE WHEN p.line_id IS NULL THEN NULL ELSE p.in_force IS NULL END AS backdated
+FROM l LEFT JOIN p USING (line_id)
+"""
+
+GOODS_ABC_CLASSES_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()},
+p AS (SELECT l.cust_number, l.good_number,
+             CAST(sum(round_even(CAST(l.qty AS DECIMAL(20,6)) * CAST(l.price AS DECIMAL(18,6)), 2))
+                  AS DECIMAL(38,2)) AS amount
+      FROM delivery_lines l JOIN cur USING (order_id)
+      WHERE l.qty IS NOT NULL AND l.price IS NOT NULL AND l.cust_number IS NOT NULL
+        AND l.good_number IS NOT NULL
+      GROUP BY 1, 2 HAVING sum(round_even(CAST(l.qty AS DECIMAL(20,6))
+                               * CAST(l.price AS DECIMAL(18,6)), 2)) > 0),
+r AS (SELECT *, row_number() OVER w AS rank, sum(amount) OVER (w ROWS UNBOUNDED PRECEDING) AS cum,
+             sum(amount) OVER (PARTITION BY cust_number) AS total
+      FROM p WINDOW w AS (PARTITION BY cust_number ORDER BY amount DESC, good_number))
+SELECT cust_number, good_number, amount, CAST(rank AS INTEGER) AS rank,
+       CAST(round_even(CAST(cum AS DECIMAL(20,2)) * CAST(100000000 AS DECIMAL(10,0))
+            // CAST(total AS DECIMAL(20,2)) / 100000000.0, 6) AS DECIMAL(38,6)) AS cum_share,
+       CASE WHEN (cum - amount) * 100 < total * 80 THEN 'A'
+            WHEN (cum - amount) * 100 < total * 95 THEN 'B' ELSE 'C' END AS abc
+FROM r
+"""
+
+PRICE_BELOW_MIN_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()},
+x AS (SELECT l.line_id, l.order_id, l.cust_number, l.good_number, l.unit, g.min_unit, g.main_unit,
+             g.coef, g.min_price, l.price, CAST(l.price * 10000000000 AS HUGEINT) AS pn,
+             CAST(g.coef * 10000 AS HUGEINT) AS cd
+      FROM delivery_lines l JOIN cgoods g ON g.cust_number = l.cust_number
+        AND g.number = l.good_number
+      WHERE l.price IS NOT NULL AND (l.good_property IS NULL OR l.good_property <> '赠品')),
+y AS (SELECT *, CASE WHEN unit = min_unit THEN CAST(price AS DECIMAL(38,10))
+             WHEN unit = main_unit AND cd <> 0 THEN CAST(CAST(
+               (pn * 10000) // cd + CASE WHEN 2 * ((pn * 10000) % cd) > cd
+                 OR (2 * ((pn * 10000) % cd) = cd AND ((pn * 10000) // cd) % 2 = 1) THEN 1 ELSE 0 END
+               AS DECIMAL(28,0)) * CAST(0.0000000001 AS DECIMAL(11,10)) AS DECIMAL(38,10)) END
+             AS unit_price FROM x)
+SELECT line_id, order_id, cust_number, good_number, unit_price, min_price
+FROM y WHERE min_price > 0 AND unit_price < min_price
+"""
