@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from docledger.functions.decimals import SOURCE
 from docledger.functions.text import is_ascii_decimal, is_blank, strip_bom, trim_ws
-from docledger.operators.sizing import broadcast_if_bounded
+from docledger.operators.sizing import broadcast_if_bounded, spread
 
 DETAIL_TYPE = "struct<BillNo: string, GoodNumber: string, Qty: string, Amount: string>"
 # Declared body schema; every detail field is read as text and typed later so
@@ -68,7 +68,7 @@ def parse_batches(requests: DataFrame) -> DataFrame:
     clean = trim_ws(strip_bom(F.col("body")))
     parsed = F.from_json(clean, BATCH_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    out = requests.withColumn("_clean", clean).withColumn("_parsed", parsed)
+    out = spread(requests).withColumn("_clean", clean).withColumn("_parsed", parsed)
     body_ok = (F.col("body").isNotNull() & F.col("_parsed").isNotNull()
                & F.col("_parsed._corrupt").isNull()
                & F.col("_parsed.Detail").isNotNull()

@@ -21,3 +21,18 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread CPU-heavy per-row work (JSON parsing) over all cores.
+
+    A small table may arrive as a single Parquet row group, i.e. one task.
+    When the input has fewer partitions than the session's default
+    parallelism it is redistributed round-robin first; a large input,
+    already split into many partitions, is left as it is, so no shuffle is
+    added where it would not pay off.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -16,6 +16,7 @@ from docledger.functions.dates import parse_voucher_date
 from docledger.functions.decimals import MONEY, half_even
 from docledger.functions.text import strip_bom, trim_ws
 from docledger.operators.responses import is_json_object
+from docledger.operators.sizing import spread
 
 DEC = "decimal(28,10)"
 # Declared voucher schema.
@@ -34,7 +35,7 @@ def parse_vouchers(docs: DataFrame) -> DataFrame:
     """Add ``readable`` and the parsed ``v`` struct (null when unreadable)."""
     clean = trim_ws(strip_bom(F.col("body")))
     readable = is_json_object(clean)
-    return docs.withColumn("readable", readable) \
+    return spread(docs).withColumn("readable", readable) \
         .withColumn("v", F.when(readable, F.from_json(clean, VOUCHER)))
 
 
