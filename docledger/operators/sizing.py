@@ -32,6 +32,8 @@ def spread(df: DataFrame) -> DataFrame:
     already split into many partitions, is left as it is, so no shuffle is
     added where it would not pay off.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
