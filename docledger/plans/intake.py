@@ -208,3 +208,36 @@ def disabled_token_use(spark: SparkSession, base_dir: str) -> DataFrame:
     return hits.groupBy("user_id", "channel", month_start("ts").alias("month")).agg(
         F.count(F.lit(1)).alias("requests"),
         F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above that read flat columns only.
+
+LATE_INTAKE_SQL = """
+SELECT request_id, CAST(sent_at AS DATE) AS day,
+       CAST(floor(epoch_us(received_at - sent_at) / 1000000) AS BIGINT) AS delay_seconds
+FROM intake_requests WHERE epoch_us(received_at - sent_at) > 3600000000
+"""
+
+RESENT_BATCHES_SQL = """
+SELECT min(request_id) AS first_request_id, CAST(count(*) AS INTEGER) AS copies,
+       CAST(floor(epoch_us(max(received_at) - min(received_at)) / 1000000) AS BIGINT) AS span_seconds
+FROM intake_requests WHERE body IS NOT NULL
+GROUP BY usr_token, body HAVING count(*) >= 2
+"""
+
+DISABLED_TOKEN_USE_SQL = """
+WITH dis AS (
+  SELECT user_id, token FROM erp_users u
+  WHERE token IS NOT NULL AND forbidden <> 0
+    AND NOT EXISTS (SELECT 1 FROM erp_users e WHERE e.forbidden = 0 AND e.token = u.token)
+),
+req AS (
+  SELECT 'intake' AS channel, received_at AS ts, usr_token FROM intake_requests
+  UNION ALL
+  SELECT 'lookup', requested_at, usr_token FROM (SELECT DISTINCT lookup_id, requested_at, usr_token
+                                                 FROM lookup_requests)
+)
+SELECT d.user_id, r.channel, CAST(date_trunc('month', r.ts) AS DATE) AS month, count(*) AS requests,
+       min(r.ts) AS first_seen, max(r.ts) AS last_seen
+FROM req r JOIN dis d ON r.usr_token = d.token GROUP BY 1, 2, 3
+"""

@@ -304,3 +304,49 @@ def account_tree_totals(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"), F.sum("debit").cast(MONEY).alias("debit"),
         F.sum("credit").cast(MONEY).alias("credit"))
     return g.withColumn("net", (F.col("debit") - F.col("credit")).cast(MONEY))
+
+
+# Reference SQL (DuckDB dialect) for the jobs above that read flat columns only.
+
+POST_SALES_VOUCHERS_SQL = """
+WITH s AS (
+  SELECT o.order_id, o.customer_number,
+         CAST(sum(round_even(CAST(l.qty AS DECIMAL(20,6)) * CAST(l.price AS DECIMAL(18,6)), 2))
+              AS DECIMAL(18,2)) AS revenue
+  FROM delivery_orders o JOIN delivery_lines l USING (order_id)
+  WHERE l.qty IS NOT NULL AND l.price IS NOT NULL GROUP BY 1, 2
+),
+v AS (SELECT *, CAST(round_even(revenue * CAST(0.17 AS DECIMAL(4,2)), 2) AS DECIMAL(18,2)) AS vat FROM s),
+c AS (SELECT *, CAST(round_even((revenue + vat) * CAST(0.40 AS DECIMAL(4,2)), 2) AS DECIMAL(18,2))
+             AS cash FROM v)
+SELECT order_id, 1 AS entry_no, '1001' AS acct_number, '' AS items, cash AS debit,
+       CAST(0 AS DECIMAL(18,2)) AS credit FROM c
+UNION ALL SELECT order_id, 2, '1122', coalesce(customer_number, ''),
+       CAST(revenue + vat - cash AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2)) FROM c
+UNION ALL SELECT order_id, 3, '6001', '', CAST(0 AS DECIMAL(18,2)), revenue FROM c
+UNION ALL SELECT order_id, 4, '2221.01.02', '', CAST(0 AS DECIMAL(18,2)), vat FROM c
+"""
+
+ACCOUNT_ANCESTRY_SQL = """
+WITH RECURSIVE node AS (
+  SELECT number, parent_number FROM accounts
+  QUALIFY row_number() OVER (PARTITION BY number ORDER BY acct_id) = 1
+),
+walk(number, chain, next, broken, cyclic) AS (
+  SELECT number, [number], parent_number, FALSE, FALSE FROM node
+  UNION ALL
+  SELECT w.number,
+         CASE WHEN n.number IS NOT NULL AND NOT list_contains(w.chain, w.next)
+              THEN list_append(w.chain, w.next) ELSE w.chain END,
+         CASE WHEN n.number IS NOT NULL AND NOT list_contains(w.chain, w.next) THEN n.parent_number END,
+         n.number IS NULL, n.number IS NOT NULL AND list_contains(w.chain, w.next)
+  FROM walk w LEFT JOIN node n ON n.number = w.next
+  WHERE w.next IS NOT NULL AND NOT w.broken AND NOT w.cyclic
+),
+last AS (
+  SELECT * FROM walk
+  QUALIFY row_number() OVER (PARTITION BY number ORDER BY len(chain) DESC, broken DESC, cyclic DESC) = 1
+)
+SELECT number, CAST(len(chain) AS INTEGER) AS depth, list_reverse(chain)[1] AS root,
+       list_reverse(chain) AS path, broken, cyclic FROM last
+"""

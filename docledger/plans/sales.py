@@ -833,3 +833,26 @@ y AS (SELECT *, CASE WHEN unit = min_unit THEN CAST(price AS DECIMAL(38,10))
 SELECT line_id, order_id, cust_number, good_number, unit_price, min_price
 FROM y WHERE min_price > 0 AND unit_price < min_price
 """
+
+ROLLING_AREA_WEIGHT_7D_SQL = f"""
+WITH d AS ({AREA_DAILY_LOAD_SQL})
+SELECT area_number, day, weight_t,
+       CAST(sum(weight_t) OVER (PARTITION BY area_number ORDER BY day
+            RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS DECIMAL(38,4)) AS weight_7d
+FROM d
+"""
+
+PRICE_OUTLIERS_SQL = f"""
+WITH {CURRENT_ORDERS_CTE.strip()},
+l AS (SELECT l.* FROM delivery_lines l JOIN cur USING (order_id)
+      WHERE l.good_property = '正品' AND l.price > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY cust_number, good_number, unit ORDER BY price) AS pos,
+             count(*) OVER (PARTITION BY cust_number, good_number, unit) AS n FROM l),
+m AS (SELECT cust_number, good_number, unit, max(price) FILTER (WHERE pos = CAST(ceil(n / 2.0) AS BIGINT))
+             AS median FROM r WHERE n >= 5 GROUP BY 1, 2, 3)
+SELECT l.line_id, l.cust_number, l.good_number, l.unit, l.price, m.median,
+       CAST(l.price AS DOUBLE) / CAST(m.median AS DOUBLE) AS ratio
+FROM l JOIN m ON l.cust_number IS NOT DISTINCT FROM m.cust_number
+  AND l.good_number IS NOT DISTINCT FROM m.good_number AND l.unit IS NOT DISTINCT FROM m.unit
+WHERE abs(l.price - m.median) * 2 > m.median
+"""
