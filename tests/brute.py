@@ -321,3 +321,365 @@ def stock_in_bills(base):
                  qty=x["qty"].quantize(Q4), amount=None if x["amount"] is None else x["amount"].quantize(Q2),
                  first_received=min(x["times"]), last_received=max(x["times"]))
             for b, x in g.items()]
+
+
+# ---------------------------------------------------------------- more intake
+
+def month(d):
+    return (d.date() if isinstance(d, dt.datetime) else d).replace(day=1)
+
+
+def batch_duplicate_rows(base):
+    out = []
+    for r in table(base, "intake_requests"):
+        o = load_object(r["body"])
+        if o is None or not isinstance(o.get("Detail"), list):
+            continue
+        first = {}
+        for i, e in enumerate(o["Detail"], start=1):
+            if e is None:
+                continue
+            k = tuple(e.get(f) for f in ("BillNo", "GoodNumber", "Qty", "Amount"))
+            if k in first:
+                out.append(dict(request_id=r["request_id"], row_no=i, first_row_no=first[k]))
+            else:
+                first[k] = i
+    return out
+
+
+def intake_daily_summary(base):
+    summary, _ = import_stock_in(base)
+    recv = {r["request_id"]: r["received_at"] for r in table(base, "intake_requests")}
+    g = defaultdict(lambda: [0, 0, 0])
+    for s in summary:
+        x = g[(recv[s["request_id"]].date(), s["status"])]
+        x[0] += 1
+        x[1] += s["rows_staged"]
+        x[2] += s["rows_rejected"]
+    return [dict(day=d, status=st, requests=x[0], rows_staged=x[1], rows_rejected=x[2])
+            for (d, st), x in g.items()]
+
+
+def rejection_reasons_monthly(base):
+    _, rows = import_stock_in(base)
+    total = Counter(month(r["received_at"]) for r in rows)
+    g = defaultdict(lambda: [0, set()])
+    for r in rows:
+        if r["code"]:
+            x = g[(month(r["received_at"]), r["code"])]
+            x[0] += 1
+            x[1].add(r["request_id"])
+    return [dict(month=m, code=c, rows=x[0], requests=len(x[1]), share=x[0] / total[m])
+            for (m, c), x in g.items()]
+
+
+def task_id_reuse(base):
+    g = defaultdict(list)
+    for r in table(base, "intake_requests"):
+        o = load_object(r["body"])
+        if o is not None and isinstance(o.get("ID"), str) and o["ID"] != "":
+            g[o["ID"]].append((r["received_at"], r["request_id"]))
+    return [dict(task_id=t, requests=len(v), first_request_id=min(v)[1], last_request_id=max(v)[1])
+            for t, v in g.items() if len(v) >= 2]
+
+
+def top_importers_monthly(base):
+    summary, _ = import_stock_in(base)
+    reqs = {r["request_id"]: r for r in table(base, "intake_requests")}
+    owner = {}
+    for u in table(base, "erp_users"):
+        if u["forbidden"] == 0 and u["token"] is not None:
+            owner[u["token"]] = min(owner.get(u["token"], u["user_id"]), u["user_id"])
+    g = defaultdict(lambda: [0, 0])
+    for s in summary:
+        if s["status"] not in ("ok", "rows_failed"):
+            continue
+        r = reqs[s["request_id"]]
+        x = g[(month(r["received_at"]), owner[r["usr_token"]])]
+        x[0] += 1
+        x[1] += s["rows_staged"]
+    by_month = defaultdict(list)
+    for (m, u), x in g.items():
+        by_month[m].append((-x[1], u, x[0], x[1]))
+    out = []
+    for m, v in by_month.items():
+        for rank, (_, u, n, staged) in enumerate(sorted(v)[:5], start=1):
+            out.append(dict(month=m, rank=rank, user_id=u, requests=n, rows_staged=staged))
+    return out
+
+
+# ---------------------------------------------------------------- more responses
+
+def count_mismatches(base):
+    out = []
+    for r, i, o in documents(base):
+        if o is None:
+            continue
+        orders = o.get("Orders") or []
+        c = o.get("Count")
+        if c is None or int(c) != len(orders):
+            out.append(dict(file_id=r["file_id"], doc_no=i, order_no=0, level="envelope",
+                            stated=None if c is None else int(c), actual=len(orders)))
+        for k, od in enumerate(orders, start=1):
+            c = od.get("Count")
+            n = len(od.get("Entries") or [])
+            if c is None or int(c) != n:
+                out.append(dict(file_id=r["file_id"], doc_no=i, order_no=k, level="order",
+                                stated=None if c is None else int(c), actual=n))
+    return out
+
+
+def late_responses(base):
+    latest, recv = {}, {}
+    for r, i, o in documents(base):
+        recv[r["file_id"]] = r["received_at"]
+        if o is None:
+            continue
+        for od in o.get("Orders") or []:
+            d = parse_date(od.get("Date"), ["%Y/%m/%d", "%Y-%m-%d"])
+            if d is not None and (r["file_id"] not in latest or d > latest[r["file_id"]]):
+                latest[r["file_id"]] = d
+    out = []
+    for f, d in latest.items():
+        t = recv[f]
+        if t > dt.datetime.combine(d, dt.time()) + dt.timedelta(days=30):
+            out.append(dict(file_id=f, latest_order_date=d, received_at=t,
+                            days_late=(t.date() - d).days))
+    return out
+
+
+def response_status_daily(base):
+    g = defaultdict(lambda: [0, 0])
+    recv = {}
+    for r, i, o in documents(base):
+        recv[(r["file_id"], i)] = r["received_at"]
+    for d in ingest_order_responses(base):
+        x = g[(recv[(d["file_id"], d["doc_no"])].date(), d["status"])]
+        x[0] += 1
+        x[1] += d["orders"] or 0
+    return [dict(day=k[0], status=k[1], documents=x[0], orders=x[1]) for k, x in g.items()]
+
+
+GOOD_FIELDS = ["Number", "Name", "Model", "BarCode", "CustCode", "VCode", "MainUnit", "MinUnit",
+               "Coef", "MainUnitWeight", "MainUnitV", "CustNumber", "CustName", "MinPrice",
+               "StockType", "FreeItem1", "FreeItem2", "FreeItem3", "FreeItem4"]
+
+
+def good_copies(base):
+    for r, i, o in documents(base):
+        if o is None:
+            continue
+        for od in o.get("Orders") or []:
+            for e in od.get("Entries") or []:
+                yield e.get("Good") or {}
+
+
+def extract_dimensions(base):
+    g = defaultdict(list)
+    for c in good_copies(base):
+        g[(c.get("CustNumber"), c.get("Number"))].append(c)
+    out = []
+    for (cust, num), cs in g.items():
+        variants = {tuple(c.get(f) for f in GOOD_FIELDS) for c in cs}
+        names = Counter(c.get("Name") for c in cs)
+        best = sorted(names.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))[0][0]
+        out.append(dict(cust_number=cust, number=num, copies=len(cs), variants=len(variants),
+                        conflicting=len(variants) > 1, name=best))
+    return out
+
+
+def current_goods(base):
+    cur = {}
+    for gd in table(base, "goods"):
+        k = (gd["cust_number"], gd["number"])
+        if k not in cur or (gd["updated_at"], gd["good_id"]) > (cur[k]["updated_at"], cur[k]["good_id"]):
+            cur[k] = gd
+    return cur
+
+
+def embedded_vs_master(base):
+    cur = current_goods(base)
+    g = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for c in good_copies(base):
+        k = (c.get("CustNumber"), c.get("Number"))
+        x = g[k]
+        x[0] += 1
+        m = cur.get(k)
+        if m is None:
+            continue
+        for j, (a, b) in enumerate((("Name", "name"), ("Coef", "coef"),
+                                    ("MainUnitWeight", "main_unit_weight"),
+                                    ("MainUnitV", "main_unit_v")), start=1):
+            if m[b] is None or c.get(a) is None or c.get(a) != m[b]:
+                x[j] += 1
+    return [dict(cust_number=k[0], number=k[1], in_master=k in cur, copies=x[0], name_diff=x[1],
+                 coef_diff=x[2], weight_diff=x[3], volume_diff=x[4]) for k, x in g.items()]
+
+
+# ---------------------------------------------------------------- more lookups
+
+def lookup_hit_rate_daily(base):
+    when = {r["lookup_id"]: r["requested_at"] for r in table(base, "lookup_requests")}
+    g = defaultdict(Counter)
+    for a in serve_order_lookups(base):
+        g[when[a["lookup_id"]].date()][a["status"]] += 1
+    out = []
+    for d, c in g.items():
+        adm = c["ok"] + c["not_found"]
+        out.append(dict(day=d, lookups=sum(c.values()), failed=c["failed"],
+                        not_found=c["not_found"], ok=c["ok"], hit_rate=c["ok"] / adm if adm else None))
+    return out
+
+
+def suggest_bill_numbers(base):
+    import unicodedata
+
+    norm = lambda s: unicodedata.normalize("NFKC", s).strip().upper()
+    bills = {o["bill_no"] for o in table(base, "delivery_orders")}
+    full, cut = defaultdict(set), defaultdict(set)
+    for b in bills:
+        n = norm(b)
+        full[n].add(b)
+        if n:
+            cut[n[:-1]].add(b)
+    req = {r["lookup_id"]: r["bill_no"] for r in table(base, "lookup_requests")}
+    out = []
+    for a in serve_order_lookups(base):
+        b = req[a["lookup_id"]]
+        if a["status"] != "not_found" or b is None:
+            continue
+        n = norm(b)
+        for x in full.get(n, ()):
+            out.append(dict(lookup_id=a["lookup_id"], bill_no=x, kind="normalized"))
+        for x in cut.get(n, set()) - full.get(n, set()):
+            out.append(dict(lookup_id=a["lookup_id"], bill_no=x, kind="truncated"))
+    return out
+
+
+# ---------------------------------------------------------------- more ledger
+
+def trial_balance_monthly(base):
+    g = defaultdict(lambda: [Decimal(0), Decimal(0)])
+    for l in journal(base):
+        if l["voucher_date"] is None:
+            continue
+        x = g[(l["acct_number"], l["currency"], l["voucher_date"].replace(day=1))]
+        x[0] += l["debit"] or 0
+        x[1] += l["credit"] or 0
+    out = []
+    by = defaultdict(list)
+    for (a, c, m), x in g.items():
+        by[(a, c)].append((m, x))
+    for (a, c), v in by.items():
+        opening = Decimal(0)
+        for m, (d, k) in sorted(v, key=lambda t: t[0]):
+            out.append(dict(account=a, currency=c, month=m, opening=opening, debit=d, credit=k,
+                            closing=opening + d - k))
+            opening += d - k
+    return out
+
+
+def voucher_heads(base):
+    seen, out = set(), []
+    for r in table(base, "voucher_docs"):
+        if r["voucher_id"] in seen:
+            continue
+        seen.add(r["voucher_id"])
+        o = load_object(r["body"])
+        if o is None:
+            continue
+        h = o.get("Head") or {}
+        d = h.get("Date")
+        vd = parse_date(d, ["%Y-%m-%d"]) if isinstance(d, str) and \
+            re.fullmatch(r"\d{4}-\d{2}-\d{2}", d) else None
+        out.append(dict(voucher_id=r["voucher_id"], word=h.get("Word"),
+                        number=None if h.get("Number") is None else int(h["Number"]),
+                        voucher_date=vd, date_text=d, entries=o.get("Entries") or [],
+                        received_at=r["received_at"]))
+    return out
+
+
+def voucher_number_gaps(base):
+    g = defaultdict(lambda: [Counter(), 0])
+    for h in voucher_heads(base):
+        if h["voucher_date"] is None:
+            continue
+        x = g[(h["word"], h["voucher_date"].replace(day=1))]
+        if h["number"] is not None and h["number"] > 0:
+            x[0][h["number"]] += 1
+        elif h["number"] == 0:
+            x[1] += 1
+    out = []
+    for (w, m), (c, zero) in g.items():
+        if not c:
+            continue
+        mx = max(c)
+        out.append(dict(word=w, month=m, max_number=mx, used=len(c), missing=mx - len(c),
+                        repeated=sum(1 for n in c.values() if n >= 2), unassigned=zero))
+    return out
+
+
+def unknown_account_entries(base):
+    chart = defaultdict(list)
+    for a in table(base, "accounts"):
+        chart[a["number"]].append(a)
+    out = []
+    for l in journal(base):
+        rows = chart.get(l["acct_number"])
+        p = "unknown" if not rows else ("disabled" if any(a["disabled"] for a in rows) else (
+            "not_detail" if any(not a["is_detail"] for a in rows) else None))
+        if p:
+            out.append(dict(voucher_id=l["voucher_id"], entry_no=l["entry_no"],
+                            acct_number=l["acct_number"], problem=p))
+    return out
+
+
+def receivable_by_items(base):
+    g = defaultdict(lambda: [0, Decimal(0), Decimal(0), None])
+    for l in journal(base):
+        a = l["acct_number"]
+        if a is None or not (a == "1122" or a.startswith("1122.")):
+            continue
+        x = g[(l["items"], l["currency"])]
+        x[0] += 1
+        x[1] += l["debit"] or 0
+        x[2] += l["credit"] or 0
+        if l["voucher_date"] is not None and (x[3] is None or l["voucher_date"] > x[3]):
+            x[3] = l["voucher_date"]
+    return [dict(items=k[0], currency=k[1], lines=x[0], debit=x[1], credit=x[2],
+                 outstanding=x[1] - x[2], last_date=x[3]) for k, x in g.items()]
+
+
+def vat_rate_check(base):
+    g = defaultdict(lambda: [None, None])
+    for l in journal(base):
+        j = {"6001": 0, "2221.01.02": 1}.get(l["acct_number"])
+        if j is None:
+            continue
+        x = g[l["voucher_id"]]
+        cd = None if l["debit"] is None or l["credit"] is None else l["credit"] - l["debit"]
+        x[j] = cd if x[j] is None else (x[j] if cd is None else x[j] + cd)
+        x[j] = x[j] if x[j] is not None else None
+    out = []
+    present = defaultdict(set)
+    for l in journal(base):
+        if l["acct_number"] in ("6001", "2221.01.02"):
+            present[l["voucher_id"]].add(l["acct_number"])
+    for v, (rev, vat) in g.items():
+        if len(present[v]) < 2:
+            continue
+        exp = None if rev is None else he(rev * Decimal("0.17"), Q2)
+        out.append(dict(voucher_id=v, revenue=rev, vat=vat, expected=exp,
+                        difference=None if vat is None or exp is None else vat - exp,
+                        ok=None if vat is None or exp is None else vat == exp))
+    return out
+
+
+def duplicate_voucher_content(base):
+    g = defaultdict(list)
+    for h in voucher_heads(base):
+        key = (h["word"], h["date_text"], tuple(
+            (e.get("AcctNumber"), e.get("Debit"), e.get("Credit"), e.get("Currency"), e.get("Items"))
+            for e in h["entries"]))
+        g[key].append(h["voucher_id"])
+    return [dict(first_voucher_id=min(v), copies=len(v)) for v in g.values() if len(v) >= 2]
