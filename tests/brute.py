@@ -683,3 +683,76 @@ def duplicate_voucher_content(base):
             for e in h["entries"]))
         g[key].append(h["voucher_id"])
     return [dict(first_voucher_id=min(v), copies=len(v)) for v in g.values() if len(v) >= 2]
+
+
+def account_tree_totals(base):
+    node = {}
+    for a in sorted(table(base, "accounts"), key=lambda a: a["acct_id"]):
+        node.setdefault(a["number"], a["parent_number"])
+    def chain(n):
+        out = [n]
+        p = node[n]
+        while p is not None and p in node and p not in out:
+            out.append(p)
+            p = node[p]
+        return out
+    g = defaultdict(lambda: [0, Decimal(0), Decimal(0)])
+    for l in journal(base):
+        if l["acct_number"] not in node:
+            continue
+        for a in chain(l["acct_number"]):
+            x = g[(a, l["currency"])]
+            x[0] += 1
+            x[1] += l["debit"] or 0
+            x[2] += l["credit"] or 0
+    return [dict(number=k[0], currency=k[1], lines=x[0], debit=x[1], credit=x[2], net=x[1] - x[2])
+            for k, x in g.items()]
+
+
+def sales_vs_ledger_daily(base):
+    orders = {o["order_id"]: o for o in table(base, "delivery_orders")}
+    rev = defaultdict(Decimal)
+    seen = set()
+    for l in table(base, "delivery_lines"):
+        if l["order_id"] in orders and l["qty"] is not None and l["price"] is not None:
+            rev[l["order_id"]] += he(l["qty"] * l["price"], Q2)
+            seen.add(l["order_id"])
+    delivered = defaultdict(Decimal)
+    for o in seen:
+        delivered[orders[o]["bill_date"].date()] += rev[o]
+    booked = defaultdict(Decimal)
+    for l in journal(base):
+        if l["acct_number"] == "6001" and l["voucher_date"] is not None:
+            booked[l["voucher_date"]] += (l["credit"] or 0) - (l["debit"] or 0)
+    days = set(delivered) | set(booked)
+    return [dict(day=d, delivered=delivered.get(d, Decimal(0)), booked=booked.get(d, Decimal(0)),
+                 difference=delivered.get(d, Decimal(0)) - booked.get(d, Decimal(0))) for d in days]
+
+
+def response_notices(base):
+    out = []
+    for r, i, o in documents(base):
+        if o is None:
+            continue
+        for field, name in (("Message", "message"), ("Error", "error")):
+            for k, n in enumerate(o.get(field) or [], start=1):
+                out.append(dict(origin="response", source_key=f"{r['file_id']}:{i}", list=name,
+                                position=k, notice_id=None if n.get("ID") is None else int(n["ID"]),
+                                text=n.get("Description")))
+    return out
+
+
+def receipt_notices(base):
+    summary, rows = import_stock_in(base)
+    out = []
+    for s in summary:
+        if s["status"] in ("no_token", "bad_token", "malformed"):
+            out.append(dict(origin="receipt", source_key=str(s["request_id"]), list="error",
+                            position=1, notice_id=-1 if s["status"] == "malformed" else 1))
+    pos = Counter()
+    for r in sorted(rows, key=lambda r: (r["request_id"], r["row_no"])):
+        lst = "message" if r["code"] is None else "error"
+        pos[(r["request_id"], lst)] += 1
+        out.append(dict(origin="receipt", source_key=str(r["request_id"]), list=lst,
+                        position=pos[(r["request_id"], lst)], notice_id=1 if lst == "message" else -1))
+    return out
