@@ -15,14 +15,17 @@ def read_sheet_exports(spark: SparkSession, path: str, row_col: str = "row_no",
     Every file is one batch; its rows become the ``Detail`` list ordered by
     the explicit sheet row number ``row_col`` (file order is not kept by a
     distributed reader). All cells are read as text, as the import rules
-    expect. The result has the shape of the import request table
+    expect, with surrounding spaces kept; an empty cell is an absent value
+    (null), as a sheet cannot tell an empty text from a missing one. The result has the shape of the import request table
     (request_id, sent_at, received_at, usr_token, erp_user, body), so the
     import jobs run on it unchanged; ``request_id`` is a stable hash of the
     file path and the task id (``ID``) is the file name without extension.
     A batch's list is bounded by its own sheet.
     """
     schema = ", ".join(f"`{c}` string" for c in [row_col, *DETAIL_COLUMNS])
-    rows = spark.read.schema(schema).option("header", "true").csv(path) \
+    rows = spark.read.schema(schema).option("header", "true") \
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false") \
+        .csv(path) \
         .select("*", F.col("_metadata.file_path").alias("_file"),
                 F.col("_metadata.file_name").alias("_name"),
                 F.col("_metadata.file_modification_time").alias("_mtime"))
