@@ -10,6 +10,7 @@ from docledger.functions.dates import month_start
 from docledger.functions.decimals import MEASURE, MONEY, half_even, line_amount
 from docledger.operators import orders as op
 from docledger.operators.measures import attach_goods, measure_lines, pieces
+from docledger.operators.running import running_sum
 from docledger.operators.versions import current_goods, current_orders
 from docledger.sources.tables import Tables
 
@@ -202,13 +203,31 @@ def price_below_min(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each change of a product's regular selling price per unit, in bill-date order."""
-    lines = op.current_order_lines(Tables(spark, base_dir).delivery_orders,
-                                   Tables(spark, base_dir).delivery_lines, ["bill_date"]) \
+    """Each change of a product's regular selling price per unit, in bill-date order.
+
+    A hot product would put all its lines in one window task, so the
+    comparison with the preceding line runs per (product, unit, bill day);
+    the first line of a day is compared with the last line of the product's
+    previous day, found from a small per-day table.
+    """
+    t = Tables(spark, base_dir)
+    lines = op.current_order_lines(t.delivery_orders, t.delivery_lines, ["bill_date"]) \
         .where(F.col("price").isNotNull() & F.col("unit").isNotNull()
-               & (F.col("good_property") == "正品"))
-    w = Window.partitionBy("cust_number", "good_number", "unit").orderBy("bill_date", "line_id")
-    return lines.withColumn("prev_price", F.lag("price").over(w)) \
+               & (F.col("good_property") == "正品")) \
+        .select("line_id", "cust_number", "good_number", "unit", "bill_date", "price")
+    key = ["cust_number", "good_number", "unit"]
+    per_day = lines.groupBy(*key, "bill_date").agg(
+        F.max(F.struct("line_id", "price"))["price"].alias("_last_price"))
+    w_days = Window.partitionBy(*key).orderBy("bill_date")
+    carry = per_day.withColumn("_carry", F.lag("_last_price").over(w_days)).drop("_last_price")
+    w_in = Window.partitionBy(*key, "bill_date").orderBy("line_id")
+    within = lines.withColumn("_prev", F.lag("price").over(w_in))
+    j = within.join(carry.select(*[F.col(k).alias(f"_{k}") for k in key],
+                                 F.col("bill_date").alias("_day"), "_carry"),
+                    [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
+                    + [F.col("bill_date") == F.col("_day")], "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    return j.withColumn("prev_price", prev) \
         .where(F.col("prev_price").isNotNull() & (F.col("prev_price") != F.col("price"))) \
         .select("line_id", "cust_number", "good_number", "unit", "bill_date", "prev_price", "price")
 
@@ -360,23 +379,33 @@ def storage_type_monthly_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def goods_abc_classes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A/B/C class of each owner's products by cumulative share of sales amount."""
+    """A/B/C class of each owner's products by cumulative share of sales amount.
+
+    Products are ranked by amount within their owner. The running totals
+    are split by an amount band (a monotone bucket of the amount), so an
+    owner holding most products is not summed in one task.
+    """
     lines = _current_amount_lines(Tables(spark, base_dir), []).where(
         F.col("qty").isNotNull() & F.col("price").isNotNull()
         & F.col("cust_number").isNotNull() & F.col("good_number").isNotNull())
     per = lines.groupBy("cust_number", "good_number") \
         .agg(F.sum("amount").cast(MONEY).alias("amount")).where(F.col("amount") > 0)
-    w = Window.partitionBy("cust_number").orderBy(F.col("amount").desc(), "good_number")
-    run = w.rowsBetween(Window.unboundedPreceding, 0)
-    out = per.withColumn("rank", F.row_number().over(w).cast("int")) \
-        .withColumn("_cum", F.sum("amount").over(run)) \
-        .withColumn("_total", F.sum("amount").over(Window.partitionBy("cust_number")))
+    band = (-F.floor(F.log10(F.col("amount").cast("double")) * 16)).cast("int")
+    per = per.withColumn("_band", band).withColumn("_neg", -F.col("amount"))
+    order = ["_neg", "good_number"]
+    ranked = running_sum(per, ["cust_number"], "_band", order, F.lit(1).cast("bigint"), "rank",
+                         "bigint")
+    cum = running_sum(ranked, ["cust_number"], "_band", order, F.col("amount"), "_cum",
+                      DecimalType(38, 2))
+    totals = per.groupBy(F.col("cust_number").alias("_owner")) \
+        .agg(F.sum("amount").cast(DecimalType(38, 2)).alias("_total"))
+    out = cum.join(totals, F.col("cust_number") == F.col("_owner"))
     before = (F.col("_cum") - F.col("amount")).cast(DecimalType(38, 2))
-    total = F.col("_total").cast(DecimalType(38, 2))
+    total = F.col("_total")
     share = half_even(F.col("_cum").cast(DecimalType(20, 2)) / total.cast(DecimalType(20, 2)), 6)
     abc = F.when(before * 100 < total * 80, F.lit("A")) \
         .when(before * 100 < total * 95, F.lit("B")).otherwise(F.lit("C"))
-    return out.select("cust_number", "good_number", "amount", "rank",
+    return out.select("cust_number", "good_number", "amount", F.col("rank").cast("int"),
                       share.cast(DecimalType(38, 6)).alias("cum_share"), abc.alias("abc"))
 
 
