@@ -114,22 +114,27 @@ def rule_code(el: Column, known_good: Column) -> Column:
             .when(~known_good, F.lit("UNKNOWN_GOOD")))
 
 
-def route_rows(admitted: DataFrame, goods: DataFrame) -> DataFrame:
-    """One row per detail element of admitted requests, numbered from 1.
+def route_rows(gated: DataFrame, goods: DataFrame) -> DataFrame:
+    """One row per detail element of admitted requests, numbered from 1, plus
+    one placeholder row (``row_no`` null) per refused, malformed or empty request.
 
-    Columns: request_id, task_id, received_at, row_no, BillNo, GoodNumber,
+    Keeping every request in the same pass lets the receipt summary be one
+    regroup of this table, so request bodies are parsed once. Columns:
+    request_id, task_id, received_at, pre_status, row_no, BillNo, GoodNumber,
     qty_text and amount_text (as sent), qty and amount (decimals, null when
-    unparseable), code and reason (null when staged).
+    unparseable), code and reason (null when staged or for placeholders).
     """
-    rows = admitted.select("request_id", "task_id", "received_at",
-                           F.posexplode("details").alias("_pos", "_el"))
+    details = F.when(F.col("pre_status").isNull(), F.col("details"))
+    rows = gated.select("request_id", "task_id", "received_at", "pre_status",
+                        F.posexplode_outer(details).alias("_pos", "_el"))
     numbers = goods.select(F.col("number").alias("_good_number")).distinct() \
         .withColumn("_known", F.lit(True))
     rows = rows.join(numbers, F.col("_el.GoodNumber") == F.col("_good_number"), "left")
-    code = rule_code(F.col("_el"), F.coalesce(F.col("_known"), F.lit(False)))
+    present = F.col("_pos").isNotNull()
+    code = F.when(present, rule_code(F.col("_el"), F.coalesce(F.col("_known"), F.lit(False))))
     reason = F.element_at(F.create_map(*[x for c, r in RULES for x in (F.lit(c), F.lit(r))]), code)
     return rows.select(
-        "request_id", "task_id", "received_at",
+        "request_id", "task_id", "received_at", "pre_status",
         (F.col("_pos") + 1).cast("int").alias("row_no"),
         F.col("_el.BillNo").alias("BillNo"), F.col("_el.GoodNumber").alias("GoodNumber"),
         F.col("_el.Qty").alias("qty_text"), F.col("_el.Amount").alias("amount_text"),
@@ -143,7 +148,12 @@ class IntakeRun:
     """Lazy outputs of one import run."""
 
     requests: DataFrame   # one row per request with pre_status and task_id
-    rows: DataFrame       # one row per detail element of admitted requests
+    routed: DataFrame     # detail rows plus one placeholder per request without rows
+
+    @property
+    def rows(self) -> DataFrame:
+        """One row per detail element of admitted requests."""
+        return self.routed.where(F.col("row_no").isNotNull()).drop("pre_status")
 
     @property
     def staged(self) -> DataFrame:
@@ -162,34 +172,34 @@ class IntakeRun:
 
 def run_intake(requests: DataFrame, users: DataFrame, goods: DataFrame) -> IntakeRun:
     gated = gate_requests(requests, users)
-    admitted = gated.where(F.col("pre_status").isNull())
-    return IntakeRun(gated.drop("details"), route_rows(admitted, goods))
+    return IntakeRun(gated.drop("details"), route_rows(gated, goods))
 
 
-def receipt_summary(run: IntakeRun, rows: DataFrame | None = None) -> DataFrame:
+def receipt_summary(run: IntakeRun, routed: DataFrame | None = None) -> DataFrame:
     """One row per request: status, result, task id and row counts.
 
-    ``rows`` may be a re-read of the written row table, so the counts come
-    from what was actually stored.
+    A single regroup of the routed rows (which carry every request); rows of
+    one request come from one body and collapse map-side. ``routed`` may be
+    a re-read of the written routed table, so counts reflect what was stored.
     """
-    rows = run.rows if rows is None else rows
-    counts = rows.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("_total"),
-        F.count_if(F.col("code").isNull()).alias("_staged"),
+    routed = run.routed if routed is None else routed
+    present = F.col("row_no").isNotNull()
+    g = routed.groupBy("request_id").agg(
+        F.first("pre_status", ignorenulls=True).alias("pre_status"),
+        F.first("task_id", ignorenulls=True).alias("task_id"),
+        F.first("received_at", ignorenulls=True).alias("received_at"),
+        F.count_if(present).alias("_total"),
+        F.count_if(present & F.col("code").isNull()).alias("_staged"),
         F.count_if(F.col("code").isNotNull()).alias("_rejected"))
-    base = run.requests.select("request_id", "received_at", "pre_status", "task_id")
-    joined = base.join(counts, "request_id", "left")
     status = F.coalesce(F.col("pre_status"),
-                        F.when(F.coalesce(F.col("_rejected"), F.lit(0)) > 0, F.lit(ROWS_FAILED))
-                        .otherwise(F.lit(OK)))
+                        F.when(F.col("_rejected") > 0, F.lit(ROWS_FAILED)).otherwise(F.lit(OK)))
     result = F.element_at(F.create_map(*[x for k, v in RESULT_CODES.items()
                                          for x in (F.lit(k), F.lit(v))]), status)
-    admitted = F.col("pre_status").isNull()
-    n = lambda c: F.when(admitted, F.coalesce(F.col(c), F.lit(0))).otherwise(F.lit(0)).cast("int")
-    return joined.select(
+    return g.select(
         "request_id", status.alias("status"), result.cast("int").alias("result"),
-        "task_id", n("_total").alias("rows_total"), n("_staged").alias("rows_staged"),
-        n("_rejected").alias("rows_rejected"), "received_at")
+        "task_id", F.col("_total").cast("int").alias("rows_total"),
+        F.col("_staged").cast("int").alias("rows_staged"),
+        F.col("_rejected").cast("int").alias("rows_rejected"), "received_at")
 
 
 def row_message(row_no: Column, bill_no: Column, text: Column) -> Column:

@@ -42,13 +42,14 @@ def write_import_run(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
     """
     run = intake_run(spark, base_dir)
     out = out_dir.rstrip("/")
-    run.rows.write.mode("overwrite").parquet(f"{out}/rows")
-    rows = spark.read.parquet(f"{out}/rows")
+    run.routed.write.mode("overwrite").parquet(f"{out}/routed")
+    routed = spark.read.parquet(f"{out}/routed")
+    rows = routed.where(F.col("row_no").isNotNull()).drop("pre_status")
     rows.where(F.col("code").isNull()).drop("code", "reason") \
         .write.mode("overwrite").parquet(f"{out}/staged")
     rows.where(F.col("code").isNotNull()).write.mode("overwrite").parquet(f"{out}/rejected")
     run.unreadable.write.mode("overwrite").parquet(f"{out}/unreadable")
-    summary = op.receipt_summary(run, rows)
+    summary = op.receipt_summary(run, routed)
     summary.write.mode("overwrite").parquet(f"{out}/summary")
     summary = spark.read.parquet(f"{out}/summary")
     op.build_receipts(summary, rows).write.mode("overwrite").json(f"{out}/receipts")
