@@ -68,7 +68,7 @@ def parse_batches(requests: DataFrame) -> DataFrame:
     clean = trim_ws(strip_bom(F.col("body")))
     parsed = F.from_json(clean, BATCH_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    out = spread(requests).withColumn("_clean", clean).withColumn("_parsed", parsed)
+    out = spread(requests, "body").withColumn("_clean", clean).withColumn("_parsed", parsed)
     body_ok = (F.col("body").isNotNull() & F.col("_parsed").isNotNull()
                & F.col("_parsed._corrupt").isNull()
                & F.col("_parsed.Detail").isNotNull()

@@ -59,7 +59,7 @@ def split_documents(files: DataFrame) -> DataFrame:
     parts = F.filter(F.split(strip_bom(F.col("content")), SEPARATOR), lambda d: ~is_blank(d))
     files = files.withColumn("copy_id", F.monotonically_increasing_id())
     keep = [c for c in files.columns if c != "content"]
-    return spread(files).select(*keep, F.posexplode(parts).alias("_pos", "doc")) \
+    return spread(files, "content").select(*keep, F.posexplode(parts).alias("_pos", "doc")) \
         .withColumn("doc_no", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 

@@ -23,7 +23,7 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, payload: str | None = None) -> DataFrame:
     """Spread CPU-heavy per-row work (JSON parsing) over all cores.
 
     A small table may arrive as a single Parquet row group, i.e. one task.
@@ -31,10 +31,20 @@ def spread(df: DataFrame) -> DataFrame:
     parallelism it is redistributed round-robin first; a large input,
     already split into many partitions, is left as it is, so no shuffle is
     added where it would not pay off.
+
+    Catalyst pushes filters, including ones it infers from ``explode``,
+    below a repartition; a filter on parsed content would then parse every
+    document in the single pre-shuffle task. The ``payload`` column is
+    therefore re-read through a partition-id guard that is always true: the
+    guard is non-deterministic, so the projection holding it stays above the
+    redistribution and the parsing with it.
     """
     if df.isStreaming:
         return df
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    out = df.repartition(target)
+    if payload is not None:
+        out = out.withColumn(payload, F.when(F.spark_partition_id() >= 0, F.col(payload)))
+    return out

@@ -35,7 +35,7 @@ def parse_vouchers(docs: DataFrame) -> DataFrame:
     """Add ``readable`` and the parsed ``v`` struct (null when unreadable)."""
     clean = trim_ws(strip_bom(F.col("body")))
     readable = is_json_object(clean)
-    return spread(docs).withColumn("readable", readable) \
+    return spread(docs, "body").withColumn("readable", readable) \
         .withColumn("v", F.when(readable, F.from_json(clean, VOUCHER)))
 
 
@@ -47,15 +47,15 @@ def voucher_heads(parsed: DataFrame) -> DataFrame:
         h["Number"].alias("number"), h["Attachment"].alias("attachment"),
         h["Date"].alias("date_text"), parse_voucher_date(h["Date"]).alias("voucher_date"),
         parse_voucher_date(h["TranDate"]).alias("tran_date"), h["Reference"].alias("reference"),
-        F.coalesce(F.size(F.col("v.Entries")), F.lit(0)).alias("entries")) \
-        .dropDuplicates(["voucher_id"])
+        F.coalesce(F.size(F.col("v.Entries")), F.lit(0)).alias("entries")).distinct()
 
 
 def journal_lines(parsed: DataFrame) -> DataFrame:
     """One journal line per entry of a readable voucher, entry_no from 1.
 
     Repeated deliveries of a voucher are identical, so duplicates are removed
-    on the narrow (voucher_id, entry_no) rows rather than on raw bodies.
+    on the narrow line rows rather than on raw bodies, with a hash-based
+    ``distinct`` (every column of a copy is equal).
     """
     h = F.col("v.Head")
     lines = parsed.where("readable").select(
@@ -70,7 +70,7 @@ def journal_lines(parsed: DataFrame) -> DataFrame:
         e["Credit"].cast(AMOUNT).alias("credit"),
         (e["Debit"] - e["Credit"]).cast(AMOUNT).alias("net"),
         e["Explanation"].alias("explanation"), "received_at")
-    return out.dropDuplicates(["voucher_id", "entry_no"])
+    return out.distinct()
 
 
 def balance_by_currency(lines: DataFrame) -> DataFrame:

@@ -23,8 +23,7 @@ def response_notices(parsed: DataFrame) -> DataFrame:
             (F.col("_pos") + 1).cast("int").alias("position"),
             F.col("n.ID").cast("int").alias("notice_id"), F.col("n.Description").alias("text"))
 
-    return one("Message", "message").unionByName(one("Error", "error")) \
-        .dropDuplicates(["source_key", "list", "position"])
+    return one("Message", "message").unionByName(one("Error", "error")).distinct()
 
 
 def receipt_notices(run: intake.IntakeRun) -> DataFrame:
