@@ -756,3 +756,45 @@ def receipt_notices(base):
         out.append(dict(origin="receipt", source_key=str(r["request_id"]), list=lst,
                         position=pos[(r["request_id"], lst)], notice_id=1 if lst == "message" else -1))
     return out
+
+
+def inventory_position(base):
+    _, rows = import_stock_in(base)
+    moves = defaultdict(lambda: [Decimal(0), Decimal(0)])
+    for r in rows:
+        if r["code"] is None:
+            e = r["element"]
+            moves[(e["GoodNumber"], month(r["received_at"]))][0] += Decimal(e["Qty"].strip())
+    orders = table(base, "delivery_orders")
+    cur = {}
+    for o in orders:
+        k = o["bill_no"]
+        if k not in cur or (o["modified_at"], o["order_id"]) > (cur[k]["modified_at"], cur[k]["order_id"]):
+            cur[k] = o
+    by_id = {o["order_id"]: o for o in cur.values()}
+    goods = current_goods(base)
+    for l in table(base, "delivery_lines"):
+        o = by_id.get(l["order_id"])
+        if o is None or l["qty"] is None:
+            continue
+        g = goods.get((l["cust_number"], l["good_number"]))
+        if g is None or g["coef"] is None or g["coef"] == 0:
+            continue
+        if l["unit"] is not None and l["unit"] == g["min_unit"]:
+            p = l["qty"]
+        elif l["unit"] is not None and l["unit"] == g["main_unit"]:
+            p = l["qty"] * g["coef"]
+        else:
+            continue
+        moves[(l["good_number"], month(o["bill_date"]))][1] += p
+    out = []
+    by_good = defaultdict(list)
+    for (gn, m), x in moves.items():
+        by_good[gn].append((m, x))
+    for gn, v in by_good.items():
+        pos = Decimal(0)
+        for m, (i, o) in sorted(v, key=lambda t: t[0]):
+            pos += i - o
+            out.append(dict(good_number=gn, month=m, in_qty=i.quantize(Q4), out_qty=o.quantize(Q4),
+                            position=pos.quantize(Q4)))
+    return out
