@@ -67,9 +67,11 @@ def demand_forecast_weekly(spark: SparkSession, base_dir: str, horizon: int = 4,
     """Forecast delivered pieces per product for the next ``horizon`` weeks.
 
     Weekly pieces (case lines converted with the current pack factor) form a
-    gap-free series per product; the forecast is a damped trend on the mean
-    of the last ``season`` weeks. The backtest columns report the same
-    method's absolute error on the last ``horizon`` observed weeks.
+    gap-free series per product up to the last week with any delivery; the
+    forecast for ``h`` weeks ahead is ``max(0, level + 0.5 * trend * h)``,
+    where level is the mean of the last ``season`` weeks and trend is the
+    change of that mean against the ``season`` weeks before, per week.
+    ``history_weeks`` is the length of the product's series.
     """
     t = Tables(spark, base_dir)
     lines = current_order_lines(t.delivery_orders, t.delivery_lines, ["bill_date"]) \
@@ -114,7 +116,9 @@ def voucher_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     amount (distance of log total debit from its source's median, in MADs),
     account pattern (rarity of the voucher's set of account codes) and
     posting delay (days from voucher date to receipt against the source's
-    median). The score adds the three; reasons name the signals above 3.
+    median). The score adds the three; reasons name an amount or delay more
+    than 3 MADs out, and an account pattern used by fewer than 1% of vouchers
+    (rarity, -log10 of its share, above 2).
     """
     from docledger.plans.ledger import journal
 
@@ -151,7 +155,7 @@ def voucher_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
                    rarity.alias("pattern_rarity"), z_delay.alias("delay_z"))
     reasons = F.filter(F.array(
         F.when(F.col("amount_z") > 3, F.lit("amount")),
-        F.when(F.col("pattern_rarity") > 3, F.lit("account_pattern")),
+        F.when(F.col("pattern_rarity") > 2, F.lit("account_pattern")),
         F.when(F.col("delay_z") > 3, F.lit("posting_delay"))), lambda x: x.isNotNull())
     return out.withColumn("score", F.col("amount_z") + F.col("pattern_rarity") + F.col("delay_z")) \
         .withColumn("reasons", reasons)
