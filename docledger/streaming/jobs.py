@@ -16,6 +16,22 @@ from docledger.streaming.common import (batch_path, new_run_dir, read_batches, r
                                         stream_table)
 
 
+def _seen_on_days(spark: SparkSession, root: str, table: str, batch_id: int,
+                  fresh: DataFrame) -> DataFrame | None:
+    """Earlier batches' output rows on the days present in ``fresh``.
+
+    Repeated deliveries are identical, timestamp included, so a repeat can
+    only collide with output of its own day. Outputs are partitioned by day,
+    so only those folders are read; the list of days of one micro-batch is
+    small.
+    """
+    seen = read_batches(spark, root, table, before=batch_id)
+    if seen is None:
+        return None
+    days = [r.day for r in fresh.select("day").distinct().collect()]
+    return seen.where(F.col("day").isin(days))
+
+
 def _schema(spark: SparkSession, base_dir: str, name: str):
     return getattr(Tables(spark, base_dir), name).schema
 
@@ -62,12 +78,12 @@ def run_lookup_stream(spark: SparkSession, base_dir: str, root: str,
                           _schema(spark, base_dir, "lookup_requests"), max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["lookup_id"])
-        seen = read_batches(batch.sparkSession, root, "answers", before=batch_id)
+        fresh = batch.dropDuplicates(["lookup_id"]).withColumn("day", F.to_date("requested_at"))
+        seen = _seen_on_days(batch.sparkSession, root, "answers", batch_id, fresh)
         if seen is not None:
             fresh = fresh.join(seen.select("lookup_id"), "lookup_id", "left_anti")
-        answer_lookups(fresh, users, orders).write.mode("overwrite") \
-            .parquet(batch_path(root, "answers", batch_id))
+        answer_lookups(fresh, users, orders).withColumn("day", F.to_date("requested_at")) \
+            .write.mode("overwrite").partitionBy("day").parquet(batch_path(root, "answers", batch_id))
 
     run_available(stream, on_batch, f"{root}/_checkpoint", "lookups")
 
@@ -87,10 +103,11 @@ def run_response_stream(spark: SparkSession, base_dir: str, root: str,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         ss = batch.sparkSession
-        files = batch.dropDuplicates(["file_id"])
-        seen = read_batches(ss, root, "documents", before=batch_id)
+        files = batch.dropDuplicates(["file_id"]).withColumn("day", F.to_date("received_at"))
+        seen = _seen_on_days(ss, root, "documents", batch_id, files)
         if seen is not None:
             files = files.join(seen.select("file_id").distinct(), "file_id", "left_anti")
+        files = files.drop("day")
         parsed = responses.parse_envelopes(responses.split_documents(files))
         parsed.write.mode("overwrite").parquet(batch_path(root, "_parsed", batch_id))
         parsed = ss.read.parquet(batch_path(root, "_parsed", batch_id))
@@ -101,8 +118,9 @@ def run_response_stream(spark: SparkSession, base_dir: str, root: str,
             .parquet(batch_path(root, "order_headers", batch_id))
         responses.order_lines(orders).write.mode("overwrite") \
             .parquet(batch_path(root, "order_lines", batch_id))
-        responses.document_summary(parsed).select(*SUMMARY_COLUMNS).write.mode("overwrite") \
-            .parquet(batch_path(root, "documents", batch_id))
+        responses.document_summary(parsed) \
+            .select(*SUMMARY_COLUMNS, F.to_date("received_at").alias("day")) \
+            .write.mode("overwrite").partitionBy("day").parquet(batch_path(root, "documents", batch_id))
 
     run_available(stream, on_batch, f"{root}/_checkpoint", "responses")
 

@@ -83,7 +83,7 @@ def test_response_stream_restart(spark, src):
     add_part(base, "order_responses", 2, parts[2])
     add_part(base, "order_responses", 3, parts[0])
     jobs.run_response_stream(spark, base, root, max_files_per_trigger=1)
-    got = read_batches(spark, root, "documents")
+    got = read_batches(spark, root, "documents").select(*responses.SUMMARY_COLUMNS)
     assert_same(got, brute.ingest_order_responses(src))
     lines = read_batches(spark, root, "order_lines")
     assert lines.groupBy("file_id", "doc_no", "order_no", "entry_no").count() \
