@@ -34,14 +34,29 @@ NO_TOKEN, BAD_TOKEN, MALFORMED, OK, ROWS_FAILED = (
 RESULT_CODES = {NO_TOKEN: -1, BAD_TOKEN: 0, MALFORMED: -1, OK: 1, ROWS_FAILED: -1}
 
 # Row rules in the order they are checked; the first failure names the row.
+# Each rule is (code, reason, violated) where violated(element, known_good)
+# returns a boolean Column; a rule that evaluates to null counts as violated.
+
+
+def _qty_ok(el: Column) -> Column:
+    qty = trim_ws(el["Qty"])
+    return is_ascii_decimal(qty) & (qty.try_cast(SOURCE) > 0)
+
+
+def _amount_ok(el: Column) -> Column:
+    amount = trim_ws(el["Amount"])
+    return el["Amount"].isNull() | (is_ascii_decimal(amount) & (amount.try_cast(SOURCE) >= 0))
+
+
 RULES = [
-    ("NULL_ROW", "row is empty"),
-    ("NO_BILLNO", "bill number is missing"),
-    ("BAD_QTY", "quantity is not a positive decimal"),
-    ("BAD_AMOUNT", "amount is not a non-negative decimal"),
-    ("UNKNOWN_GOOD", "product number is not in the product master"),
+    ("NULL_ROW", "row is empty", lambda el, known: el.isNull()),
+    ("NO_BILLNO", "bill number is missing",
+     lambda el, known: el["BillNo"].isNull() | is_blank(el["BillNo"])),
+    ("BAD_QTY", "quantity is not a positive decimal", lambda el, known: ~_qty_ok(el)),
+    ("BAD_AMOUNT", "amount is not a non-negative decimal", lambda el, known: ~_amount_ok(el)),
+    ("UNKNOWN_GOOD", "product number is not in the product master", lambda el, known: ~known),
 ]
-RULE_REASONS = dict(RULES)
+RULE_REASONS = {code: reason for code, reason, _ in RULES}
 
 
 def valid_tokens(users: DataFrame) -> DataFrame:
@@ -100,21 +115,16 @@ def gate_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
     return gated.withColumn("pre_status", pre).withColumn("task_id", task).drop("_valid_token")
 
 
-def rule_code(el: Column, known_good: Column) -> Column:
+def rule_code(el: Column, known_good: Column, rules=RULES) -> Column:
     """First failing rule of one detail element, null when it passes."""
-    qty = trim_ws(el["Qty"])
-    amount = trim_ws(el["Amount"])
-    qty_ok = is_ascii_decimal(qty) & (qty.try_cast(SOURCE) > 0)
-    amount_ok = el["Amount"].isNull() | (is_ascii_decimal(amount)
-                                          & (amount.try_cast(SOURCE) >= 0))
-    return (F.when(el.isNull(), F.lit("NULL_ROW"))
-            .when(el["BillNo"].isNull() | is_blank(el["BillNo"]), F.lit("NO_BILLNO"))
-            .when(~F.coalesce(qty_ok, F.lit(False)), F.lit("BAD_QTY"))
-            .when(~F.coalesce(amount_ok, F.lit(False)), F.lit("BAD_AMOUNT"))
-            .when(~known_good, F.lit("UNKNOWN_GOOD")))
+    out = None
+    for code, _, violated in rules:
+        cond = F.coalesce(violated(el, known_good), F.lit(True))
+        out = F.when(cond, F.lit(code)) if out is None else out.when(cond, F.lit(code))
+    return out
 
 
-def route_rows(gated: DataFrame, goods: DataFrame) -> DataFrame:
+def route_rows(gated: DataFrame, goods: DataFrame, rules=RULES) -> DataFrame:
     """One row per detail element of admitted requests, numbered from 1, plus
     one placeholder row (``row_no`` null) per refused, malformed or empty request.
 
@@ -131,8 +141,10 @@ def route_rows(gated: DataFrame, goods: DataFrame) -> DataFrame:
         .withColumn("_known", F.lit(True))
     rows = rows.join(numbers, F.col("_el.GoodNumber") == F.col("_good_number"), "left")
     present = F.col("_pos").isNotNull()
-    code = F.when(present, rule_code(F.col("_el"), F.coalesce(F.col("_known"), F.lit(False))))
-    reason = F.element_at(F.create_map(*[x for c, r in RULES for x in (F.lit(c), F.lit(r))]), code)
+    code = F.when(present, rule_code(F.col("_el"), F.coalesce(F.col("_known"), F.lit(False)),
+                                     rules))
+    reason = F.element_at(F.create_map(*[x for c, r, _ in rules for x in (F.lit(c), F.lit(r))]),
+                          code)
     return rows.select(
         "request_id", "task_id", "received_at", "pre_status",
         (F.col("_pos") + 1).cast("int").alias("row_no"),
@@ -170,9 +182,11 @@ class IntakeRun:
             .select("request_id", "received_at", "body")
 
 
-def run_intake(requests: DataFrame, users: DataFrame, goods: DataFrame) -> IntakeRun:
+def run_intake(requests: DataFrame, users: DataFrame, goods: DataFrame,
+               rules=RULES) -> IntakeRun:
+    """Gate, parse and route a table of import requests with ordered row ``rules``."""
     gated = gate_requests(requests, users)
-    return IntakeRun(gated.drop("details"), route_rows(gated, goods))
+    return IntakeRun(gated.drop("details"), route_rows(gated, goods, rules))
 
 
 def receipt_summary(run: IntakeRun, routed: DataFrame | None = None) -> DataFrame:

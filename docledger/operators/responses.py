@@ -63,6 +63,13 @@ def split_documents(files: DataFrame) -> DataFrame:
         .withColumn("doc_no", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
 
+def normalize_blanks(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Turn the wire's unset text ``""`` into null in the given (default: all) string columns."""
+    names = columns or [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if c in names else F.col(c)
+                       for c in df.columns])
+
+
 def is_json_object(text: Column) -> Column:
     """True when the trimmed text is one syntactically valid JSON object."""
     clean = trim_ws(text)

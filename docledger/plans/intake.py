@@ -31,6 +31,16 @@ def import_stock_in(spark: SparkSession, base_dir: str) -> DataFrame:
     return op.receipt_summary(run).select(*RECEIPT_COLUMNS)
 
 
+def import_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The receipt document of every import request: Result, Value, Messages, Errors.
+
+    Messages list the staged rows and Errors the rejected ones, in row
+    order; a refused or unreadable request carries one error.
+    """
+    run = intake_run(spark, base_dir)
+    return op.build_receipts(op.receipt_summary(run), run.rows)
+
+
 def write_import_run(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Run the import and write its outputs under ``out_dir``.
 

@@ -112,3 +112,25 @@ def test_accepted_plus_rejected_is_admitted(run):
     admitted = [x for x in s.values() if x.status in ("ok", "rows_failed")]
     assert sum(x.rows_total for x in admitted) == r.rows.count()
     assert r.staged.count() + r.rejected.count() == r.rows.count()
+
+
+def test_caller_supplied_rules(spark):
+    users = spark.createDataFrame([(1, "alice", "tok-a", 0)],
+                                  "user_id bigint, user_name string, token string, forbidden int")
+    goods = spark.createDataFrame([("G1",)], "number string")
+    reqs = spark.createDataFrame(
+        [(1, T0, T0, "tok-a", body("T1", [d(qty="500"), d(qty="5"), d(bill=None)]))],
+        "request_id bigint, sent_at timestamp_ntz, received_at timestamp_ntz, "
+        "usr_token string, body string")
+    limit = ("QTY_LIMIT", "quantity above 48", lambda el, known: el["Qty"].cast("double") > 48)
+    r = intake.run_intake(reqs, users, goods, [limit] + intake.RULES)
+    codes = [x.code for x in r.rows.orderBy("row_no").collect()]
+    # a rule that evaluates to null (no quantity to compare) counts as violated
+    assert codes == ["QTY_LIMIT", None, "NO_BILLNO"]
+
+
+def test_normalize_blanks(spark):
+    from docledger.operators.responses import normalize_blanks
+
+    df = spark.createDataFrame([("", "x", 1), (None, "", 2)], "a string, b string, n int")
+    assert [tuple(r) for r in normalize_blanks(df).collect()] == [(None, "x", 1), (None, None, 2)]
