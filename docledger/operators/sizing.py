@@ -41,8 +41,13 @@ def spread(df: DataFrame, payload: str | None = None) -> DataFrame:
     """
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) keep the input as it is
+        return df
+    if parts >= target:
         return df
     out = df.repartition(target)
     if payload is not None:
