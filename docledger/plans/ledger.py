@@ -76,13 +76,23 @@ def trial_balance_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("opening") + F.col("debit") - F.col("credit")).cast(MONEY).alias("closing"))
 
 
+# Vouchers per chunk of a running balance: lines of one account are summed
+# in pieces of at most this many voucher ids per posting day.
+VOUCHER_BLOCK = 1 << 16
+
+
+def _posting_chunks(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_block", F.floor(F.col("voucher_id") / VOUCHER_BLOCK))
+
+
 def account_running_balance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balance of each account and currency after every journal line, in posting order.
 
-    Split by posting day so that the busiest accounts are not summed in one task.
+    Split by posting day and block of voucher ids, which follow the posting
+    order, so the busiest accounts are summed in bounded pieces.
     """
-    lines = journal(spark, base_dir).where(F.col("voucher_date").isNotNull())
-    out = running_sum(lines, ["acct_number", "currency"], "voucher_date",
+    lines = _posting_chunks(journal(spark, base_dir).where(F.col("voucher_date").isNotNull()))
+    out = running_sum(lines, ["acct_number", "currency"], ["voucher_date", "_block"],
                       ["voucher_id", "entry_no"], F.col("debit") - F.col("credit"),
                       "balance", MONEY)
     return out.select("voucher_id", "entry_no", "acct_number", "currency", "voucher_date",
@@ -148,9 +158,9 @@ def fifo_receivable_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
     key = ["items", "currency"]
     paid = lines.where(F.col("net") < 0).groupBy(*key) \
         .agg(F.sum(-F.col("net")).cast(MONEY).alias("_paid"))
-    charges = lines.where(F.col("net") > 0)
-    run = running_sum(charges, key, "voucher_date", ["voucher_id", "entry_no"], F.col("net"),
-                      "_through", MONEY)
+    charges = _posting_chunks(lines.where(F.col("net") > 0))
+    run = running_sum(charges, key, ["voucher_date", "_block"], ["voucher_id", "entry_no"],
+                      F.col("net"), "_through", MONEY)
     j = run.join(paid.select(*[F.col(k).alias(f"_p_{k}") for k in key], "_paid"),
                  [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in key], "left")
     before = F.col("_through") - F.col("net")
