@@ -202,30 +202,36 @@ def price_below_min(spark: SparkSession, base_dir: str) -> DataFrame:
                 F.col("g_min_price").cast(DecimalType(28, 10)).alias("min_price"))
 
 
+# Lines per piece of a per-product comparison: lines of one product, unit and
+# bill day are compared in blocks of at most this many line ids.
+LINE_BLOCK = 1 << 16
+
+
 def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each change of a product's regular selling price per unit, in bill-date order.
 
     A hot product would put all its lines in one window task, so the
-    comparison with the preceding line runs per (product, unit, bill day);
-    the first line of a day is compared with the last line of the product's
-    previous day, found from a small per-day table.
+    comparison with the preceding line runs per (product, unit, bill day,
+    block of line ids); the first line of a piece is compared with the last
+    line of the product's previous piece, found from a small per-piece table.
     """
     t = Tables(spark, base_dir)
     lines = op.current_order_lines(t.delivery_orders, t.delivery_lines, ["bill_date"]) \
         .where(F.col("price").isNotNull() & F.col("unit").isNotNull()
                & (F.col("good_property") == "正品")) \
-        .select("line_id", "cust_number", "good_number", "unit", "bill_date", "price")
+        .select("line_id", "cust_number", "good_number", "unit", "bill_date", "price",
+                F.floor(F.col("line_id") / LINE_BLOCK).alias("_block"))
     key = ["cust_number", "good_number", "unit"]
-    per_day = lines.groupBy(*key, "bill_date").agg(
+    piece = ["bill_date", "_block"]
+    per_piece = lines.groupBy(*key, *piece).agg(
         F.max(F.struct("line_id", "price"))["price"].alias("_last_price"))
-    w_days = Window.partitionBy(*key).orderBy("bill_date")
-    carry = per_day.withColumn("_carry", F.lag("_last_price").over(w_days)).drop("_last_price")
-    w_in = Window.partitionBy(*key, "bill_date").orderBy("line_id")
+    w_pieces = Window.partitionBy(*key).orderBy(*piece)
+    carry = per_piece.withColumn("_carry", F.lag("_last_price").over(w_pieces)).drop("_last_price")
+    w_in = Window.partitionBy(*key, *piece).orderBy("line_id")
     within = lines.withColumn("_prev", F.lag("price").over(w_in))
-    j = within.join(carry.select(*[F.col(k).alias(f"_{k}") for k in key],
-                                 F.col("bill_date").alias("_day"), "_carry"),
+    j = within.join(carry.select(*[F.col(k).alias(f"_{k}") for k in key + piece], "_carry"),
                     [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key]
-                    + [F.col("bill_date") == F.col("_day")], "left")
+                    + [F.col(k) == F.col(f"_{k}") for k in piece], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"))
     return j.withColumn("prev_price", prev) \
         .where(F.col("prev_price").isNotNull() & (F.col("prev_price") != F.col("price"))) \
