@@ -101,3 +101,57 @@ def test_anomaly_scores_flag_injected_vouchers(spark, tmp_path):
     top = sorted(got.values(), key=lambda r: -r.score)[:3]
     assert {r.voucher_id for r in top} == {900, 901, 902}
     assert all(not got[i].reasons for i in range(200))
+
+
+def test_similar_stores_on_planted_pairs(spark, tmp_path):
+    # Made-up orders: stores with random assortments plus planted pairs whose
+    # product sets overlap with Jaccard 1.0, 0.91 and 0.75.
+    import random
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    rnd = random.Random(3)
+    products = [f"P{i:04d}" for i in range(400)]
+    sets = {f"S{i:03d}": set(rnd.sample(products, rnd.randint(5, 40))) for i in range(60)}
+    base20 = set(rnd.sample(products, 20))
+    sets["A1"], sets["A2"] = set(base20), set(base20)
+    sets["B1"], sets["B2"] = set(base20) | {"X1"}, set(base20) | {"X2"}          # 20/22
+    sets["C1"], sets["C2"] = set(list(base20)[:18]) | {"Y1", "Y2", "Y3"}, set(list(base20)[:18]) | {"Z1", "Z2", "Z3"}
+    sets["T1"] = {"Q1", "Q2", "Q3"}  # too few products: left out
+    orders, lines = [], []
+    oid, lid = 1, 1
+    t0 = dt.datetime(2024, 1, 1)
+    for s, ps in sets.items():
+        for k, p in enumerate(sorted(ps)):
+            if k % 7 == 0:
+                orders.append((oid, f"W{oid:08d}", t0, "CUST", s, t0))
+                oid += 1
+            lines.append((lid, oid - 1, "CUST", p))
+            lid += 1
+    pq.write_table(pa.table({
+        "order_id": [o[0] for o in orders], "bill_no": [o[1] for o in orders],
+        "bill_date": pa.array([o[2] for o in orders], pa.timestamp("us")),
+        "customer_number": [o[3] for o in orders], "store_number": [o[4] for o in orders],
+        "modified_at": pa.array([o[5] for o in orders], pa.timestamp("us"))}),
+        os.path.join(str(tmp_path), "delivery_orders.parquet"))
+    pq.write_table(pa.table({
+        "line_id": [l[0] for l in lines], "order_id": [l[1] for l in lines],
+        "cust_number": [l[2] for l in lines], "good_number": [l[3] for l in lines]}),
+        os.path.join(str(tmp_path), "delivery_lines.parquet"))
+    from docledger.plans import approx
+
+    got = {(r.store_a, r.store_b): r.jaccard
+           for r in approx.similar_store_assortments(spark, str(tmp_path)).collect()}
+    names = sorted(s for s, p in sets.items() if len(p) >= 5)
+    truth = {}
+    for i, a in enumerate(names):
+        for b in names[i + 1:]:
+            j = len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+            truth[(a, b)] = j
+    for k, j in truth.items():
+        if j >= 0.9:
+            assert k in got
+    assert ("A1", "A2") in got and ("B1", "B2") in got
+    for k, j in got.items():
+        assert j >= 0.7 and abs(j - truth[k]) < 1e-9
