@@ -4,7 +4,6 @@ import datetime as dt
 import json
 import os
 from collections import Counter, defaultdict
-from decimal import Decimal
 
 from docledger.plans import insights, sales
 from tests import brute

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from docledger.plans import intake, lookups, responses
+from docledger.plans import intake, responses
 from docledger.streaming import jobs
 from docledger.streaming.common import read_batches
 from tests import brute
