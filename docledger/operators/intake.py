@@ -126,7 +126,8 @@ def rule_code(el: Column, known_good: Column, rules=RULES) -> Column:
 
 def route_rows(gated: DataFrame, goods: DataFrame, rules=RULES) -> DataFrame:
     """One row per detail element of admitted requests, numbered from 1, plus
-    one placeholder row (``row_no`` null) per refused, malformed or empty request.
+    one placeholder row (``row_no`` null) per refused, malformed or empty request;
+    a malformed request's placeholder carries its body for quarantine.
 
     Keeping every request in the same pass lets the receipt summary be one
     regroup of this table, so request bodies are parsed once. Columns:
@@ -136,6 +137,8 @@ def route_rows(gated: DataFrame, goods: DataFrame, rules=RULES) -> DataFrame:
     """
     details = F.when(F.col("pre_status").isNull(), F.col("details"))
     rows = gated.select("request_id", "task_id", "received_at", "pre_status",
+                        F.when(F.col("pre_status") == MALFORMED, F.col("body"))
+                        .alias("unreadable_body"),
                         F.posexplode_outer(details).alias("_pos", "_el"))
     numbers = goods.select(F.col("number").alias("_good_number")).distinct() \
         .withColumn("_known", F.lit(True))
@@ -146,7 +149,7 @@ def route_rows(gated: DataFrame, goods: DataFrame, rules=RULES) -> DataFrame:
     reason = F.element_at(F.create_map(*[x for c, r, _ in rules for x in (F.lit(c), F.lit(r))]),
                           code)
     return rows.select(
-        "request_id", "task_id", "received_at", "pre_status",
+        "request_id", "task_id", "received_at", "pre_status", "unreadable_body",
         (F.col("_pos") + 1).cast("int").alias("row_no"),
         F.col("_el.BillNo").alias("BillNo"), F.col("_el.GoodNumber").alias("GoodNumber"),
         F.col("_el.Qty").alias("qty_text"), F.col("_el.Amount").alias("amount_text"),
@@ -165,7 +168,8 @@ class IntakeRun:
     @property
     def rows(self) -> DataFrame:
         """One row per detail element of admitted requests."""
-        return self.routed.where(F.col("row_no").isNotNull()).drop("pre_status")
+        return self.routed.where(F.col("row_no").isNotNull()) \
+            .drop("pre_status", "unreadable_body")
 
     @property
     def staged(self) -> DataFrame:
@@ -178,8 +182,12 @@ class IntakeRun:
     @property
     def unreadable(self) -> DataFrame:
         """Bodies of token-admitted requests that could not be read (no token kept)."""
-        return self.requests.where(F.col("pre_status") == MALFORMED) \
-            .select("request_id", "received_at", "body")
+        return unreadable_of(self.routed)
+
+
+def unreadable_of(routed: DataFrame) -> DataFrame:
+    return routed.where(F.col("pre_status") == MALFORMED) \
+        .select("request_id", "received_at", F.col("unreadable_body").alias("body"))
 
 
 def run_intake(requests: DataFrame, users: DataFrame, goods: DataFrame,

@@ -54,11 +54,11 @@ def write_import_run(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
     out = out_dir.rstrip("/")
     run.routed.write.mode("overwrite").parquet(f"{out}/routed")
     routed = spark.read.parquet(f"{out}/routed")
-    rows = routed.where(F.col("row_no").isNotNull()).drop("pre_status")
+    rows = routed.where(F.col("row_no").isNotNull()).drop("pre_status", "unreadable_body")
     rows.where(F.col("code").isNull()).drop("code", "reason") \
         .write.mode("overwrite").parquet(f"{out}/staged")
     rows.where(F.col("code").isNotNull()).write.mode("overwrite").parquet(f"{out}/rejected")
-    run.unreadable.write.mode("overwrite").parquet(f"{out}/unreadable")
+    op.unreadable_of(routed).write.mode("overwrite").parquet(f"{out}/unreadable")
     summary = op.receipt_summary(run, routed)
     summary.write.mode("overwrite").parquet(f"{out}/summary")
     summary = spark.read.parquet(f"{out}/summary")

@@ -52,10 +52,11 @@ def run_intake_stream(spark: SparkSession, base_dir: str, root: str,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         run = intake.run_intake(batch, users, goods)
         run.routed.write.mode("overwrite").parquet(batch_path(root, "routed", batch_id))
-        run.unreadable.write.mode("overwrite").parquet(batch_path(root, "unreadable", batch_id))
         routed = batch.sparkSession.read.parquet(batch_path(root, "routed", batch_id))
-        routed.where(F.col("row_no").isNotNull()).drop("pre_status").write.mode("overwrite") \
-            .parquet(batch_path(root, "rows", batch_id))
+        intake.unreadable_of(routed).write.mode("overwrite") \
+            .parquet(batch_path(root, "unreadable", batch_id))
+        routed.where(F.col("row_no").isNotNull()).drop("pre_status", "unreadable_body") \
+            .write.mode("overwrite").parquet(batch_path(root, "rows", batch_id))
         intake.receipt_summary(run, routed).write.mode("overwrite") \
             .parquet(batch_path(root, "receipts", batch_id))
 

@@ -134,3 +134,10 @@ def test_normalize_blanks(spark):
 
     df = spark.createDataFrame([("", "x", 1), (None, "", 2)], "a string, b string, n int")
     assert [tuple(r) for r in normalize_blanks(df).collect()] == [(None, "x", 1), (None, None, 2)]
+
+
+def test_unreadable_bodies_are_quarantined(run):
+    r, _, _ = run
+    got = {x.request_id: x.body for x in r.unreadable.collect()}
+    assert set(got) == {6, 7, 8, 9, 10}
+    assert got[6] is None and got[8] == '{"ID": "T8"}'
