@@ -52,7 +52,8 @@ def run_intake_stream(spark: SparkSession, base_dir: str, root: str,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         run = intake.run_intake(batch, users, goods)
         run.routed.write.mode("overwrite").parquet(batch_path(root, "routed", batch_id))
-        routed = batch.sparkSession.read.parquet(batch_path(root, "routed", batch_id))
+        routed = batch.sparkSession.read.schema(run.routed.schema) \
+            .parquet(batch_path(root, "routed", batch_id))
         intake.unreadable_of(routed).write.mode("overwrite") \
             .parquet(batch_path(root, "unreadable", batch_id))
         routed.where(F.col("row_no").isNotNull()).drop("pre_status", "unreadable_body") \
@@ -111,7 +112,7 @@ def run_response_stream(spark: SparkSession, base_dir: str, root: str,
         files = files.drop("day")
         parsed = responses.parse_envelopes(responses.split_documents(files))
         parsed.write.mode("overwrite").parquet(batch_path(root, "_parsed", batch_id))
-        parsed = ss.read.parquet(batch_path(root, "_parsed", batch_id))
+        parsed = ss.read.schema(parsed.schema).parquet(batch_path(root, "_parsed", batch_id))
         parsed.where(~F.col("readable")).select("file_id", "doc_no", "received_at", "doc") \
             .write.mode("overwrite").parquet(batch_path(root, "quarantine", batch_id))
         orders = responses.flatten_orders(parsed)
@@ -156,35 +157,65 @@ def voucher_facts(docs: DataFrame) -> DataFrame:
                          debit.alias("debit"))
 
 
+def _add_to_snapshot(spark: SparkSession, root: str, batch_id: int, counts: DataFrame,
+                     key: str, measures: list[str]) -> None:
+    """Write snapshot ``batch_id`` = previous snapshot + this batch's window counts.
+
+    Snapshots are versioned by batch id and overwritten on replay, so a
+    retried micro-batch is never added twice.
+    """
+    prev = read_batches(spark, root, "windows", before=batch_id)
+    if prev is not None:
+        last = prev.agg(F.max("version")).first()[0]
+        prev = prev.where(F.col("version") == last).drop("version")
+        counts = counts.unionByName(prev).groupBy(key).agg(
+            *[F.sum(c).cast(counts.schema[c].dataType).alias(c) for c in measures])
+    counts.withColumn("version", F.lit(batch_id)).write.mode("overwrite") \
+        .parquet(batch_path(root, "windows", batch_id))
+
+
+def _latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    snaps = read_batches(spark, root, "windows")
+    last = snaps.agg(F.max("version")).first()[0]
+    return snaps.where(F.col("version") == last).drop("version")
+
+
 def run_voucher_window_stream(spark: SparkSession, base_dir: str, root: str,
                               max_files_per_trigger: int | None = None) -> None:
-    """Hourly voucher counts maintained by a stateful streaming aggregation.
+    """Hourly counts of received vouchers and unbalanced ones, kept up to date per micro-batch.
 
-    Repeated deliveries are dropped by voucher id (state keeps the ids
-    seen); windows are aggregated in complete mode and the result table is
-    overwritten each micro-batch. No watermark: late vouchers still count.
+    Each voucher is reduced to one fact row inside its own row; a voucher
+    already counted in an earlier batch (a repeated delivery, identical and
+    so received on the same day) is skipped by checking only that day's
+    earlier facts. New facts update a versioned window snapshot. No
+    watermark: late vouchers still count, and no keyed state grows.
     """
     stream = stream_table(spark, base_dir, "voucher_docs",
                           _schema(spark, base_dir, "voucher_docs"), max_files_per_trigger)
-    facts = voucher_facts(stream).dropDuplicates(["voucher_id"])
-    windows = facts.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("vouchers"),
-        F.count_if(F.col("unbalanced")).alias("unbalanced"),
-        F.sum("debit").cast(DecimalType(38, 2)).alias("debit"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("w.start").alias("window_start"), "vouchers", "unbalanced", "debit") \
-            .write.mode("overwrite").parquet(f"{root}/windows")
+        ss = batch.sparkSession
+        facts = voucher_facts(batch).distinct().withColumn("day", F.to_date("received_at"))
+        seen = _seen_on_days(ss, root, "facts", batch_id, facts)
+        if seen is not None:
+            facts = facts.join(seen.select("voucher_id").distinct(), "voucher_id", "left_anti")
+        facts.write.mode("overwrite").partitionBy("day") \
+            .parquet(batch_path(root, "facts", batch_id))
+        new = ss.read.schema(facts.schema).parquet(batch_path(root, "facts", batch_id))
+        counts = new.groupBy(F.window("received_at", "1 hour").start.alias("window_start")).agg(
+            F.count(F.lit(1)).alias("vouchers"),
+            F.count_if(F.col("unbalanced")).alias("unbalanced"),
+            F.sum("debit").cast(DecimalType(38, 2)).alias("debit"))
+        _add_to_snapshot(ss, root, batch_id, counts, "window_start",
+                         ["vouchers", "unbalanced", "debit"])
 
-    q = windows.writeStream.outputMode("complete").foreachBatch(on_batch) \
-        .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True).start()
-    q.awaitTermination()
+    run_available(stream, on_batch, f"{root}/_checkpoint", "voucher-windows")
 
 
 def stream_voucher_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_run_dir(spark, "voucher-windows")
     run_voucher_window_stream(spark, base_dir, root)
-    return spark.read.parquet(f"{root}/windows")
+    return _latest_snapshot(spark, root).select("window_start", "vouchers", "unbalanced", "debit")
 
 
 def run_rejection_window_stream(spark: SparkSession, base_dir: str, root: str,
@@ -209,15 +240,8 @@ def run_rejection_window_stream(spark: SparkSession, base_dir: str, root: str,
                  .alias("refused"),
                  F.count_if(F.col("status") == intake.MALFORMED).alias("malformed"),
                  F.sum("rows_rejected").cast("bigint").alias("rows_rejected"))
-        prev = read_batches(ss, root, "windows", before=batch_id)
-        if prev is not None:
-            last = prev.agg(F.max("version")).first()[0]
-            prev = prev.where(F.col("version") == last).drop("version")
-            counts = counts.unionByName(prev).groupBy("window_start").agg(
-                *[F.sum(c).cast("bigint").alias(c)
-                  for c in ("requests", "refused", "malformed", "rows_rejected")])
-        counts.withColumn("version", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(batch_path(root, "windows", batch_id))
+        _add_to_snapshot(ss, root, batch_id, counts, "window_start",
+                         ["requests", "refused", "malformed", "rows_rejected"])
 
     run_available(stream, on_batch, f"{root}/_checkpoint", "rejection-windows")
 
@@ -225,6 +249,5 @@ def run_rejection_window_stream(spark: SparkSession, base_dir: str, root: str,
 def stream_rejection_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_run_dir(spark, "rejection-windows")
     run_rejection_window_stream(spark, base_dir, root)
-    snaps = read_batches(spark, root, "windows")
-    last = snaps.agg(F.max("version")).first()[0]
-    return snaps.where(F.col("version") == last).drop("version")
+    return _latest_snapshot(spark, root).select("window_start", "requests", "refused", "malformed",
+                                               "rows_rejected")

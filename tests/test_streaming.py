@@ -99,30 +99,26 @@ def test_voucher_windows_stream(spark, src):
     add_part(base, "voucher_docs", 2, parts[2])
     add_part(base, "voucher_docs", 3, parts[1])
     jobs.run_voucher_window_stream(spark, base, root, max_files_per_trigger=1)
-    got = spark.read.parquet(f"{root}/windows")
+    snaps = read_batches(spark, root, "windows")
+    last = snaps.agg(F.max("version")).first()[0]
+    got = snaps.where(F.col("version") == last).drop("version")
     bal = {}
     for r in brute.check_voucher_balance(src):
         bal[r["voucher_id"]] = bal.get(r["voucher_id"], False) or r["difference"] != 0
-    lines = brute.journal(src)
-    recv, debit = {}, {}
-    for l in lines:
-        recv[l["voucher_id"]] = l["received_at"]
-        debit[l["voucher_id"]] = debit.get(l["voucher_id"], 0) + (l["debit"] or 0)
+    debit = {}
+    for l in brute.journal(src):
+        if l["debit"] is not None:
+            debit[l["voucher_id"]] = debit.get(l["voucher_id"], 0) + l["debit"]
     exp = {}
-    for v, t in recv.items():
+    for h in brute.voucher_heads(src):
+        t = h["received_at"]
         w = t.replace(minute=0, second=0, microsecond=0)
-        e = exp.setdefault(w, dict(window_start=w, vouchers=0, unbalanced=0, debit=0))
+        e = exp.setdefault(w, dict(window_start=w, vouchers=0, unbalanced=0, debit=None))
         e["vouchers"] += 1
-        e["unbalanced"] += int(bal.get(v, False))
-        e["debit"] += debit[v]
-    got_nonempty = got.where("vouchers > 0")
-    # vouchers without entries count too; compare those with entries exactly
-    keys = set(exp)
-    rows = [r for r in got_nonempty.collect() if r.window_start in keys]
-    assert len(rows) == len(keys)
-    for r in rows:
-        e = exp[r.window_start]
-        assert r.vouchers >= e["vouchers"] and r.unbalanced == e["unbalanced"]
+        e["unbalanced"] += int(bal.get(h["voucher_id"], False))
+        if h["voucher_id"] in debit:
+            e["debit"] = (e["debit"] or 0) + debit[h["voucher_id"]]
+    assert_same(got, list(exp.values()))
 
 
 def test_rejection_windows_stream(spark, src):
