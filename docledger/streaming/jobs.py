@@ -16,20 +16,25 @@ from docledger.streaming.common import (batch_path, new_run_dir, read_batches, r
                                         stream_table)
 
 
-def _seen_on_days(spark: SparkSession, root: str, table: str, batch_id: int,
-                  fresh: DataFrame) -> DataFrame | None:
-    """Earlier batches' output rows on the days present in ``fresh``.
+def _period(ts: str):
+    """Partition period of stream outputs: the calendar month of the event time."""
+    return F.trunc(F.to_date(ts), "month")
+
+
+def _seen_in_periods(spark: SparkSession, root: str, table: str, batch_id: int,
+                     fresh: DataFrame) -> DataFrame | None:
+    """Earlier batches' output rows in the periods present in ``fresh``.
 
     Repeated deliveries are identical, timestamp included, so a repeat can
-    only collide with output of its own day. Outputs are partitioned by day,
-    so only those folders are read; the list of days of one micro-batch is
-    small.
+    only collide with output of its own period. Outputs are partitioned by
+    period, so only those folders are read; the list of periods of one
+    micro-batch is small.
     """
     seen = read_batches(spark, root, table, before=batch_id)
     if seen is None:
         return None
-    days = [r.day for r in fresh.select("day").distinct().collect()]
-    return seen.where(F.col("day").isin(days))
+    periods = [r.period for r in fresh.select("period").distinct().collect()]
+    return seen.where(F.col("period").isin(periods))
 
 
 def _schema(spark: SparkSession, base_dir: str, name: str):
@@ -80,12 +85,13 @@ def run_lookup_stream(spark: SparkSession, base_dir: str, root: str,
                           _schema(spark, base_dir, "lookup_requests"), max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["lookup_id"]).withColumn("day", F.to_date("requested_at"))
-        seen = _seen_on_days(batch.sparkSession, root, "answers", batch_id, fresh)
+        fresh = batch.dropDuplicates(["lookup_id"]).withColumn("period", _period("requested_at"))
+        seen = _seen_in_periods(batch.sparkSession, root, "answers", batch_id, fresh)
         if seen is not None:
             fresh = fresh.join(seen.select("lookup_id"), "lookup_id", "left_anti")
-        answer_lookups(fresh, users, orders).withColumn("day", F.to_date("requested_at")) \
-            .write.mode("overwrite").partitionBy("day").parquet(batch_path(root, "answers", batch_id))
+        answer_lookups(fresh, users, orders).withColumn("period", _period("requested_at")) \
+            .write.mode("overwrite").partitionBy("period") \
+            .parquet(batch_path(root, "answers", batch_id))
 
     run_available(stream, on_batch, f"{root}/_checkpoint", "lookups")
 
@@ -105,11 +111,11 @@ def run_response_stream(spark: SparkSession, base_dir: str, root: str,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         ss = batch.sparkSession
-        files = batch.dropDuplicates(["file_id"]).withColumn("day", F.to_date("received_at"))
-        seen = _seen_on_days(ss, root, "documents", batch_id, files)
+        files = batch.dropDuplicates(["file_id"]).withColumn("period", _period("received_at"))
+        seen = _seen_in_periods(ss, root, "documents", batch_id, files)
         if seen is not None:
             files = files.join(seen.select("file_id").distinct(), "file_id", "left_anti")
-        files = files.drop("day")
+        files = files.drop("period")
         parsed = responses.parse_envelopes(responses.split_documents(files))
         parsed.write.mode("overwrite").parquet(batch_path(root, "_parsed", batch_id))
         parsed = ss.read.schema(parsed.schema).parquet(batch_path(root, "_parsed", batch_id))
@@ -121,8 +127,9 @@ def run_response_stream(spark: SparkSession, base_dir: str, root: str,
         responses.order_lines(orders).write.mode("overwrite") \
             .parquet(batch_path(root, "order_lines", batch_id))
         responses.document_summary(parsed) \
-            .select(*SUMMARY_COLUMNS, F.to_date("received_at").alias("day")) \
-            .write.mode("overwrite").partitionBy("day").parquet(batch_path(root, "documents", batch_id))
+            .select(*SUMMARY_COLUMNS, _period("received_at").alias("period")) \
+            .write.mode("overwrite").partitionBy("period") \
+            .parquet(batch_path(root, "documents", batch_id))
 
     run_available(stream, on_batch, f"{root}/_checkpoint", "responses")
 
@@ -186,8 +193,8 @@ def run_voucher_window_stream(spark: SparkSession, base_dir: str, root: str,
 
     Each voucher is reduced to one fact row inside its own row; a voucher
     already counted in an earlier batch (a repeated delivery, identical and
-    so received on the same day) is skipped by checking only that day's
-    earlier facts. New facts update a versioned window snapshot. No
+    so received in the same month) is skipped by checking only that
+    month's earlier facts. New facts update a versioned window snapshot. No
     watermark: late vouchers still count, and no keyed state grows.
     """
     stream = stream_table(spark, base_dir, "voucher_docs",
@@ -195,11 +202,11 @@ def run_voucher_window_stream(spark: SparkSession, base_dir: str, root: str,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         ss = batch.sparkSession
-        facts = voucher_facts(batch).distinct().withColumn("day", F.to_date("received_at"))
-        seen = _seen_on_days(ss, root, "facts", batch_id, facts)
+        facts = voucher_facts(batch).distinct().withColumn("period", _period("received_at"))
+        seen = _seen_in_periods(ss, root, "facts", batch_id, facts)
         if seen is not None:
             facts = facts.join(seen.select("voucher_id").distinct(), "voucher_id", "left_anti")
-        facts.write.mode("overwrite").partitionBy("day") \
+        facts.write.mode("overwrite").partitionBy("period") \
             .parquet(batch_path(root, "facts", batch_id))
         new = ss.read.schema(facts.schema).parquet(batch_path(root, "facts", batch_id))
         counts = new.groupBy(F.window("received_at", "1 hour").start.alias("window_start")).agg(
