@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from docledger.functions.decimals import SOURCE
 from docledger.functions.text import is_ascii_decimal, is_blank, strip_bom, trim_ws
+from docledger.operators.responses import is_json_object
 from docledger.operators.sizing import broadcast_if_bounded, spread
 
 DETAIL_TYPE = "struct<BillNo: string, GoodNumber: string, Qty: string, Amount: string>"
@@ -82,12 +83,12 @@ def parse_batches(requests: DataFrame) -> DataFrame:
     """
     clean = trim_ws(strip_bom(F.col("body")))
     parsed = F.from_json(clean, BATCH_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                          "columnNameOfCorruptRecord": "_corrupt"})
     out = spread(requests, "body").withColumn("_clean", clean).withColumn("_parsed", parsed)
-    body_ok = (F.col("body").isNotNull() & F.col("_parsed").isNotNull()
-               & F.col("_parsed._corrupt").isNull()
-               & F.col("_parsed.Detail").isNotNull()
-               & F.col("_clean").endswith("}"))
+    body_ok = (F.col("body").isNotNull() & is_json_object(F.col("_clean"))
+               & F.col("_parsed").isNotNull() & F.col("_parsed._corrupt").isNull()
+               & F.col("_parsed.Detail").isNotNull())
     return out.withColumn("body_ok", F.coalesce(body_ok, F.lit(False))) \
         .withColumn("task_ref", F.col("_parsed.ID")) \
         .withColumn("details", F.col("_parsed.Detail")) \

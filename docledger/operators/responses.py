@@ -43,8 +43,9 @@ ORDER = (
 ENVELOPE = (f"Result int, Message array<{NOTICE}>, Error array<{NOTICE}>, Count int, "
             f"Orders array<{ORDER}>")
 
-# A separator is a line holding only "//" once white space (CR included) is trimmed.
-SEPARATOR = r"(?m)^[ \t\r\f]*//[ \t\r\f]*$"
+# A separator is a line (lines end at LF) holding only "//" once white space,
+# CR included, is trimmed.
+SEPARATOR = r"(?Umd)^[\s&&[^\n]]*//[\s&&[^\n]]*$"
 
 OK, NOT_FOUND, FAILED, UNREADABLE = "ok", "not_found", "failed", "unreadable"
 
@@ -70,17 +71,31 @@ def normalize_blanks(df: DataFrame, columns: list[str] | None = None) -> DataFra
                        for c in df.columns])
 
 
+# Parser options: standard JSON only (no single-quoted strings), keep what
+# cannot be read in a corrupt-record field instead of failing the job.
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the trimmed text is one syntactically valid JSON object."""
-    clean = trim_ws(text)
-    return F.coalesce(F.json_object_keys(clean).isNotNull() & clean.endswith("}"), F.lit(False))
+    """True when the text is exactly one syntactically valid JSON object.
+
+    The text is wrapped in brackets and parsed as a list of objects: a
+    single object gives one element, while trailing content, a second
+    document, a non-object value, a truncation or single quotes give
+    anything else. No value is converted, only the syntax is checked.
+    """
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    items = F.from_json(wrapped, "array<struct<_probe: string>>", JSON_OPTIONS)
+    ok = (F.size(items) == 1) & F.element_at(items, 1).isNotNull()
+    return F.coalesce(ok, F.lit(False))
 
 
 def parse_envelopes(docs: DataFrame) -> DataFrame:
     """Add ``readable`` and the parsed ``env`` struct (null when unreadable)."""
     readable = is_json_object(F.col("doc"))
     return docs.withColumn("readable", readable) \
-        .withColumn("env", F.when(readable, F.from_json(trim_ws(F.col("doc")), ENVELOPE)))
+        .withColumn("env", F.when(readable, F.from_json(trim_ws(F.col("doc")), ENVELOPE,
+                                                        JSON_OPTIONS)))
 
 
 def classify(env: Column) -> Column:

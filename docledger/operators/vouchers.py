@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 from docledger.functions.dates import parse_voucher_date
 from docledger.functions.decimals import MONEY, half_even
 from docledger.functions.text import strip_bom, trim_ws
-from docledger.operators.responses import is_json_object
+from docledger.operators.responses import JSON_OPTIONS, is_json_object
 from docledger.operators.sizing import spread
 
 DEC = "decimal(28,10)"
@@ -36,7 +36,7 @@ def parse_vouchers(docs: DataFrame) -> DataFrame:
     clean = trim_ws(strip_bom(F.col("body")))
     readable = is_json_object(clean)
     return spread(docs, "body").withColumn("readable", readable) \
-        .withColumn("v", F.when(readable, F.from_json(clean, VOUCHER)))
+        .withColumn("v", F.when(readable, F.from_json(clean, VOUCHER, JSON_OPTIONS)))
 
 
 def voucher_heads(parsed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from docledger.functions.dates import month_start
 from docledger.functions.decimals import MEASURE, MONEY
 from docledger.functions.text import strip_bom, trim_ws
 from docledger.operators import intake as op
+from docledger.operators.responses import is_json_object
 from docledger.operators.sizing import broadcast_if_bounded
 from docledger.sources.tables import Tables
 
@@ -118,9 +119,9 @@ def _object_id(body_col) -> tuple:
     """ID of a body that is one JSON object, with a readability flag."""
     clean = trim_ws(strip_bom(body_col))
     parsed = F.from_json(clean, "ID string, _corrupt string",
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    ok = parsed.isNotNull() & parsed["_corrupt"].isNull() & clean.endswith("}")
-    return parsed["ID"], F.coalesce(ok, F.lit(False))
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
+                          "columnNameOfCorruptRecord": "_corrupt"})
+    return parsed["ID"], is_json_object(clean)
 
 
 def task_id_reuse(spark: SparkSession, base_dir: str) -> DataFrame:

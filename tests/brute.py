@@ -16,7 +16,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 import pyarrow.parquet as pq
 
 DEC = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
-SEP = re.compile(r"^[ \t\r\f]*//[ \t\r\f]*$", re.M)
+SEP = re.compile(r"^[^\S\n]*//[^\S\n]*$", re.M)
 Q2 = Decimal("0.01")
 Q4 = Decimal("0.0001")
 

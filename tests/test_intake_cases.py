@@ -41,6 +41,7 @@ REQUESTS = [
     (14, "tok-a", body("   ", [d()])),                # spaces are a valid task id
     (15, "tok-a", body("", [d()])),                   # empty id: generated
     (16, "tok-b", body("T3", [d(good=None)])),        # reused task id, null product
+    (17, "tok-a", "{'ID': 'T17', 'Detail': []}"),     # single quotes are not JSON
 ]
 
 
@@ -63,7 +64,7 @@ def test_refusals_and_malformed(run):
     _, s, _ = run
     assert [s[i].status for i in (1, 2)] == ["no_token"] * 2
     assert [s[i].status for i in (3, 4, 5)] == ["bad_token"] * 3
-    assert [s[i].status for i in (6, 7, 8, 9, 10)] == ["malformed"] * 5
+    assert [s[i].status for i in (6, 7, 8, 9, 10, 17)] == ["malformed"] * 6
     assert [s[i].result for i in (1, 3, 6)] == [-1, 0, -1]
     for i in range(1, 11):
         assert s[i].task_id is None and s[i].rows_total == 0
@@ -139,5 +140,5 @@ def test_normalize_blanks(spark):
 def test_unreadable_bodies_are_quarantined(run):
     r, _, _ = run
     got = {x.request_id: x.body for x in r.unreadable.collect()}
-    assert set(got) == {6, 7, 8, 9, 10}
+    assert set(got) == {6, 7, 8, 9, 10, 17}
     assert got[6] is None and got[8] == '{"ID": "T8"}'

@@ -116,3 +116,16 @@ def test_multi_document_response_file(spark):
     assert s[4].readable is False and s[4]["count"] is None
     headers = responses.order_headers(responses.flatten_orders(parsed)).first()
     assert str(headers.bill_date) == "2017-03-28" and headers.bad_bill_date is False
+
+
+def test_separator_needs_its_own_line(spark):
+    import datetime as dt
+    # "//" between lone CRs is not on a line of its own, so this stays one
+    # (unreadable) document; a tab-indented separator line does split.
+    text = '{"Result": 0}\r//\r{"Result": 1}\n\t//\t\n{"Result": 1, "Orders": []}'
+    files = spark.createDataFrame([(1, "b.json", dt.datetime(2017, 4, 1), text)],
+                                  "file_id bigint, file_name string, received_at timestamp_ntz, "
+                                  "content string")
+    parsed = responses.parse_envelopes(responses.split_documents(files))
+    s = [r.status for r in responses.document_summary(parsed).orderBy("doc_no").collect()]
+    assert s == ["unreadable", "not_found"]
