@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from docledger.functions.decimals import SOURCE
 from docledger.functions.text import is_ascii_decimal, is_blank, strip_bom, trim_ws
-from docledger.operators.responses import is_json_object
+from docledger.operators.responses import JSON_OPTIONS
 from docledger.operators.sizing import broadcast_if_bounded, spread
 
 DETAIL_TYPE = "struct<BillNo: string, GoodNumber: string, Qty: string, Amount: string>"
 # Declared body schema; every detail field is read as text and typed later so
 # that one bad value rejects one row instead of failing the job.
-BATCH_SCHEMA = f"ID string, Detail array<{DETAIL_TYPE}>, _corrupt string"
+BATCH_FIELDS = f"ID: string, Detail: array<{DETAIL_TYPE}>"
 
 # Request status, its receipt Result code, and whether rows are processed.
 NO_TOKEN, BAD_TOKEN, MALFORMED, OK, ROWS_FAILED = (
@@ -78,21 +78,24 @@ def parse_batches(requests: DataFrame) -> DataFrame:
     """Parse each body with the declared schema and flag unreadable ones.
 
     A body is readable when, after dropping a leading byte-order mark and
-    outer white space, it is one JSON object whose ``Detail`` is a list.
+    outer white space, it is exactly one JSON object whose ``Detail`` is a
+    list. The text is parsed once, wrapped in brackets as a one-element
+    list: trailing content, a second document or bad syntax give no single
+    element, and since every detail field is read as text, a shape that does
+    not fit the schema can only mean an unreadable batch.
     Adds ``body_ok`` (bool), ``task_ref`` (client ID) and ``details``.
     """
     clean = trim_ws(strip_bom(F.col("body")))
-    parsed = F.from_json(clean, BATCH_SCHEMA,
-                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
-                          "columnNameOfCorruptRecord": "_corrupt"})
-    out = spread(requests, "body").withColumn("_clean", clean).withColumn("_parsed", parsed)
-    body_ok = (F.col("body").isNotNull() & is_json_object(F.col("_clean"))
-               & F.col("_parsed").isNotNull() & F.col("_parsed._corrupt").isNull()
-               & F.col("_parsed.Detail").isNotNull())
+    wrapped = F.concat(F.lit("["), clean, F.lit("]"))
+    items = F.from_json(wrapped, f"array<struct<{BATCH_FIELDS}>>", JSON_OPTIONS)
+    out = spread(requests, "body").withColumn("_items", items)
+    single = F.size("_items") == 1
+    batch = F.when(single, F.element_at("_items", 1))
+    body_ok = F.col("body").isNotNull() & single & batch.isNotNull() & batch["Detail"].isNotNull()
     return out.withColumn("body_ok", F.coalesce(body_ok, F.lit(False))) \
-        .withColumn("task_ref", F.col("_parsed.ID")) \
-        .withColumn("details", F.col("_parsed.Detail")) \
-        .drop("_clean", "_parsed")
+        .withColumn("task_ref", batch["ID"]) \
+        .withColumn("details", batch["Detail"]) \
+        .drop("_items")
 
 
 def gate_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
