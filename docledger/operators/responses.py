@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from docledger.functions.dates import parse_order_date
 from docledger.functions.text import is_blank, strip_bom, trim_ws
-from docledger.operators.sizing import spread
+from docledger.operators.sizing import fenced, spread
 
 DEC = "decimal(28,10)"
 REF = "struct<Number: string, Name: string>"
@@ -92,10 +92,9 @@ def is_json_object(text: Column) -> Column:
 
 def parse_envelopes(docs: DataFrame) -> DataFrame:
     """Add ``readable`` and the parsed ``env`` struct (null when unreadable)."""
-    readable = is_json_object(F.col("doc"))
-    return docs.withColumn("readable", readable) \
-        .withColumn("env", F.when(readable, F.from_json(trim_ws(F.col("doc")), ENVELOPE,
-                                                        JSON_OPTIONS)))
+    parsed = F.from_json(trim_ws(F.col("doc")), ENVELOPE, JSON_OPTIONS)
+    return docs.withColumn("readable", fenced(is_json_object(F.col("doc")))) \
+        .withColumn("env", fenced(F.when(F.col("readable"), parsed)))
 
 
 def classify(env: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A broadcast side is shipped whole to every executor, so it must have a known
@@ -23,6 +23,19 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def fenced(col: Column) -> Column:
+    """``col`` itself, computed once in the projection that defines it.
+
+    Catalyst pushes a filter through a projection by inlining the aliased
+    expression. A filter on a parsed document, or the not-empty filter it
+    infers for ``explode``, would then parse the same text again below, once
+    per such filter. No filter is pushed through a projection holding a
+    non-deterministic expression, so the value is wrapped in a partition-id
+    test that is always true and costs one comparison per row.
+    """
+    return F.when(F.spark_partition_id() >= 0, col)
+
+
 def spread(df: DataFrame, payload: str | None = None) -> DataFrame:
     """Spread CPU-heavy per-row work (JSON parsing) over all cores.
 

@@ -16,7 +16,7 @@ from docledger.functions.dates import parse_voucher_date
 from docledger.functions.decimals import MONEY, half_even
 from docledger.functions.text import strip_bom, trim_ws
 from docledger.operators.responses import JSON_OPTIONS, is_json_object
-from docledger.operators.sizing import spread
+from docledger.operators.sizing import fenced, spread
 
 DEC = "decimal(28,10)"
 # Declared voucher schema.
@@ -34,9 +34,9 @@ CASH, RECEIVABLE, REVENUE, OUTPUT_VAT = "1001", "1122", "6001", "2221.01.02"
 def parse_vouchers(docs: DataFrame) -> DataFrame:
     """Add ``readable`` and the parsed ``v`` struct (null when unreadable)."""
     clean = trim_ws(strip_bom(F.col("body")))
-    readable = is_json_object(clean)
-    return spread(docs, "body").withColumn("readable", readable) \
-        .withColumn("v", F.when(readable, F.from_json(clean, VOUCHER, JSON_OPTIONS)))
+    return spread(docs, "body").withColumn("readable", fenced(is_json_object(clean))) \
+        .withColumn("v", fenced(F.when(F.col("readable"), F.from_json(clean, VOUCHER,
+                                                                      JSON_OPTIONS))))
 
 
 def voucher_heads(parsed: DataFrame) -> DataFrame:

@@ -13,17 +13,28 @@ NOTICE_COLUMNS = ["origin", "source_key", "list", "position", "notice_id", "text
 
 
 def response_notices(parsed: DataFrame) -> DataFrame:
-    docs = parsed.where("readable").select("file_id", "doc_no", "env")
-    key = F.concat_ws(":", F.col("file_id").cast("string"), F.col("doc_no").cast("string"))
+    """Messages, then errors, of each readable document, numbered from 1 per list.
+
+    Both lists are tagged and joined into one array per document, so each
+    document is read and exploded once.
+    """
+    env = F.col("env")
 
-    def one(field: str, name: str) -> DataFrame:
-        return docs.select(key.alias("source_key"), "file_id", "doc_no",
-                           F.posexplode(F.col(f"env.{field}")).alias("_pos", "n")).select(
-            F.lit("response").alias("origin"), "source_key", F.lit(name).alias("list"),
-            (F.col("_pos") + 1).cast("int").alias("position"),
-            F.col("n.ID").cast("int").alias("notice_id"), F.col("n.Description").alias("text"))
+    def tagged(field: str, name: str):
+        return F.transform(F.coalesce(env[field], F.array()),
+                           lambda n, i: F.struct(F.lit(name).alias("list"),
+                                                 (i + 1).alias("position"), n.alias("n")))
 
-    return one("Message", "message").unionByName(one("Error", "error")).distinct()
+    key = F.concat_ws(":", F.col("file_id").cast("string"), F.col("doc_no").cast("string"))
+    items = parsed.where("readable").select(
+        key.alias("source_key"),
+        F.explode(F.concat(tagged("Message", "message"), tagged("Error", "error"))).alias("t"))
+    t = F.col("t")
+    return items.select(
+        F.lit("response").alias("origin"), "source_key", t["list"].alias("list"),
+        t["position"].cast("int").alias("position"),
+        t["n"]["ID"].cast("int").alias("notice_id"), t["n"]["Description"].alias("text")) \
+        .distinct()
 
 
 def receipt_notices(run: intake.IntakeRun) -> DataFrame:
