@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from docledger.operators.measures import attach_goods, pieces
 from docledger.operators.orders import current_order_lines
+from docledger.operators.sizing import broadcast_if_bounded
 from docledger.operators.versions import current_goods
+from docledger.session import materialized
 from docledger.sources.tables import Tables
 
 # Storage types the master data uses: ambient, chilled, frozen.
@@ -130,13 +132,15 @@ def voucher_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         F.first("voucher_date", ignorenulls=True).alias("_date"),
         F.max("received_at").alias("_recv"), F.count(F.lit(1)).alias("entries")) \
         .join(heads, "voucher_id")
-    v = v.withColumn("_amt", F.log1p(F.abs(F.coalesce("_debit", F.lit(0.0))))) \
-        .withColumn("_delay", F.date_diff(F.to_date("_recv"), F.col("_date")).cast("double")) \
-        .withColumn("_sig", F.sha2(F.array_join("_accts", "|"), 256))
+    # every signal below reads these per-voucher rows: compute them once
+    v = materialized(v.select(
+        "*", F.log1p(F.abs(F.coalesce("_debit", F.lit(0.0)))).alias("_amt"),
+        F.date_diff(F.to_date("_recv"), F.col("_date")).cast("double").alias("_delay"),
+        F.sha2(F.array_join("_accts", "|"), 256).alias("_sig")))
     stats = v.groupBy("source").agg(
         F.percentile_approx("_amt", 0.5).alias("_amt_med"),
         F.percentile_approx("_delay", 0.5).alias("_delay_med"))
-    v = v.join(F.broadcast(stats), "source")
+    v = v.join(broadcast_if_bounded(stats), "source")
     dev = v.withColumn("_amt_dev", F.abs(F.col("_amt") - F.col("_amt_med"))) \
         .withColumn("_delay_dev", F.abs(F.col("_delay") - F.col("_delay_med")))
     mads = dev.groupBy("source").agg(
@@ -144,7 +148,7 @@ def voucher_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         F.percentile_approx("_delay_dev", 0.5).alias("_delay_mad"))
     sig = v.groupBy("_sig").agg(F.count(F.lit(1)).alias("_sig_n"))
     total = v.count()
-    d = dev.join(F.broadcast(mads), "source").join(sig, "_sig") \
+    d = dev.join(broadcast_if_bounded(mads), "source").join(sig, "_sig") \
         .withColumn("_total", F.lit(total).cast("double"))
     z_amt = F.coalesce(F.col("_amt_dev") / (1.4826 * F.greatest(F.col("_amt_mad"), F.lit(1e-6))),
                        F.lit(0.0))

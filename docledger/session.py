@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # partition counts from runtime sizes, splits skewed join partitions, and
@@ -43,3 +45,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
         # Spark Connect sessions manage checkpoint storage on the server
         pass
     return path
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once, written as a Parquet table in the shared checkpoint folder.
+
+    For jobs that read one costly intermediate, such as per-voucher figures
+    from parsed documents, in several branches: without it every branch
+    parses the raw text again. Reading the stored table back also cuts the
+    lineage, so losing an executor later does not send the job back to the
+    raw files. Each call writes a new folder. Streams are returned as they are.
+    """
+    if df.isStreaming:
+        return df
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/docledger-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
