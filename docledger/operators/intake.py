@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from docledger.functions.decimals import SOURCE
 from docledger.functions.text import is_ascii_decimal, is_blank, strip_bom, trim_ws
 from docledger.operators.responses import JSON_OPTIONS
-from docledger.operators.sizing import broadcast_if_bounded, spread
+from docledger.operators.sizing import broadcast_if_bounded, fenced, spread
 
 DETAIL_TYPE = "struct<BillNo: string, GoodNumber: string, Qty: string, Amount: string>"
 # Declared body schema; every detail field is read as text and typed later so
@@ -88,7 +88,7 @@ def parse_batches(requests: DataFrame) -> DataFrame:
     clean = trim_ws(strip_bom(F.col("body")))
     wrapped = F.concat(F.lit("["), clean, F.lit("]"))
     items = F.from_json(wrapped, f"array<struct<{BATCH_FIELDS}>>", JSON_OPTIONS)
-    out = spread(requests, "body").withColumn("_items", items)
+    out = spread(requests, "body").withColumn("_items", fenced(items))
     single = F.size("_items") == 1
     batch = F.when(single, F.element_at("_items", 1))
     body_ok = F.col("body").isNotNull() & single & batch.isNotNull() & batch["Detail"].isNotNull()

@@ -10,7 +10,7 @@ from docledger.functions.decimals import MEASURE, MONEY
 from docledger.functions.text import strip_bom, trim_ws
 from docledger.operators import intake as op
 from docledger.operators.responses import is_json_object
-from docledger.operators.sizing import broadcast_if_bounded
+from docledger.operators.sizing import broadcast_if_bounded, fenced
 from docledger.sources.tables import Tables
 
 RECEIPT_COLUMNS = ["request_id", "status", "result", "task_id",
@@ -129,7 +129,7 @@ def task_id_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     task, ok = _object_id(F.col("body"))
     reqs = t.intake_requests.select("request_id", "received_at",
-                                    task.alias("task_id"), ok.alias("_ok")) \
+                                    fenced(task).alias("task_id"), fenced(ok).alias("_ok")) \
         .where(F.col("_ok") & F.col("task_id").isNotNull() & (F.col("task_id") != ""))
     return reqs.groupBy("task_id").agg(
         F.count(F.lit(1)).cast("int").alias("requests"),
