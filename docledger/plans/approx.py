@@ -71,13 +71,19 @@ def similar_store_assortments(spark: SparkSession, base_dir: str, min_products:
     items = _store_lines(t, []).select(
         "store_number", F.concat_ws("\u0001", "cust_number", "good_number").alias("p")).distinct()
     k = bands * rows_per_band
+    # The product text is hashed once per store. Each of the k MinHash
+    # functions re-hashes those 64-bit values with its own seed and keeps the
+    # least, over the store's product list (bounded by the product catalogue).
     sets = items.groupBy("store_number").agg(
         F.array_sort(F.collect_list("p")).alias("products"),
-        *[F.min(F.xxhash64(F.lit(i), F.col("p"))).alias(f"h{i}") for i in range(k)]) \
+        F.collect_list(F.xxhash64("p")).alias("_hs")) \
         .where(F.size("products") >= min_products)
+    sig = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
+                      lambda i: F.array_min(F.transform("_hs", lambda h: F.xxhash64(i, h))))
+    sets = sets.select("store_number", "products", sig.alias("_sig"))
     buckets = sets.select("store_number", F.explode(F.array(*[
         F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col(f"h{b * rows_per_band + r}") for r in range(rows_per_band)])
+                 F.xxhash64(*[F.col("_sig")[b * rows_per_band + r] for r in range(rows_per_band)])
                  .alias("bucket")) for b in range(bands)])).alias("bk")) \
         .select("store_number", "bk.band", "bk.bucket")
     a = buckets.select(F.col("store_number").alias("store_a"), "band", "bucket")
