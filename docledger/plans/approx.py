@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docledger.functions.dates import month_start
 from docledger.functions.decimals import MONEY, line_amount
 from docledger.operators.orders import current_order_lines
+from docledger.session import materialized
 from docledger.sources.tables import Tables
 
 
@@ -80,7 +81,8 @@ def similar_store_assortments(spark: SparkSession, base_dir: str, min_products:
         .where(F.size("products") >= min_products)
     sig = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
                       lambda i: F.array_min(F.transform("_hs", lambda h: F.xxhash64(i, h))))
-    sets = sets.select("store_number", "products", sig.alias("_sig"))
+    # read by the band join and by both sides of the scoring join: store once
+    sets = materialized(sets.select("store_number", "products", sig.alias("_sig")))
     buckets = sets.select("store_number", F.explode(F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(*[F.col("_sig")[b * rows_per_band + r] for r in range(rows_per_band)])

@@ -12,6 +12,7 @@ from docledger.operators import orders as op
 from docledger.operators.measures import attach_goods, measure_lines, pieces
 from docledger.operators.running import running_sum
 from docledger.operators.versions import current_goods, current_orders
+from docledger.session import materialized
 from docledger.sources.tables import Tables
 
 
@@ -250,7 +251,8 @@ def goods_pairs(spark: SparkSession, base_dir: str, min_orders: int = 20) -> Dat
         .select("order_id", "cust_number", "good_number").distinct()
     frequent = items.groupBy("cust_number", "good_number").agg(F.count(F.lit(1)).alias("_n")) \
         .where(F.col("_n") >= min_orders).drop("_n")
-    kept = items.join(frequent, ["cust_number", "good_number"], "left_semi")
+    # both sides of the pair join read these rows: store them once
+    kept = materialized(items.join(frequent, ["cust_number", "good_number"], "left_semi"))
     a = kept.select("order_id", F.col("cust_number").alias("cust_a"),
                     F.col("good_number").alias("good_a"))
     b = kept.select("order_id", F.col("cust_number").alias("cust_b"),
