@@ -54,11 +54,9 @@ def split_documents(files: DataFrame) -> DataFrame:
     """One row per non-blank document: file columns (minus content), doc_no, doc.
 
     doc_no numbers the documents from 1 in file order after blank ones are
-    dropped. ``copy_id`` tells apart identical copies of a file received
-    twice, so per-copy aggregates can be de-duplicated afterwards.
+    dropped. A file received twice appears twice, once per copy.
     """
     parts = F.filter(F.split(strip_bom(F.col("content")), SEPARATOR), lambda d: ~is_blank(d))
-    files = files.withColumn("copy_id", F.monotonically_increasing_id())
     keep = [c for c in files.columns if c != "content"]
     return spread(files, "content").select(*keep, F.posexplode(parts).alias("_pos", "doc")) \
         .withColumn("doc_no", (F.col("_pos") + 1).cast("int")).drop("_pos")
@@ -128,7 +126,7 @@ def document_summary(parsed: DataFrame) -> DataFrame:
 def flatten_orders(parsed: DataFrame) -> DataFrame:
     """One row per order of readable documents, order_no from 1 (``o`` struct)."""
     return parsed.where("readable").select(
-        "file_id", "doc_no", *[c for c in parsed.columns if c in ("received_at", "copy_id")],
+        "file_id", "doc_no", *[c for c in parsed.columns if c in ("received_at",)],
         F.posexplode(F.col("env.Orders")).alias("_pos", "o")) \
         .withColumn("order_no", (F.col("_pos") + 1).cast("int")).drop("_pos")
 
