@@ -21,7 +21,10 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false"))
     s = builder.getOrCreate()
     if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="docledger-ckpt-"))
+        # a core setting: it can only be given when the session starts
+        s.stop()
+        s = builder.config("spark.checkpoint.dir",
+                           tempfile.mkdtemp(prefix="docledger-ckpt-")).getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
     yield s
 
