@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docledger.functions.unicode import nfkc_key
 from docledger.operators.intake import valid_tokens
-from docledger.operators.sizing import broadcast_if_bounded
+from docledger.operators.sizing import broadcast_if_bounded, fenced
 from docledger.sources.tables import Tables
 
 FAILED, NOT_FOUND, OK = "failed", "not_found", "ok"
@@ -106,13 +106,16 @@ def suggest_bill_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     a = answer_lookups(distinct_lookups(t), t.erp_users, t.delivery_orders) \
         .where((F.col("status") == NOT_FOUND) & F.col("bill_no").isNotNull()) \
-        .select("lookup_id", nfkc_key(F.col("bill_no")).alias("_key"))
+        .select("lookup_id", fenced(nfkc_key(F.col("bill_no"))).alias("_key"))
     bills = t.delivery_orders.select(F.col("bill_no").alias("_bill")).distinct() \
         .withColumn("_norm", nfkc_key(F.col("_bill")))
-    keys = bills.select("_bill", F.col("_norm").alias("_k"), F.lit(1).alias("_rank")) \
-        .unionByName(bills.where(F.length("_norm") > 0).select(
-            "_bill", F.expr("substring(_norm, 1, length(_norm) - 1)").alias("_k"),
-            F.lit(2).alias("_rank")))
+    # both keys of a bill come from one normalisation (a Python step): the
+    # full form ranks 1, the form without its last character ranks 2
+    norm = F.col("_norm")
+    cut = F.when(F.length(norm) > 0, F.expr("substring(_norm, 1, length(_norm) - 1)"))
+    keys = bills.select("_bill", F.inline(F.array(
+        F.struct(norm.alias("_k"), F.lit(1).alias("_rank")),
+        F.struct(cut.alias("_k"), F.lit(2).alias("_rank"))))).where(F.col("_k").isNotNull())
     m = a.join(keys, F.col("_key") == F.col("_k"))
     g = m.groupBy("lookup_id", F.col("_bill").alias("bill_no")).agg(F.min("_rank").alias("_r"))
     return g.select("lookup_id", "bill_no",

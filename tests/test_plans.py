@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docledger.operators.sizing import fenced
-from docledger.plans import intake, ledger, notices, responses
+from docledger.plans import intake, ledger, lookups, notices, responses
 from docledger.session import materialized
 
 
@@ -36,6 +36,13 @@ def test_import_bodies_parsed_once(spark, sf001):
     assert parses(intake.import_stock_in(spark, sf001)) == 1
 
 
+def test_bill_numbers_normalised_once_per_side(spark, sf001):
+    # one Python normalisation for the unanswered lookups, one for the bills
+    plan = lookups.suggest_bill_numbers(spark, sf001)._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2
+
+
 def test_fenced_keeps_every_value(spark):
     df = spark.createDataFrame([(1, "a"), (2, None), (3, "")], "id int, s string").repartition(3)
     got = df.select("id", fenced(F.col("s")).alias("s"))
