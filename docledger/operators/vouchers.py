@@ -54,8 +54,11 @@ def journal_lines(parsed: DataFrame) -> DataFrame:
     """One journal line per entry of a readable voucher, entry_no from 1.
 
     Repeated deliveries of a voucher are identical, so duplicates are removed
-    on the narrow line rows rather than on raw bodies, with a hash-based
-    ``distinct`` (every column of a copy is equal).
+    on the narrow line rows rather than on raw bodies, keyed by voucher id
+    and entry number: every other column of a copy is equal, and two
+    integer keys hash and compare faster than the whole row. Partial
+    de-duplication before the shuffle keeps a voucher delivered very many
+    times from loading one task.
     """
     h = F.col("v.Head")
     lines = parsed.where("readable").select(
@@ -70,7 +73,7 @@ def journal_lines(parsed: DataFrame) -> DataFrame:
         e["Credit"].cast(AMOUNT).alias("credit"),
         (e["Debit"] - e["Credit"]).cast(AMOUNT).alias("net"),
         e["Explanation"].alias("explanation"), "received_at")
-    return out.distinct()
+    return out.dropDuplicates(["voucher_id", "entry_no"])
 
 
 def balance_by_currency(lines: DataFrame) -> DataFrame:
