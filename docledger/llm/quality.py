@@ -143,8 +143,9 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int
     repeated. Of the others, each language and source gets a robust centre and
     covariance of the transformed statistics, and documents whose squared
     Mahalanobis distance is over ``cutoff`` are rejected. Null languages and
-    sources are groups like others; small groups reject nothing beyond the
-    plain limits.
+    sources are groups like others. A group of fewer than ``LEAST_ROWS``
+    documents is judged by the estimate for its first key, the language; if that
+    is too small as well, it rejects nothing beyond the plain limits.
 
     Returns a row for each input row: ``doc`` (the row as it was), ``stats``
     (``COUNTS`` and ``n_lines``), ``base_failed``, ``distance`` (null without an
@@ -159,13 +160,17 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int
         F.xxhash64(F.col(f"doc.{id_col}"), "x").alias("spread"), "x"))
     own = [f"key{i}" for i in range(len(keys))]
     groups = materialized(fit_groups(measured, own))
+    wider = materialized(fit_groups(measured, own[:1]).select(
+        F.col("key0").alias("wider0"), F.col("mean").alias("wider_mean"), F.col("inverse").alias("wider_inverse")))
 
     p = len(FLOORS)
-    off = lambda i: F.get("x", F.lit(i)) - F.get("mean", F.lit(i))
-    distance = sum((off(i) * off(j) * F.get("inverse", F.lit(i * p + j)) for i in range(p) for j in range(p)),
+    off = lambda i: F.get("x", F.lit(i)) - F.get(F.coalesce("mean", "wider_mean"), F.lit(i))
+    inverse = F.coalesce("inverse", "wider_inverse")
+    distance = sum((off(i) * off(j) * F.get(inverse, F.lit(i * p + j)) for i in range(p) for j in range(p)),
                    F.lit(0.0))
     same = [F.col(f"doc.{k}").cast("string").eqNullSafe(F.col(o)) for k, o in zip(keys, own)]
     return (judged.join(groups, same, "left")
+            .join(wider, F.col(f"doc.{keys[0]}").cast("string").eqNullSafe(F.col("wider0")), "left")
             .withColumn("distance", distance)
             .select("doc", "stats", "base_failed", "distance",
                     (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)).alias("kept")))
