@@ -47,7 +47,9 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 10, min_docs: int = 2,
     shared = (keyed.groupBy("h1", "h2", "id").agg(F.lit(1).alias("one"))
               .groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.min("id").alias("first_id"))
               .where(F.col("n_docs") >= min_docs).drop("n_docs"))
-    dropped = (keyed.join(shared, ["h1", "h2"]).where(F.col("id") != F.col("first_id"))
+    # a key that neither side is grouped by: both are shuffled for the join, so Spark can split a common line
+    both = F.col("h1").bitwiseXOR(F.col("h2"))
+    dropped = (keyed.withColumn("h", both).join(shared.withColumn("h", both), ["h", "h1", "h2"]).where(F.col("id") != F.col("first_id"))
                .groupBy("id", "version").agg(F.collect_set("position").alias("dropped")))
 
     lines = F.split("text", "\n", -1)
