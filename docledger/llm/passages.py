@@ -84,12 +84,20 @@ def fragments(texts: list[str], length: int) -> Fragments:
     return Fragments(*(np.concatenate(x) for x in zip(*found)))
 
 
-def _dense(keys: np.ndarray) -> np.ndarray:
-    """Ranks of numbers: equal ones share one, without gaps."""
-    order = np.argsort(keys)
-    ranks = np.empty(len(keys), dtype=np.int64)
-    ranks[order] = np.cumsum(np.diff(keys[order], prepend=keys[order[:1]]) != 0)
-    return ranks
+def _split_ties(ranks: np.ndarray, keys: np.ndarray) -> None:
+    """Order suffixes of equal rank by their keys, in place.
+
+    A rank is the number of suffixes before its group, so groups of one, which
+    most are after a few bytes, need no more work.
+    """
+    size = np.bincount(ranks, minlength=len(ranks))
+    tied = np.flatnonzero(size[ranks] > 1)
+    order = tied[np.argsort((ranks[tied] << 32) | keys[tied])]  # an index has fewer than 2**31 bytes
+    group, key, place = ranks[order], keys[order], np.arange(len(order))
+    first = np.diff(group, prepend=-1) != 0
+    new = first | np.append(True, key[1:] != key[:-1])[: len(order)]
+    ranks[order] = (group + np.maximum.accumulate(np.where(new, place, 0))
+                    - np.maximum.accumulate(np.where(first, place, 0)))
 
 
 class RunLengthIndex:
@@ -98,8 +106,8 @@ class RunLengthIndex:
     Suffixes are sorted by their text, equal ones by their string. A run is a
     stretch of sorted suffixes that follow the same byte and agree in their
     first ``length`` bytes; its end holds one sample, the smallest owner of any
-    string with these ``length`` bytes. What is kept grows with the runs, not
-    with the strings.
+    string with these ``length`` bytes. Beside the runs, only the number of the
+    run at each place is kept.
     """
 
     def __init__(self, strings: list[bytes], owners: np.ndarray, length: int):
@@ -119,22 +127,29 @@ class RunLengthIndex:
         words = text.astype(np.uint64)
         for by in (1, 2, 4):
             words = (words << np.uint64(8 * by)) | ahead(words, by)
-        ranks, span = _dense(words), 8
-        context = None
-        while context is None or (span < sizes.max() and ranks.max() < n - 1):
-            if span * 2 >= length > span and context is None:
-                context = _dense(ranks * (n + 1) + ahead(ranks + 1, length - span))
-            ranks, span = _dense(ranks * (n + 1) + ahead(ranks + 1, span)), span * 2
-        order = np.argsort(ranks, kind="stable")
+        order = np.argsort(words)
+        new = np.append(True, np.diff(words[order]) != 0)
+        ranks, span = np.empty(n, dtype=np.int64), 8
+        ranks[order] = np.maximum.accumulate(np.where(new, np.arange(n), 0))
+        del words, new
+        while True:
+            if span < length <= 2 * span:  # equal at both: equal in the first `length` bytes
+                near, far = ranks.copy(), ahead(ranks + 1, length - span)
+            if span >= length and span >= sizes.max():
+                break
+            _split_ties(ranks, ahead(ranks + 1, span))
+            span *= 2
+        _split_ties(ranks, np.arange(n))
+        order[ranks] = np.arange(n)
 
         before = np.where(np.arange(n) == np.cumsum(sizes)[string] - sizes[string], 0, np.roll(text, 1))[order]
-        group = context[order]
-        first = np.full(group.max() + 1, LAST_ID)
-        np.minimum.at(first, group, owners[string[order]])
-        starts = np.flatnonzero((np.diff(group, prepend=-1) != 0) | (np.diff(before.astype(np.int64), prepend=-1) != 0))
+        other = np.append(True, (np.diff(near[order]) != 0) | (np.diff(far[order]) != 0))
+        first = np.minimum.reduceat(owners[string[order]], np.flatnonzero(other))
+        starts = np.flatnonzero(other | (np.diff(before.astype(np.int64), prepend=-1) != 0))
         self.starts = starts
         self.bytes = before[starts]
-        self.sample = first[group[starts]]
+        self.sample = first[np.cumsum(other)[starts] - 1]
+        self.run = np.cumsum(np.bincount(starts, minlength=n), dtype=np.int32) - np.int32(1)
         # where a run's suffixes go when the byte before them is put in front
         size = np.diff(np.append(starts, n))
         by_byte = np.argsort(self.bytes, kind="stable")
@@ -156,7 +171,7 @@ class RunLengthIndex:
         live = np.arange(len(self.sizes))
         row = live.copy()  # the suffixes that are an end mark only come first, in order of the strings
         for read in range(self.sizes.max()):
-            run = np.searchsorted(self.starts, row, side="right") - 1
+            run = self.run[row]
             at = self.sizes[live] - 1 - read
             whole = at < windows[live]
             found[offsets[live[whole]] + at[whole]] = self.sample[run[whole]]
@@ -187,7 +202,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50,
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be {2 * ANCHOR} or more")
     grouped, size = sketches.deal(docs, id_col, text_col)
-    shards = sketches.shards_for(size // 8)  # a fragment has many windows
+    shards = sketches.shards_for(size // 2)  # fragments are fewer than words
     indexes = size // _INDEXED_TOGETHER + 1
 
     def count(texts: pd.DataFrame) -> pd.DataFrame:
