@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pandas as pd
@@ -16,22 +16,38 @@ from docledger.llm.wordhash import BYTE_VALUES, mix, rolling
 #: Bytes of an anchor, the part of a window by which equal windows find each other.
 ANCHOR = 16
 _PART = 120_000
-#: Bytes of text for each index.
+#: Bytes of text whose fragments go to one task, and the indexes it makes of them, one
+#: after the other. Small indexes stay in the processor's cache.
 _INDEXED_TOGETHER = 4 * 2**20
+PARTS = 16
 
 
 @dataclass
 class Fragments:
-    """Stretches of a group's texts. All windows that begin in ``start..end`` share one anchor."""
+    """Stretches of a group's texts. All windows that begin in ``start..end`` share one anchor.
+
+    The upper bits of ``hash`` come from the anchor. ``left`` and ``right`` are
+    hashes of the anchor with the bytes on one side, up to half of what a window
+    has beside its anchor: each window holds one of the two. 0 stands for a side
+    that no window of the fragment holds.
+    """
 
     anchor: np.ndarray
     hash: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
 
     def only(self, rows: np.ndarray) -> "Fragments":
-        return Fragments(self.anchor[rows], self.hash[rows], self.text[rows], self.start[rows], self.end[rows])
+        return Fragments(*(getattr(self, f.name)[rows] for f in fields(self)))
+
+    def sides(self) -> tuple[np.ndarray, np.ndarray]:
+        """The sides' hashes and the fragments that they belong to."""
+        both = np.concatenate([self.left, self.right])
+        of = np.tile(np.arange(len(self.hash)), 2)
+        return both[both != 0], of[both != 0]
 
 
 def _hash_grams(data: np.ndarray, size: int) -> np.ndarray:
@@ -76,11 +92,18 @@ def fragments(texts: list[str], length: int) -> Fragments:
         real = whole[change]
         start, end = change[real], end[real]
         text = begins[start]
-        found.append((grams[least[start]],
-                      mix(rolling(BYTE_VALUES[data], start, end + length) + (end - start).astype(np.uint64)),
+        at, beside = least[start], (length - ANCHOR) // 2
+        anchor = grams[at]
+        has_left, has_right = start <= at - beside, end + length >= at + ANCHOR + beside
+        whole, left, right = np.split(rolling(
+            BYTE_VALUES[data], np.concatenate([start, np.where(has_left, at - beside, at), at]),
+            np.concatenate([end + length, at + ANCHOR, at + ANCHOR + has_right * beside])), 3)
+        part = (anchor >> np.uint64(20)) % np.uint64(PARTS) * np.uint64(2**64 // PARTS)
+        found.append((anchor, part + mix(whole + (end - start).astype(np.uint64)) // np.uint64(PARTS),
+                      np.where(has_left, left, 0), np.where(has_right, right, 0),
                       first + text, start - bounds[text], end - bounds[text]))
     if not found:
-        return Fragments(*[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.int64)] * 3)
+        return Fragments(*[np.zeros(0, np.uint64)] * 4, *[np.zeros(0, np.int64)] * 3)
     return Fragments(*(np.concatenate(x) for x in zip(*found)))
 
 
@@ -191,7 +214,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50,
 
     One index of a whole corpus fits no machine, so fragments of texts are dealt
     to many indexes by an anchor that equal strings share (see ``fragments``).
-    Fragments whose anchor occurs only once, by a count-min sketch, stay out. A
+    Fragments that can't have a repeated window, by a count-min sketch, stay out. A
     group of texts sends each distinct fragment once. The index tells, for each
     window of each fragment, the first document that has it.
 
@@ -202,15 +225,16 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50,
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be {2 * ANCHOR} or more")
     grouped, size = sketches.deal(docs, id_col, text_col)
-    shards = sketches.shards_for(size // 2)  # fragments are fewer than words
+    shards = sketches.shards_for(size)
     indexes = size // _INDEXED_TOGETHER + 1
 
     def count(texts: pd.DataFrame) -> pd.DataFrame:
-        return sketches.sketch(texts["group"].iloc[0], fragments(texts["text"], length).anchor, shards)
+        return sketches.sketch(texts["group"].iloc[0], fragments(texts["text"], length).sides()[0], shards)
 
     def select(texts: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         all_found = fragments(texts["text"], length)
-        some = all_found.only(sketches.maybe_repeated(all_found.anchor, replies, shards))
+        sides, of = all_found.sides()
+        some = all_found.only(np.unique(of[sketches.maybe_repeated(sides, replies, shards)]))
         distinct, first, at = first_owners(some.hash, texts["id"].to_numpy()[some.text])
         where = np.unique(at, return_index=True)[1]
         data = [t.encode() for t in texts["text"]]
@@ -227,7 +251,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50,
         distinct, first, at = first_owners(np.concatenate(hashes), np.concatenate(own))
         where = np.unique(at, return_index=True)[1]
         strings = [s for group in shard["strings"] for s in group.split(b"\xff")]
-        firsts = RunLengthIndex([strings[i] for i in where], first, length).stream()
+        parts = np.split(np.arange(len(distinct)), np.flatnonzero(np.diff(distinct // np.uint64(2**64 // PARTS))) + 1)
+        firsts = [f for part in parts
+                  for f in RunLengthIndex([strings[i] for i in where[part]], first[part], length).stream()]
         # stretches of windows with the same first document
         sizes = np.array([len(f) for f in firsts])
         windows = np.concatenate(firsts)
