@@ -15,7 +15,7 @@ from docledger.llm.wordhash import BYTE_VALUES, mix, rolling
 
 #: Bytes of an anchor, the part of a window by which equal windows find each other.
 ANCHOR = 16
-_PART = 120_000
+_PART = 60_000
 #: Bytes of text whose fragments go to one task, and the indexes it makes of them, one
 #: after the other. Small indexes stay in the processor's cache.
 _INDEXED_TOGETHER = 4 * 2**20
@@ -52,11 +52,13 @@ class Fragments:
 
 def _hash_grams(data: np.ndarray, size: int) -> np.ndarray:
     """A hash of the ``size`` bytes (a power of two) from each position on."""
-    h, span = BYTE_VALUES[data], 1
+    h, span, factor = BYTE_VALUES[data], 1, 0xD6E8FEB86659FD93
     while span < size:
-        h = (h[:-span] * np.uint64(0xD6E8FEB86659FD93) + h[span:]) * np.uint64(0x9E3779B97F4A7C15)
-        h ^= h >> np.uint64(31)
-        span *= 2
+        front = h[:-span] * np.uint64(factor)
+        front += h[span:]
+        h, span, factor = front, 2 * span, factor * factor % 2**64
+    h ^= h >> np.uint64(32)
+    h *= np.uint64(0x9E3779B97F4A7C15)
     return h
 
 
@@ -82,17 +84,16 @@ def fragments(texts: list[str], length: int) -> Fragments:
             step = min(span, width - span)
             least = np.minimum(least[:-step], least[step:])
             span += step
-        begins = np.repeat(np.arange(len(part)), np.diff(bounds))[: len(least)]
-        whole = np.arange(len(least)) + length <= bounds[1:][begins]
-        # one number tells apart both the anchors of a text and the texts
-        least = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        change = np.flatnonzero((np.diff(least, prepend=-1) != 0) | (np.diff(begins, prepend=-1) != 0)
-                                | (np.diff(whole, prepend=False)))
-        end = np.append(change[1:], len(least)) - 1
-        real = whole[change]
-        start, end = change[real], end[real]
-        text = begins[start]
-        at, beside = least[start], (length - ANCHOR) // 2
+        cut = np.append(True, least[1:] != least[:-1])
+        # windows end with their text: nothing from its last window on, up to the next text
+        stops = np.concatenate([bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - length + 1)])
+        cut[stops[stops < len(cut)]] = True
+        start = np.flatnonzero(cut)
+        end = np.append(start[1:], len(least)) - 1
+        text = np.searchsorted(bounds, start, side="right") - 1
+        real = start + length <= bounds[text + 1]
+        start, end, text = start[real], end[real], text[real]
+        at, beside = (least[start] & np.uint64(0xFFFFFFFF)).astype(np.int64), (length - ANCHOR) // 2
         anchor = grams[at]
         has_left, has_right = start <= at - beside, end + length >= at + ANCHOR + beside
         whole, left, right = np.split(rolling(
