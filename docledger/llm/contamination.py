@@ -29,7 +29,8 @@ def _batches(texts: pd.Series) -> Iterator[tuple[int, list[bytes]]]:
         if size >= _AT_ONCE:
             yield first, part
             first, part, size = i + 1, [], 0
-    yield first, part
+    if part:
+        yield first, part
 
 
 def seeds(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +46,7 @@ def seeds(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
         for i, used in enumerate(mask):
             if used == "1":
                 word = np.zeros(n, dtype=np.uint64)
-                word[: n - i] = hashes[i:] if i else hashes
+                word[: max(0, n - i)] = hashes[i:]
                 seed = (seed + word) * _ODD
         whole = np.arange(n) + len(mask) <= text_end
         found.append(mix(seed[whole]))
