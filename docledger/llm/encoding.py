@@ -35,7 +35,7 @@ class WordEncoder:
     ``cache_size`` words, which bounds the memory of a task.
     """
 
-    def __init__(self, path: str, cache_size: int = 400_000):
+    def __init__(self, path: str, cache_size: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already use all cores
         import tiktoken
         from tokenizers import Tokenizer
