@@ -2,13 +2,11 @@
 
 Source columns are DECIMAL(28,10). Multiplying two of them in Spark gives
 DECIMAL(38,6), which rounds the product before any half-even rounding is
-applied. The helpers below first narrow each operand to a type whose product
-or quotient still fits in 38 digits with its full scale, so the result is the
-exact value and ``bround`` (half-even) is the only rounding step.
-
-Narrowing limits: quantities below 10^9, prices below 10^8, pack factors
-below 10^4, case weights and volumes below 10^6. A value outside these
-bounds yields null rather than a silently rounded number.
+applied. ``line_amount`` multiplies them exactly at any size. The measures of a
+line (cases, weight, volume) narrow each operand to a type whose product or
+quotient still fits in 38 digits: quantities below 10^9, pack factors below
+10^4, case weights and volumes below 10^6. A value outside these bounds yields
+null rather than a silently rounded number.
 """
 
 from __future__ import annotations
@@ -20,9 +18,10 @@ from pyspark.sql.types import DecimalType
 MONEY = DecimalType(38, 2)
 MEASURE = DecimalType(38, 4)
 SOURCE = DecimalType(28, 10)
+#: For numbers typed by clients, which may be longer than those of the tables.
+WIDE = DecimalType(38, 11)
 
 QTY_T = DecimalType(19, 10)
-PRICE_T = DecimalType(18, 10)
 COEF_T = DecimalType(14, 10)
 MEASURE_T = DecimalType(16, 10)
 
@@ -37,13 +36,21 @@ def half_even(col: Column, scale: int) -> Column:
 
 
 def line_amount(qty: Column, price: Column) -> Column:
-    """qty x price, exact, then half-even to 2 places; null if either is null."""
-    return half_even(narrow(qty, QTY_T) * narrow(price, PRICE_T), 2).cast(MONEY)
-
+    """qty x price, exact, then half-even to 2 places; null if either is null.
 
-def exact_product(a: Column, b: Column) -> Column:
-    """Exact product of a quantity and a case measure (scale 20)."""
-    return narrow(a, QTY_T) * narrow(b, DecimalType(18, 10))
+    Each operand is split into a whole and a fractional part, so that every
+    partial product keeps all its digits. Only what is left behind the decimal
+    point is rounded: adding a whole number doesn't change a half-even result.
+    """
+    fraction = DecimalType(10, 10)
+    qty, price = qty.try_cast(SOURCE), price.try_cast(SOURCE)
+    qty_whole, price_whole = F.floor(qty), F.floor(price)
+    qty_part = (qty - qty_whole).cast(fraction)
+    price_part = (price - price_whole).cast(fraction)
+    mixed = qty_whole * price_part + qty_part * price_whole
+    mixed_whole = F.floor(mixed)
+    rest = (mixed - mixed_whole).cast(fraction) + qty_part * price_part
+    return ((qty_whole * price_whole).try_cast(MONEY) + mixed_whole + half_even(rest, 2)).try_cast(MONEY)
 
 
 def quotient_half_even(numerator: Column, denominator: Column, scale: int) -> Column:
@@ -56,11 +63,3 @@ def quotient_half_even(numerator: Column, denominator: Column, scale: int) -> Co
     """
     safe = F.when(denominator != 0, denominator)
     return half_even(numerator / safe, scale)
-
-
-def to_money(col: Column) -> Column:
-    return col.cast(MONEY)
-
-
-def to_measure(col: Column) -> Column:
-    return col.cast(MEASURE)

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docledger.functions.decimals import SOURCE
+from docledger.functions.decimals import WIDE
 from docledger.functions.text import is_ascii_decimal, is_blank, strip_bom, trim_ws
 from docledger.operators.responses import JSON_OPTIONS
 from docledger.operators.sizing import broadcast_if_bounded, fenced, spread
@@ -41,12 +41,12 @@ RESULT_CODES = {NO_TOKEN: -1, BAD_TOKEN: 0, MALFORMED: -1, OK: 1, ROWS_FAILED: -
 
 def _qty_ok(el: Column) -> Column:
     qty = trim_ws(el["Qty"])
-    return is_ascii_decimal(qty) & (qty.try_cast(SOURCE) > 0)
+    return is_ascii_decimal(qty) & ~qty.startswith("-") & qty.rlike("[1-9]")
 
 
 def _amount_ok(el: Column) -> Column:
     amount = trim_ws(el["Amount"])
-    return el["Amount"].isNull() | (is_ascii_decimal(amount) & (amount.try_cast(SOURCE) >= 0))
+    return el["Amount"].isNull() | (is_ascii_decimal(amount) & ~(amount.startswith("-") & amount.rlike("[1-9]")))
 
 
 RULES = [
@@ -157,8 +157,8 @@ def route_rows(gated: DataFrame, goods: DataFrame, rules=RULES) -> DataFrame:
         (F.col("_pos") + 1).cast("int").alias("row_no"),
         F.col("_el.BillNo").alias("BillNo"), F.col("_el.GoodNumber").alias("GoodNumber"),
         F.col("_el.Qty").alias("qty_text"), F.col("_el.Amount").alias("amount_text"),
-        trim_ws(F.col("_el.Qty")).try_cast(SOURCE).alias("qty"),
-        trim_ws(F.col("_el.Amount")).try_cast(SOURCE).alias("amount"),
+        trim_ws(F.col("_el.Qty")).try_cast(WIDE).alias("qty"),
+        trim_ws(F.col("_el.Amount")).try_cast(WIDE).alias("amount"),
         code.alias("code"), F.when(code.isNotNull(), reason).alias("reason"))
 
 

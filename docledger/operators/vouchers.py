@@ -69,9 +69,9 @@ def journal_lines(parsed: DataFrame) -> DataFrame:
     out = lines.select(
         "voucher_id", (F.col("_pos") + 1).cast("int").alias("entry_no"), "word", "number",
         "voucher_date", e["AcctNumber"].alias("acct_number"), e["Currency"].alias("currency"),
-        e["Items"].alias("items"), e["Debit"].cast(AMOUNT).alias("debit"),
-        e["Credit"].cast(AMOUNT).alias("credit"),
-        (e["Debit"] - e["Credit"]).cast(AMOUNT).alias("net"),
+        e["Items"].alias("items"), e["Debit"].try_cast(MONEY).alias("debit"),
+        e["Credit"].try_cast(MONEY).alias("credit"),
+        (e["Debit"] - e["Credit"]).try_cast(MONEY).alias("net"),
         e["Explanation"].alias("explanation"), "received_at")
     return out.dropDuplicates(["voucher_id", "entry_no"])
 
