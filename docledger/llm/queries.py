@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from docledger.llm import (contamination, language, lengths, lines, packing, passages, quality, simhash, urls,
                            windows)
+from docledger.session import materialized
 from docledger.sources.tables import read_table
 
 #: Host, path and verdict of the address rules.
@@ -95,5 +96,5 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def tokens_by_length(spark: SparkSession, base_dir: str) -> DataFrame:
     """The corpus's exact length histogram with what each context limit leaves of it."""
-    return lengths.with_suffix_sums(lengths.length_histogram(read_table(spark, base_dir, "documents"),
-                                                             tokenizer_file("word_bpe_49k.json")))
+    histogram = lengths.length_histogram(read_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return lengths.with_suffix_sums(materialized(histogram))  # read twice; texts are encoded once
