@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from docledger.functions.decimals import WIDE
 from docledger.functions.text import is_ascii_decimal, is_blank, strip_bom, trim_ws
-from docledger.operators.responses import JSON_OPTIONS
+from docledger.operators.responses import sole_object
 from docledger.operators.sizing import broadcast_if_bounded, fenced, spread
 
 DETAIL_TYPE = "struct<BillNo: string, GoodNumber: string, Qty: string, Amount: string>"
-# Declared body schema; every detail field is read as text and typed later so
-# that one bad value rejects one row instead of failing the job.
-BATCH_FIELDS = f"ID: string, Detail: array<{DETAIL_TYPE}>"
+# Declared body schema. Variants keep apart what clients send as text, number or
+# object. Every detail field is then read as text and typed later, so that one
+# bad value rejects one row instead of failing the job.
+BATCH_FIELDS = "ID: variant, Detail: variant"
 
 # Request status, its receipt Result code, and whether rows are processed.
 NO_TOKEN, BAD_TOKEN, MALFORMED, OK, ROWS_FAILED = (
@@ -79,23 +80,25 @@ def parse_batches(requests: DataFrame) -> DataFrame:
 
     A body is readable when, after dropping a leading byte-order mark and
     outer white space, it is exactly one JSON object whose ``Detail`` is a
-    list. The text is parsed once, wrapped in brackets as a one-element
-    list: trailing content, a second document or bad syntax give no single
-    element, and since every detail field is read as text, a shape that does
-    not fit the schema can only mean an unreadable batch.
-    Adds ``body_ok`` (bool), ``task_ref`` (client ID) and ``details``.
+    list. The text is parsed once. An element that is no object has none of
+    the fields, which rejects that row and not its batch.
+    Adds ``body_ok`` (bool), ``task_ref`` (the client's ID if it is a text) and ``details``.
     """
-    clean = trim_ws(strip_bom(F.col("body")))
-    wrapped = F.concat(F.lit("["), clean, F.lit("]"))
-    items = F.from_json(wrapped, f"array<struct<{BATCH_FIELDS}>>", JSON_OPTIONS)
-    out = spread(requests, "body").withColumn("_items", fenced(items))
-    single = F.size("_items") == 1
-    batch = F.when(single, F.element_at("_items", 1))
-    body_ok = F.col("body").isNotNull() & single & batch.isNotNull() & batch["Detail"].isNotNull()
-    return out.withColumn("body_ok", F.coalesce(body_ok, F.lit(False))) \
-        .withColumn("task_ref", batch["ID"]) \
-        .withColumn("details", batch["Detail"]) \
-        .drop("_items")
+    out = spread(requests, "body").withColumn("_batch", fenced(sole_object(
+        trim_ws(strip_bom(F.col("body"))), BATCH_FIELDS)))
+    no_fields = F.from_json(F.lit("{}"), DETAIL_TYPE)
+    items = F.transform(
+        F.try_variant_get("_batch.Detail", "$", "array<variant>"),
+        lambda v: F.when(~F.is_variant_null(v), F.coalesce(F.try_variant_get(v, "$", DETAIL_TYPE), no_fields)))
+    return out.withColumn("details", fenced(items)) \
+        .withColumn("body_ok", F.col("details").isNotNull()) \
+        .withColumn("task_ref", text_only(F.col("_batch.ID"))) \
+        .drop("_batch")
+
+
+def text_only(value: Column) -> Column:
+    """The text of a variant that holds a JSON string, else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def gate_requests(requests: DataFrame, users: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docledger.functions.dates import parse_order_date
-from docledger.functions.text import is_blank, strip_bom, trim_ws
+from docledger.functions.text import empty_to_null, is_blank, strip_bom, trim_ws
 from docledger.operators.sizing import fenced, spread
 
 DEC = "decimal(28,10)"
@@ -40,8 +40,8 @@ ORDER = (
     f"Explanation: string, Count: int, Entries: array<{LINE}>, Stocker: string, "
     "Keeper: string, Biller: string>")
 # Declared envelope schema of one response document.
-ENVELOPE = (f"Result int, Message array<{NOTICE}>, Error array<{NOTICE}>, Count int, "
-            f"Orders array<{ORDER}>")
+ENVELOPE = (f"Result: int, Message: array<{NOTICE}>, Error: array<{NOTICE}>, Count: int, "
+            f"Orders: array<{ORDER}>")
 
 # A separator is a line (lines end at LF) holding only "//" once white space,
 # CR included, is trimmed.
@@ -74,25 +74,27 @@ def normalize_blanks(df: DataFrame, columns: list[str] | None = None) -> DataFra
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text is exactly one syntactically valid JSON object.
+def sole_object(text: Column, fields: str) -> Column:
+    """The ``fields`` of a text that is exactly one JSON object, else null.
 
-    The text is wrapped in brackets and parsed as a list of objects: a
-    single object gives one element, while trailing content, a second
-    document, a non-object value, a truncation or single quotes give
-    anything else. No value is converted, only the syntax is checked.
+    The parser stops at the end of the first value, so it would accept text
+    that follows an object. The text is therefore parsed as the first of two
+    list elements, the second being a mark that states the text's length:
+    trailing content, a second document, a truncation or single quotes all
+    keep the mark from its place.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    items = F.from_json(wrapped, "array<struct<_probe: string>>", JSON_OPTIONS)
-    ok = (F.size(items) == 1) & F.element_at(items, 1).isNotNull()
-    return F.coalesce(ok, F.lit(False))
+    size = F.length(text)
+    marked = F.concat(F.lit("["), text, F.lit(',{"_end":'), size.cast("string"), F.lit("}]"))
+    items = F.from_json(marked, f"array<struct<{fields}, _end: int>>", JSON_OPTIONS)
+    # The list is held in an array so that the lambdas can name it twice but parse it once.
+    whole = F.filter(F.array(items), lambda x: (F.size(x) == 2) & (F.get(x, F.lit(1))["_end"] == size))
+    return F.get(F.transform(whole, lambda x: F.get(x, F.lit(0))), F.lit(0))
 
 
 def parse_envelopes(docs: DataFrame) -> DataFrame:
     """Add ``readable`` and the parsed ``env`` struct (null when unreadable)."""
-    parsed = F.from_json(trim_ws(F.col("doc")), ENVELOPE, JSON_OPTIONS)
-    return docs.withColumn("readable", fenced(is_json_object(F.col("doc")))) \
-        .withColumn("env", fenced(F.when(F.col("readable"), parsed)))
+    return docs.withColumn("env", fenced(sole_object(trim_ws(F.col("doc")), ENVELOPE))) \
+        .withColumn("readable", F.col("env").isNotNull())
 
 
 def classify(env: Column) -> Column:
@@ -132,56 +134,71 @@ def flatten_orders(parsed: DataFrame) -> DataFrame:
 
 
 def order_headers(orders: DataFrame) -> DataFrame:
-    """Flat header table: parties, dates typed (with bad-date flags), counts."""
+    """Flat header table: parties, delivery address and contacts, typed dates, staff.
+
+    Text is kept as written, but unset text (``""``) is null. ``bad_dates``
+    counts dates that are set but can't be read.
+    """
     o = F.col("o")
 
+    def text(field: Column, name: str) -> Column:
+        return empty_to_null(field).alias(name)
+
     def ref(name: str, prefix: str) -> list[Column]:
-        return [o[name]["Number"].alias(f"{prefix}_number"), o[name]["Name"].alias(f"{prefix}_name")]
+        return [text(o[name]["Number"], f"{prefix}_number"), text(o[name]["Name"], f"{prefix}_name")]
 
-    date = parse_order_date(o["Date"])
-    agreed = parse_order_date(o["AgreedDeliveryDate"])
-    blank = lambda c: c.isNull() | (trim_ws(c) == "")
+    def bad(date: Column) -> Column:
+        return F.when((date != "") & parse_order_date(date).isNull(), 1).otherwise(0)
+
+    store = o["ReceiveAddress"]
     return orders.select(
-        "file_id", "doc_no", "order_no",
-        o["BillNo"].alias("bill_no"), date.alias("bill_date"),
-        (date.isNull() & ~blank(o["Date"])).alias("bad_bill_date"),
-        o["Customer"]["Number"].alias("customer_number"),
-        o["Customer"]["Name"].alias("customer_name"),
-        o["Customer"]["Address"].alias("customer_address"),
+        "file_id", "doc_no", "order_no", text(o["BillNo"], "bill_no"),
+        parse_order_date(o["Date"]).alias("order_date"),
+        parse_order_date(o["AgreedDeliveryDate"]).alias("agreed_delivery_date"),
+        (bad(o["Date"]) + bad(o["AgreedDeliveryDate"])).alias("bad_dates"),
+        *ref("Customer", "customer"), text(o["Customer"]["Address"], "customer_address"),
         *ref("Stock", "stock"), *ref("Branch", "branch"), *ref("Supermarket", "supermarket"),
-        o["ReceiveAddress"]["Number"].alias("store_number"),
-        o["ReceiveAddress"]["Name"].alias("store_name"),
-        o["ReceiveAddress"]["Address"].alias("receive_address"),
-        o["Promotioner"].alias("promotioner"), o["PromotionerTel"].alias("promotioner_tel"),
-        agreed.alias("agreed_delivery_date"),
-        (agreed.isNull() & ~blank(o["AgreedDeliveryDate"])).alias("bad_agreed_date"),
-        o["IsUrgent"].alias("is_urgent"), o["UrgentRate"].alias("urgent_rate"),
+        *ref("ReceiveAddress", "store"), text(store["Address"], "store_address"),
         *ref("TransportationCostType", "freight_type"), *ref("DeliveryArea", "area"),
         *ref("DeliveryType", "delivery_type"),
-        o["SupermarketOrderNo"].alias("supermarket_order_no"),
-        o["SupplyOrderNo"].alias("supply_order_no"), o["Explanation"].alias("explanation"),
-        o["Count"].alias("count"),
-        F.coalesce(F.size(o["Entries"]), F.lit(0)).alias("entries"),
-        o["Stocker"].alias("stocker"), o["Keeper"].alias("keeper"), o["Biller"].alias("biller"))
+        text(store["Receiver"], "receiver"), text(store["Contact"], "contact"),
+        text(store["Saler"], "saler"), text(store["SalerTel"], "saler_tel"),
+        text(o["Promotioner"], "promotioner"), text(o["PromotionerTel"], "promotioner_tel"),
+        o["IsUrgent"].alias("is_urgent"), o["UrgentRate"].alias("urgent_rate"),
+        text(o["SupermarketOrderNo"], "supermarket_order_no"),
+        text(o["SupplyOrderNo"], "supply_order_no"), text(o["Explanation"], "explanation"),
+        o["Count"].alias("count"), text(o["Stocker"], "stocker"), text(o["Keeper"], "keeper"),
+        text(o["Biller"], "biller"))
+
+
+# Column name -> field of an entry's embedded product.
+GOOD_COLUMNS = {
+    "good_number": "Number", "good_name": "Name", "good_model": "Model", "good_bar_code": "BarCode",
+    "good_cust_code": "CustCode", "good_v_code": "VCode", "good_main_unit": "MainUnit",
+    "good_min_unit": "MinUnit", "good_coef": "Coef", "good_main_unit_weight": "MainUnitWeight",
+    "good_main_unit_v": "MainUnitV", "good_cust_number": "CustNumber", "good_cust_name": "CustName",
+    "good_min_price": "MinPrice", "good_stock_type": "StockType", "good_free_item1": "FreeItem1",
+    "good_free_item2": "FreeItem2", "good_free_item3": "FreeItem3", "good_free_item4": "FreeItem4",
+}
 
 
 def order_lines(orders: DataFrame) -> DataFrame:
-    """Flat line table: one row per entry with entry_no and product fields."""
-    lines = orders.select("file_id", "doc_no", "order_no",
+    """Flat line table: one row per entry, with all its fields and those of its product.
+
+    Numbers are the stated ones. Unset text (``""``) is null.
+    """
+    lines = orders.select("file_id", "doc_no", "order_no", F.col("o.BillNo").alias("bill_no"),
                           F.posexplode(F.col("o.Entries")).alias("_pos", "e"))
     e = F.col("e")
-    g = e["Good"]
-    return lines.select(
-        "file_id", "doc_no", "order_no", (F.col("_pos") + 1).cast("int").alias("entry_no"),
-        g["CustNumber"].alias("cust_number"), g["Number"].alias("good_number"),
-        g["Name"].alias("good_name"), g["Model"].alias("model"), g["MainUnit"].alias("main_unit"),
-        g["MinUnit"].alias("min_unit"), g["Coef"].alias("coef"),
-        g["MainUnitWeight"].alias("main_unit_weight"), g["MainUnitV"].alias("main_unit_v"),
-        e["SupermarketGood"]["Number"].alias("supermarket_good_number"),
-        e["GoodProperty"].alias("good_property"), e["Unit"].alias("unit"),
-        e["Qty"].alias("qty"), e["Price"].alias("price"), e["Amount"].alias("amount"),
-        e["Note"].alias("note"), e["V"].alias("v"), e["W"].alias("w"),
-        e["MainUnitQty"].alias("main_unit_qty"), e["MinUnitQty"].alias("min_unit_qty"))
+    retail = e["SupermarketGood"]
+    return normalize_blanks(lines.select(
+        "file_id", "doc_no", "order_no", (F.col("_pos") + 1).cast("int").alias("entry_no"), "bill_no",
+        *[e["Good"][field].alias(name) for name, field in GOOD_COLUMNS.items()],
+        retail["Number"].alias("supermarket_good_number"), retail["Name"].alias("supermarket_good_name"),
+        retail["Model"].alias("supermarket_good_model"), e["GoodProperty"].alias("good_property"),
+        e["Unit"].alias("unit"), e["Qty"].alias("qty"), e["Price"].alias("price"),
+        e["Amount"].alias("amount"), e["Note"].alias("note"), e["V"].alias("v"), e["W"].alias("w"),
+        e["MainUnitQty"].alias("main_unit_qty"), e["MinUnitQty"].alias("min_unit_qty")))
 
 
 def good_copies(parsed: DataFrame) -> DataFrame:
@@ -190,4 +207,5 @@ def good_copies(parsed: DataFrame) -> DataFrame:
     return orders.select("file_id", "doc_no", "order_no",
                          F.posexplode(F.col("o.Entries")).alias("_pos", "e")) \
         .select("file_id", "doc_no", "order_no", (F.col("_pos") + 1).alias("entry_no"),
-                F.col("e.Good").alias("g"))
+                F.col("e.Good").alias("g")) \
+        .where(F.col("g").isNotNull())

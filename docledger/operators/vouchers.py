@@ -14,15 +14,15 @@ from pyspark.sql.types import DecimalType
 
 from docledger.functions.dates import parse_voucher_date
 from docledger.functions.decimals import MONEY, half_even
-from docledger.functions.text import strip_bom, trim_ws
-from docledger.operators.responses import JSON_OPTIONS, is_json_object
+from docledger.functions.text import empty_to_null, strip_bom, trim_ws
+from docledger.operators.responses import sole_object
 from docledger.operators.sizing import fenced, spread
 
 DEC = "decimal(28,10)"
 # Declared voucher schema.
 VOUCHER = (
-    "Head struct<Word: string, Number: int, Attachment: int, Date: string, TranDate: string, "
-    "Reference: string>, Entries array<struct<Explanation: string, AcctNumber: string, "
+    "Head: struct<Word: string, Number: int, Attachment: int, Date: string, TranDate: string, "
+    "Reference: string>, Entries: array<struct<Explanation: string, AcctNumber: string, "
     f"TransNumber: string, Debit: {DEC}, Credit: {DEC}, Qty: {DEC}, Price: {DEC}, "
     "Currency: string, Items: string>>")
 AMOUNT = DecimalType(18, 2)
@@ -34,9 +34,8 @@ CASH, RECEIVABLE, REVENUE, OUTPUT_VAT = "1001", "1122", "6001", "2221.01.02"
 def parse_vouchers(docs: DataFrame) -> DataFrame:
     """Add ``readable`` and the parsed ``v`` struct (null when unreadable)."""
     clean = trim_ws(strip_bom(F.col("body")))
-    return spread(docs, "body").withColumn("readable", fenced(is_json_object(clean))) \
-        .withColumn("v", fenced(F.when(F.col("readable"), F.from_json(clean, VOUCHER,
-                                                                      JSON_OPTIONS))))
+    return spread(docs, "body").withColumn("v", fenced(sole_object(clean, VOUCHER))) \
+        .withColumn("readable", F.col("v").isNotNull())
 
 
 def voucher_heads(parsed: DataFrame) -> DataFrame:
@@ -76,6 +75,30 @@ def journal_lines(parsed: DataFrame) -> DataFrame:
     return out.dropDuplicates(["voucher_id", "entry_no"])
 
 
+def book_entries(parsed: DataFrame) -> DataFrame:
+    """Every entry of the readable vouchers with all fields of entry and head.
+
+    Numbers are the stated ones and text is kept as written, but unset text
+    (``""``) is null. Repeated deliveries count once.
+    """
+    h, e = F.col("h"), F.col("e")
+    entries = parsed.where("readable").select(
+        "voucher_id", F.col("v.Head").alias("h"), F.posexplode(F.col("v.Entries")).alias("_pos", "e"))
+
+    def text(field: Column, name: str) -> Column:
+        return empty_to_null(field).alias(name)
+
+    return entries.select(
+        "voucher_id", (F.col("_pos") + 1).cast("int").alias("entry_no"), text(h["Word"], "word"),
+        h["Number"].alias("number"), h["Attachment"].alias("attachment"),
+        parse_voucher_date(h["Date"]).alias("voucher_date"),
+        parse_voucher_date(h["TranDate"]).alias("tran_date"), text(h["Reference"], "reference"),
+        text(e["Explanation"], "explanation"), text(e["AcctNumber"], "acct_number"),
+        text(e["TransNumber"], "trans_number"), e["Debit"].alias("debit"), e["Credit"].alias("credit"),
+        e["Qty"].alias("qty"), e["Price"].alias("price"), text(e["Currency"], "currency"),
+        text(e["Items"], "items")).dropDuplicates(["voucher_id", "entry_no"])
+
+
 def balance_by_currency(lines: DataFrame) -> DataFrame:
     """Per (voucher_id, currency): entries, debit, credit, difference, two_sided, balanced."""
     g = lines.groupBy("voucher_id", "currency").agg(

@@ -9,7 +9,7 @@ from docledger.functions.dates import month_start
 from docledger.functions.decimals import MEASURE, MONEY
 from docledger.functions.text import strip_bom, trim_ws
 from docledger.operators import intake as op
-from docledger.operators.responses import is_json_object
+from docledger.operators.responses import sole_object
 from docledger.operators.sizing import broadcast_if_bounded, fenced
 from docledger.sources.tables import Tables
 
@@ -115,22 +115,13 @@ def rejection_reasons_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("rows") / F.col("_all")).cast("double").alias("share"))
 
 
-def _object_id(body_col) -> tuple:
-    """ID of a body that is one JSON object, with a readability flag."""
-    clean = trim_ws(strip_bom(body_col))
-    parsed = F.from_json(clean, "ID string, _corrupt string",
-                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false",
-                          "columnNameOfCorruptRecord": "_corrupt"})
-    return parsed["ID"], is_json_object(clean)
-
-
 def task_id_reuse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Client task ids used by more than one import request."""
     t = Tables(spark, base_dir)
-    task, ok = _object_id(F.col("body"))
-    reqs = t.intake_requests.select("request_id", "received_at",
-                                    fenced(task).alias("task_id"), fenced(ok).alias("_ok")) \
-        .where(F.col("_ok") & F.col("task_id").isNotNull() & (F.col("task_id") != ""))
+    batch = sole_object(trim_ws(strip_bom(F.col("body"))), "ID: variant")
+    reqs = t.intake_requests.select("request_id", "received_at", fenced(batch["ID"]).alias("_id")) \
+        .select("request_id", "received_at", fenced(op.text_only(F.col("_id"))).alias("task_id")) \
+        .where(F.col("task_id") != "")
     return reqs.groupBy("task_id").agg(
         F.count(F.lit(1)).cast("int").alias("requests"),
         F.min(F.struct("received_at", "request_id"))["request_id"].alias("first_request_id"),

@@ -32,6 +32,20 @@ def ingest_vouchers(spark: SparkSession, base_dir: str) -> DataFrame:
     return journal(spark, base_dir).select(*JOURNAL_COLUMNS)
 
 
+def journal_book(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The journal book: every received voucher entry with its head and account name.
+
+    Entries on codes that the chart lacks have no name. Where a code occurs
+    twice in the chart, the account with the smallest id names it.
+    """
+    names = Tables(spark, base_dir).accounts.groupBy(F.col("number").alias("acct_number")).agg(
+        F.min_by("name", "acct_id").alias("acct_name"))
+    return op.book_entries(parsed_vouchers(spark, base_dir)).join(names, "acct_number", "left").select(
+        "voucher_id", "entry_no", "word", "number", "attachment", "voucher_date", "tran_date", "reference",
+        "explanation", "acct_number", "acct_name", "trans_number", "debit", "credit", "qty", "price",
+        "currency", "items")
+
+
 def write_vouchers(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write journal lines, voucher heads and unreadable bodies under ``out_dir``."""
     out = out_dir.rstrip("/")

@@ -142,3 +142,49 @@ def test_unreadable_bodies_are_quarantined(run):
     got = {x.request_id: x.body for x in r.unreadable.collect()}
     assert set(got) == {6, 7, 8, 9, 10, 17}
     assert got[6] is None and got[8] == '{"ID": "T8"}'
+
+
+def test_text_after_the_object_makes_a_body_malformed(spark):
+    from docledger.operators.intake import parse_batches
+    bodies = ['{"ID": "T", "Detail": []}', '{"ID": "T", "Detail": []}] junk', '{"ID": "T", "Detail": []} {}',
+              '{"ID": "T", "Detail": {}}', "[]", None]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "request_id int, body string")
+    assert [r.body_ok for r in parse_batches(df).orderBy("request_id").collect()] == [True] + [False] * 5
+
+
+def test_elements_that_are_no_objects_reject_their_row_only(spark):
+    from docledger.operators.intake import parse_batches
+    df = spark.createDataFrame([('{"ID": 123, "Detail": ["text", null, {"BillNo": "B", "Qty": "1"}]}',)],
+                               "body string")
+    row = parse_batches(df).first()
+    assert row.body_ok and row.task_ref is None  # a number is no task id
+    assert [d and tuple(d) for d in row.details] == [(None,) * 4, None, ("B", None, "1", None)]
+
+
+def test_responses_and_vouchers_need_exactly_one_object(spark):
+    from docledger.operators.responses import parse_envelopes
+    from docledger.operators.vouchers import parse_vouchers
+    docs = spark.createDataFrame([('{"Result": 1}',), ('{"Result": 1} x',), ('{"Result": "?", "Count": 2}',)],
+                                 "doc string")
+    assert {r.doc: (r.readable, r.env and r.env["Count"]) for r in parse_envelopes(docs).collect()} == {
+        '{"Result": 1}': (True, None), '{"Result": 1} x': (False, None), '{"Result": "?", "Count": 2}': (True, 2)}
+    bodies = spark.createDataFrame([('{"Entries": []}',), ('{"Entries": []}}',)], "body string")
+    assert {r.body: r.readable for r in parse_vouchers(bodies).collect()} == {
+        '{"Entries": []}': True, '{"Entries": []}}': False}
+
+
+def test_received_tables_keep_every_field(spark):
+    """The order is made up for this test."""
+    from docledger.operators import responses as op
+    doc = ('{"Result": 1, "Orders": [{"BillNo": "W1", "Date": "2024/1/5", "AgreedDeliveryDate": "soon", '
+           '"ReceiveAddress": {"Receiver": "R", "Contact": "1", "Saler": "", "SalerTel": " "}, '
+           '"Entries": [{"Good": {"BarCode": "007", "FreeItem4": "f", "VCode": ""}, "Qty": 2}, {"Qty": 3}]}]}')
+    parsed = op.parse_envelopes(spark.createDataFrame([(1, 1, doc)], "file_id bigint, doc_no int, doc string"))
+    orders = op.flatten_orders(parsed)
+    h = op.order_headers(orders).first()
+    assert (h.receiver, h.contact, h.saler, h.saler_tel, h.bad_dates, str(h.order_date)) == \
+        ("R", "1", None, " ", 1, "2024-01-05")
+    lines = op.order_lines(orders).orderBy("entry_no").collect()
+    assert [(x.good_bar_code, x.good_free_item4, x.good_v_code, int(x.qty)) for x in lines] == \
+        [("007", "f", None, 2), (None, None, None, 3)]
+    assert op.good_copies(parsed).count() == 1  # an entry without a product is no copy

@@ -13,21 +13,16 @@ def parses(df) -> int:
     return df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
 
 
-# The readability probe names its parse twice inside one expression, where it
-# is evaluated once; the document itself is parsed once more.
-ONE_PASS = 3
-
-
 @pytest.mark.parametrize("job", [responses.reconcile_orders, responses.count_mismatches,
                                  responses.ingest_order_responses, responses.embedded_vs_master,
                                  ledger.ingest_vouchers, ledger.check_voucher_balance],
                          ids=lambda j: j.__name__)
 def test_documents_parsed_once(spark, sf001, job):
-    assert parses(job(spark, sf001)) == ONE_PASS
+    assert parses(job(spark, sf001)) == 1
 
 
 def test_response_notices_parse_once(spark, sf001):
-    assert parses(notices.response_notices(responses.parsed_documents(spark, sf001))) == ONE_PASS
+    assert parses(notices.response_notices(responses.parsed_documents(spark, sf001))) == 1
 
 
 def test_import_bodies_parsed_once(spark, sf001):

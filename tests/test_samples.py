@@ -115,7 +115,7 @@ def test_multi_document_response_file(spark):
     assert (s[1].orders, s[1].entries, s[3]["count"], s[3].orders) == (1, 2, 1, 0)
     assert s[4].readable is False and s[4]["count"] is None
     headers = responses.order_headers(responses.flatten_orders(parsed)).first()
-    assert str(headers.bill_date) == "2017-03-28" and headers.bad_bill_date is False
+    assert str(headers.order_date) == "2017-03-28" and headers.bad_dates == 0
 
 
 def test_separator_needs_its_own_line(spark):
