@@ -11,6 +11,7 @@ from docledger.functions.text import strip_bom, trim_ws
 from docledger.operators import intake as op
 from docledger.operators.responses import sole_object
 from docledger.operators.sizing import broadcast_if_bounded, fenced
+from docledger.sources import sheets
 from docledger.sources.tables import Tables
 
 RECEIPT_COLUMNS = ["request_id", "status", "result", "task_id",
@@ -51,7 +52,11 @@ def write_import_run(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
     row tables as stored, and written after them. No token is written.
     Returns the receipt summary.
     """
-    run = intake_run(spark, base_dir)
+    return _write_run(intake_run(spark, base_dir), out_dir)
+
+
+def _write_run(run: op.IntakeRun, out_dir: str) -> DataFrame:
+    spark = run.routed.sparkSession
     out = out_dir.rstrip("/")
     run.routed.write.mode("overwrite").parquet(f"{out}/routed")
     routed = spark.read.parquet(f"{out}/routed")
@@ -67,6 +72,43 @@ def write_import_run(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
     return summary.select(*RECEIPT_COLUMNS)
 
 
+def sheet_run(spark: SparkSession, base_dir: str) -> op.IntakeRun:
+    """The import rules applied to exported stock-in sheets, one batch per sheet.
+
+    Sheets come from within the house, so no token is checked. The sheet's id
+    takes the place of the request id, and its rows stay columns: no request
+    bodies are written and parsed again.
+    """
+    t = Tables(spark, base_dir)
+    batches = sheets.sheet_rows(t.sheet_exports).select(
+        F.col("sheet_id").alias("request_id"), F.col("exported_at").alias("received_at"),
+        F.when(F.col("readable"), op.generated_task_id(F.concat(F.lit("sheet:"), "sheet_id"))).alias("task_id"),
+        F.when(~F.col("readable"), op.MALFORMED).alias("pre_status"),
+        F.col("content").alias("body"), fenced(F.col("rows")).alias("details"))
+    return op.IntakeRun(batches.drop("details"), op.route_rows(batches, t.goods))
+
+
+def import_sheet_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every row of the exported stock-in sheets with the first rule that it fails, if any."""
+    return sheet_run(spark, base_dir).rows.select(
+        F.col("request_id").alias("sheet_id"), "row_no", F.col("BillNo").alias("bill_no"),
+        F.col("GoodNumber").alias("good_number"), F.col("qty_text").alias("qty"),
+        F.col("amount_text").alias("amount"), "code")
+
+
+def write_sheet_import(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Import the exported sheets and write the outputs of ``write_import_run`` for them.
+
+    The receipt of an unreadable sheet refuses it.
+    """
+    return _write_run(sheet_run(spark, base_dir), out_dir)
+
+
+def sheet_batches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The exported stock-in sheets as import requests, ready to be posted or imported."""
+    return sheets.read_sheet_exports(Tables(spark, base_dir).sheet_exports)
+
+
 def stock_in_bills(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per stock-in bill number, what was staged across all import requests."""
     staged = intake_run(spark, base_dir).staged
