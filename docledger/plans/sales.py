@@ -66,8 +66,12 @@ def order_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_delivery_orders(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    """Write one JSON order document per line of output, replacing earlier runs."""
-    order_documents(spark, base_dir).select("order.*").write.mode("overwrite").json(out_dir)
+    """Write one JSON order document per line of output, replacing earlier runs.
+
+    Unset numbers are written as nulls, so every document has all its fields.
+    """
+    order_documents(spark, base_dir).select("order.*").write.mode("overwrite") \
+        .option("ignoreNullFields", "false").json(out_dir)
 
 
 def daily_customer_sales(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import glob
 import os
+import json
 import tempfile
 
 from pyspark.sql import functions as F
@@ -53,6 +54,9 @@ def test_published_documents_round_trip(spark, sf001):
     want = pub.groupBy("bill_no").agg(
         F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(38,2)").alias("a"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    entries = [e for line in spark.read.text(out).collect() for e in json.loads(line.value)["Entries"]]
+    assert all({"V", "W", "MainUnitQty", "MinUnitQty"} <= e.keys() for e in entries)
+    assert any(e["W"] is None for e in entries)
     dates = docs.where("Date <> ''").select("Date").limit(50).collect()
     assert all(d.Date.count("/") == 2 for d in dates)
 
