@@ -3,10 +3,8 @@
 Source columns are DECIMAL(28,10). Multiplying two of them in Spark gives
 DECIMAL(38,6), which rounds the product before any half-even rounding is
 applied. ``line_amount`` multiplies them exactly at any size. The measures of a
-line (cases, weight, volume) narrow each operand to a type whose product or
-quotient still fits in 38 digits: quantities below 10^9, pack factors below
-10^4, case weights and volumes below 10^6. A value outside these bounds yields
-null rather than a silently rounded number.
+line (cases, weight, volume) are exact up to quantities of 10^9 and case measures
+of 10^6; beyond, their product is rounded at its sixth place or later first.
 """
 
 from __future__ import annotations
@@ -53,13 +51,27 @@ def line_amount(qty: Column, price: Column) -> Column:
     return ((qty_whole * price_whole).try_cast(MONEY) + mixed_whole + half_even(rest, 2)).try_cast(MONEY)
 
 
-def quotient_half_even(numerator: Column, denominator: Column, scale: int) -> Column:
-    """numerator / denominator rounded half-even to ``scale`` places.
+def quotient_half_even(numerator: Column, denominator: Column) -> Column:
+    """numerator / denominator, half-even to 4 places; null when the denominator is null or zero.
 
-    Spark divides decimals at 10+ fractional digits (rounding the last one);
-    ``bround`` then rounds that quotient half-even. An exact tie such as
-    0.01125 is represented exactly and resolves to the even neighbour.
-    Null when the denominator is null or zero.
+    Spark rounds a quotient at its last digit, which can turn a value just
+    beside a tie into the tie. The remainder tells on which side it lies.
     """
-    safe = F.when(denominator != 0, denominator)
-    return half_even(numerator / safe, scale)
+    value = F.try_divide(numerator, denominator)
+    half = F.abs(denominator) * F.lit("0.00005").cast(DecimalType(5, 5))
+    beside = F.abs(numerator) % half
+    nudge = F.lit("0.000001").cast(DecimalType(6, 6))
+    outwards = (beside * 2 < half) == (value > 0)
+    exact = F.when((value == F.bround(value, 5)) & (beside != 0),
+                   value + F.when(outwards, nudge).otherwise(-nudge)).otherwise(value)
+    return half_even(exact, 4).try_cast(MEASURE)
+
+
+def product_quotient(qty: Column, measure: Column, denominator: Column) -> Column:
+    """qty x measure / denominator, half-even to 4 places.
+
+    The product is exact for quantities below 10^9 and measures below 10^6, and
+    has at least 6 places beyond.
+    """
+    return F.coalesce(quotient_half_even(narrow(qty, QTY_T) * narrow(measure, MEASURE_T), denominator),
+                      quotient_half_even(F.try_multiply(qty, measure), denominator))

@@ -19,11 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from docledger.functions.decimals import (COEF_T, MEASURE, MEASURE_T, QTY_T, half_even, line_amount,
-                                          narrow, quotient_half_even)
-
-def _thousand() -> Column:
-    return F.lit(1000).cast(DecimalType(4, 0))
+from docledger.functions.decimals import (COEF_T, MEASURE, QTY_T, SOURCE, line_amount, narrow,
+                                          product_quotient, quotient_half_even)
 
 
 def unit_kind(unit: Column, min_unit: Column, main_unit: Column) -> Column:
@@ -36,22 +33,18 @@ def measure_columns(qty: Column, unit: Column, min_unit: Column, main_unit: Colu
                     known: Column) -> dict[str, Column]:
     """Expressions for cases, weight_t, volume_m3 and flagged of one line."""
     kind = unit_kind(unit, min_unit, main_unit)
-    coef_n = narrow(coef, COEF_T)
-    flagged = (~F.coalesce(known, F.lit(False))) | kind.isNull() | coef_n.isNull() | (coef_n == 0)
+    flagged = (~F.coalesce(known, F.lit(False))) | kind.isNull() | coef.isNull() | (coef == 0)
     flagged = F.coalesce(flagged, F.lit(True))
-    q = narrow(qty, QTY_T)
-    qw = q * narrow(case_weight, MEASURE_T)
-    qv = q * narrow(case_volume, MEASURE_T)
-    is_min = kind == "min"
-    cases = F.when(is_min, quotient_half_even(q, coef_n, 4)).otherwise(half_even(q, 4))
-    weight = F.when(is_min, quotient_half_even(qw, coef_n * _thousand(), 4)) \
-        .otherwise(quotient_half_even(qw, _thousand(), 4))
-    volume = F.when(is_min, quotient_half_even(qv, coef_n, 4)).otherwise(half_even(qv, 4))
+    qty, coef = qty.try_cast(SOURCE), coef.try_cast(SOURCE)
+    per_case = F.when(kind == "min", coef).otherwise(F.lit(1).cast(SOURCE))
+    cases = quotient_half_even(qty, per_case)
+    weight = product_quotient(qty, case_weight.try_cast(SOURCE), per_case * F.lit(1000).cast(DecimalType(4, 0)))
+    volume = product_quotient(qty, case_volume.try_cast(SOURCE), per_case)
     none = F.lit(None).cast(MEASURE)
     return {
-        "cases": F.when(flagged, none).otherwise(cases.cast(MEASURE)),
-        "weight_t": F.when(flagged, none).otherwise(weight.cast(MEASURE)),
-        "volume_m3": F.when(flagged, none).otherwise(volume.cast(MEASURE)),
+        "cases": F.when(flagged, none).otherwise(cases),
+        "weight_t": F.when(flagged, none).otherwise(weight),
+        "volume_m3": F.when(flagged, none).otherwise(volume),
         "flagged": flagged,
     }
 
@@ -95,4 +88,6 @@ def pieces(qty: Column, unit: Column, min_unit: Column, main_unit: Column, coef:
     kind = unit_kind(unit, min_unit, main_unit)
     coef_ok = coef.isNotNull() & (coef != 0)
     return F.when(coef_ok & (kind == "min"), qty) \
-        .when(coef_ok & (kind == "main"), narrow(qty, QTY_T) * narrow(coef, COEF_T))
+        .when(coef_ok & (kind == "main"), F.coalesce(
+            narrow(qty, QTY_T) * narrow(coef, COEF_T),
+            F.try_multiply(qty, coef).try_cast(DecimalType(38, 20))))

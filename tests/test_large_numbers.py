@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from docledger.functions.decimals import line_amount
 from docledger.operators.intake import RULES
+from docledger.operators.measures import measure_columns
 
 
 def test_amounts_are_exact_at_any_size(spark):
@@ -23,3 +24,21 @@ def test_quantities_are_judged_by_their_text(spark):
     made = spark.createDataFrame([(q,) for q in ("0.00000000001", "1234567890123456789", "-1", "0.0", "1")], "Qty string")
     found = made.select(F.struct("Qty").alias("el")).select(rule(F.col("el"), F.lit(True)).alias("bad")).collect()
     assert [r.bad for r in found] == [False, False, True, True, False]
+
+
+def test_measures_have_no_bounds_and_round_half_to_even(spark):
+    # qty, pack factor, case weight, case volume
+    made = [("1000000000", "4", "2.5", "0.125"), ("1", "10000", "3", "7"), ("0.7500000001", "15", "1", "0.001"),
+            ("0.75", "15", "1", "0.001"), ("-0.7500000001", "15", "1", "1"), ("-0.7499999999", "15", "1", "1"),
+            ("123456789012", "24", "1234567.5", "0.5"), ("2.25", "15", "1", "0.3"), ("5", "12345678901", "8", "9")]
+    columns = [F.col(c).cast("decimal(28,10)").alias(c) for c in ("q", "k", "w", "v")]
+    rows = spark.createDataFrame(made, "q string, k string, w string, v string").select(*columns)
+    for unit in ("min", "main"):
+        found = rows.select("*", *[c.alias(n) for n, c in measure_columns(
+            F.col("q"), F.lit(unit), F.lit("min"), F.lit("main"), F.col("k"), F.col("w"), F.col("v"),
+            F.lit(True)).items()]).collect()
+        with localcontext(prec=80):
+            for r in found:
+                cases = r.q / r.k if unit == "min" else r.q
+                want = [x.quantize(Decimal("0.0001"), ROUND_HALF_EVEN) for x in (cases, cases * r.w / 1000, cases * r.v)]
+                assert [r.cases, r.weight_t, r.volume_m3] == want and not r.flagged, (unit, r)
