@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docledger.functions.dates import month_start
 from docledger.functions.decimals import MONEY, line_amount
+from docledger.operators.pairs import in_blocks, pairs_within
 from docledger.operators.orders import current_order_lines
 from docledger.sources.tables import Tables
 
@@ -66,6 +67,8 @@ def similar_store_assortments(spark: SparkSession, base_dir: str, min_products:
     candidates, so dissimilar stores never meet. A pair with Jaccard 0.9 is
     missed with probability about 1e-7 for the defaults. Candidates are then
     scored exactly on their product sets and kept from ``min_jaccard`` up.
+    Stores with the same products count as one until then; their pairs are
+    formed at the end, in blocks.
     """
     t = Tables(spark, base_dir)
     items = _store_lines(t, []).select(
@@ -75,25 +78,40 @@ def similar_store_assortments(spark: SparkSession, base_dir: str, min_products:
     # functions re-hashes those 64-bit values with its own seed and keeps the
     # least, over the store's product list (bounded by the product catalogue).
     sets = items.groupBy("store_number").agg(
-        F.array_sort(F.collect_list("p")).alias("products"),
-        F.collect_list(F.xxhash64("p")).alias("_hs")) \
-        .where(F.size("products") >= min_products)
+        F.array_sort(F.collect_list("p")).alias("products")) \
+        .where(F.size("products") >= min_products) \
+        .withColumn("assortment", F.sha2(F.array_join("products", "\u0002"), 256))
+    stores = sets.select("assortment", "store_number")
+    sets = sets.groupBy("assortment").agg(F.first("products").alias("products")) \
+        .withColumn("_hs", F.transform("products", lambda p: F.xxhash64(p)))
     sig = F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
                       lambda i: F.array_min(F.transform("_hs", lambda h: F.xxhash64(i, h))))
-    sets = sets.select("store_number", "products", sig.alias("_sig"))
-    buckets = sets.select("store_number", F.explode(F.array(*[
+    sets = sets.select("assortment", "products", sig.alias("_sig"))
+    buckets = sets.select("assortment", F.explode(F.array(*[
         F.struct(F.lit(b).alias("band"),
                  F.xxhash64(*[F.col("_sig")[b * rows_per_band + r] for r in range(rows_per_band)])
                  .alias("bucket")) for b in range(bands)])).alias("bk")) \
-        .select("store_number", "bk.band", "bk.bucket")
-    a = buckets.select(F.col("store_number").alias("store_a"), "band", "bucket")
-    b = buckets.select(F.col("store_number").alias("store_b"), "band", "bucket")
-    cand = a.join(b, ["band", "bucket"]).where(F.col("store_a") < F.col("store_b")) \
-        .select("store_a", "store_b").distinct()
-    pa = sets.select(F.col("store_number").alias("store_a"), F.col("products").alias("_pa"))
-    pb = sets.select(F.col("store_number").alias("store_b"), F.col("products").alias("_pb"))
-    scored = cand.join(pa, "store_a").join(pb, "store_b")
+        .select("assortment", "bk.band", "bk.bucket")
+    a = buckets.select(F.col("assortment").alias("set_a"), "band", "bucket")
+    b = buckets.select(F.col("assortment").alias("set_b"), "band", "bucket")
+    cand = a.join(b, ["band", "bucket"]).where(F.col("set_a") < F.col("set_b")) \
+        .select("set_a", "set_b").distinct()
+    pa = sets.select(F.col("assortment").alias("set_a"), F.col("products").alias("_pa"))
+    pb = sets.select(F.col("assortment").alias("set_b"), F.col("products").alias("_pb"))
+    scored = cand.join(pa, "set_a").join(pb, "set_b")
     inter = F.size(F.array_intersect("_pa", "_pb"))
     union = F.size("_pa") + F.size("_pb") - inter
-    return scored.select("store_a", "store_b", (inter / union).cast("double").alias("jaccard")) \
+    alike = scored.select("set_a", "set_b", (inter / union).cast("double").alias("jaccard")) \
         .where(F.col("jaccard") >= min_jaccard)
+    members = in_blocks(stores, "assortment", ["store_number"])
+    blocks = members.select(F.col("assortment").alias("set_b"), "_blocks").distinct()
+    left = alike.join(stores.select(F.col("assortment").alias("set_a"), F.col("store_number").alias("_a")), "set_a") \
+        .join(blocks, "set_b") \
+        .withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    right = members.select(F.col("assortment").alias("set_b"), "_block", F.col("store_number").alias("_b"))
+    different = left.join(right, ["set_b", "_block"]).select(
+        F.least("_a", "_b").alias("store_a"), F.greatest("_a", "_b").alias("store_b"), "jaccard")
+    same = pairs_within(stores, "assortment", ["store_number"]).select(
+        F.col("a.store_number").alias("store_a"), F.col("b.store_number").alias("store_b"),
+        F.lit(1.0).alias("jaccard"))
+    return different.unionByName(same)
