@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from docledger.functions.unicode import nfkc_key
 from docledger.operators.intake import valid_tokens
-from docledger.operators.sizing import broadcast_if_bounded, fenced
+from docledger.operators.sizing import fenced
+from docledger.plans.sales import documents_of
 from docledger.sources.tables import Tables
 
 FAILED, NOT_FOUND, OK = "failed", "not_found", "ok"
@@ -27,7 +28,7 @@ def orders_by_bill(orders: DataFrame) -> DataFrame:
 
 def answer_lookups(lookups: DataFrame, users: DataFrame, orders: DataFrame) -> DataFrame:
     """Status, result, order count and ids for each lookup row given."""
-    tokens = broadcast_if_bounded(valid_tokens(users))
+    tokens = valid_tokens(users)
     by_bill = orders_by_bill(orders).withColumnRenamed("bill_no", "_bill")
     j = lookups.join(tokens, F.col("usr_token") == F.col("_valid_token"), "left") \
         .join(by_bill, F.col("bill_no") == F.col("_bill"), "left")
@@ -54,11 +55,14 @@ def lookup_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Orders carry the published order documents for the bill number.
     """
-    from docledger.plans.sales import order_documents
-
     t = Tables(spark, base_dir)
-    answers = answer_lookups(distinct_lookups(t), t.erp_users, t.delivery_orders)
-    docs = order_documents(spark, base_dir)
+    return envelopes(t, answer_lookups(distinct_lookups(t), t.erp_users, t.delivery_orders))
+
+
+def envelopes(t: Tables, answers: DataFrame) -> DataFrame:
+    """The response envelopes of answered lookups. Only orders asked for are built."""
+    asked = answers.where(F.col("status") == OK).select("bill_no").distinct()
+    docs = documents_of(t, t.delivery_orders.join(asked, "bill_no", "left_semi"))
     per_bill = docs.groupBy(F.col("order.BillNo").alias("_bill")).agg(
         F.array_sort(F.collect_list(F.struct(F.col("order_id"), F.col("order")))).alias("_docs"))
     j = answers.join(per_bill, (F.col("status") == OK) & (F.col("bill_no") == F.col("_bill")),
@@ -79,8 +83,13 @@ def lookup_envelopes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_lookup_envelopes(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    lookup_envelopes(spark, base_dir).select("lookup_id", "envelope.*") \
-        .write.mode("overwrite").json(out_dir)
+    write_envelopes(lookup_envelopes(spark, base_dir), out_dir)
+
+
+def write_envelopes(documents: DataFrame, out_dir: str) -> None:
+    """Write one JSON envelope per line, with all fields, replacing earlier output."""
+    documents.select("lookup_id", "envelope.*").write.mode("overwrite") \
+        .option("ignoreNullFields", "false").json(out_dir)
 
 
 def lookup_hit_rate_daily(spark: SparkSession, base_dir: str) -> DataFrame:

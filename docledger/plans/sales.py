@@ -10,6 +10,7 @@ from docledger.functions.dates import month_start
 from docledger.functions.decimals import MEASURE, MONEY, half_even, line_amount
 from docledger.operators import orders as op
 from docledger.operators.measures import attach_goods, measure_lines, pieces
+from docledger.operators.pairs import pairs_within
 from docledger.operators.running import running_sum
 from docledger.operators.versions import current_goods, current_orders
 from docledger.sources.tables import Tables
@@ -59,9 +60,13 @@ def publish_delivery_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The interface's delivery order documents (column ``order``), one per order."""
     t = Tables(spark, base_dir)
-    headers = op.enrich_headers(t.delivery_orders, t.base_items)
-    entries = op.line_documents(op.lines_of_orders(t.delivery_orders, t.delivery_lines, []),
-                                t.goods)
+    return documents_of(t, t.delivery_orders)
+
+
+def documents_of(t: Tables, orders: DataFrame) -> DataFrame:
+    """The documents of the given orders, with their lines and references from the tables."""
+    headers = op.enrich_headers(orders, t.base_items)
+    entries = op.line_documents(op.lines_of_orders(orders, t.delivery_lines, []), t.goods)
     return op.order_document(op.assemble_orders(headers, entries))
 
 
@@ -246,8 +251,8 @@ def goods_pairs(spark: SparkSession, base_dir: str, min_orders: int = 20) -> Dat
     """Pairs of products bought together in at least ``min_orders`` current orders.
 
     A pair can only reach the threshold if both products do, so products
-    below it are dropped before pairs are formed within each order; an
-    order's pairs are bounded by its own line count.
+    below it are dropped before pairs are formed within each order. A large
+    order's products are paired block by block, in many tasks.
     """
     t = Tables(spark, base_dir)
     items = op.current_order_lines(t.delivery_orders, t.delivery_lines, []) \
@@ -255,13 +260,9 @@ def goods_pairs(spark: SparkSession, base_dir: str, min_orders: int = 20) -> Dat
     frequent = items.groupBy("cust_number", "good_number").agg(F.count(F.lit(1)).alias("_n")) \
         .where(F.col("_n") >= min_orders).drop("_n")
     kept = items.join(frequent, ["cust_number", "good_number"], "left_semi")
-    a = kept.select("order_id", F.col("cust_number").alias("cust_a"),
-                    F.col("good_number").alias("good_a"))
-    b = kept.select("order_id", F.col("cust_number").alias("cust_b"),
-                    F.col("good_number").alias("good_b"))
-    before = (F.col("cust_a") < F.col("cust_b")) | (
-        (F.col("cust_a") == F.col("cust_b")) & (F.col("good_a") < F.col("good_b")))
-    pairs = a.join(b, "order_id").where(before)
+    pairs = pairs_within(kept, "order_id", ["cust_number", "good_number"]).select(
+        F.col("a.cust_number").alias("cust_a"), F.col("a.good_number").alias("good_a"),
+        F.col("b.cust_number").alias("cust_b"), F.col("b.good_number").alias("good_b"))
     return pairs.groupBy("cust_a", "good_a", "cust_b", "good_b") \
         .agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
 

@@ -49,7 +49,9 @@ def read_batches(spark: SparkSession, root: str, table: str,
     """
     try:
         df = spark.read.parquet(f"{root.rstrip('/')}/{table}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     if before is not None:
         df = df.where(F.col("batch") < before)

@@ -9,7 +9,7 @@ from pyspark.sql.types import DecimalType
 from docledger.functions.arrays import array_sum
 from docledger.operators import intake, responses, vouchers
 from docledger.plans.intake import RECEIPT_COLUMNS
-from docledger.plans.lookups import answer_lookups
+from docledger.plans.lookups import answer_lookups, envelopes, write_envelopes
 from docledger.plans.responses import SUMMARY_COLUMNS
 from docledger.sources.tables import Tables
 from docledger.streaming.common import (batch_path, new_run_dir, read_batches, run_available,
@@ -45,9 +45,11 @@ def run_intake_stream(spark: SparkSession, base_dir: str, root: str,
                       max_files_per_trigger: int | None = None) -> None:
     """Stage rows and write receipts per micro-batch of import requests.
 
-    Rows of batch ``k`` go to ``rows/batch=k`` before its receipts go to
-    ``receipts/batch=k``; both are overwritten on replay. Users and goods
-    are read as static tables.
+    Rows of batch ``k`` go to ``routed/batch=k``, staged and rejected ones in
+    folders of their own (see ``staged_rows`` and ``rejected_rows``), before its
+    receipts are written: counts to ``receipts``, documents to
+    ``receipt_documents``. All are overwritten on replay. Users and goods are
+    read as static tables.
     """
     t = Tables(spark, base_dir)
     users, goods = t.erp_users, t.goods
@@ -56,19 +58,38 @@ def run_intake_stream(spark: SparkSession, base_dir: str, root: str,
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         run = intake.run_intake(batch, users, goods)
-        run.routed.write.mode("overwrite").parquet(batch_path(root, "routed", batch_id))
-        routed = batch.sparkSession.read.schema(run.routed.schema) \
-            .parquet(batch_path(root, "routed", batch_id))
-        intake.unreadable_of(routed).write.mode("overwrite") \
+        ss = batch.sparkSession
+        outcome = F.when(F.col("row_no").isNull(), "no_row").when(F.col("code").isNull(), "staged") \
+            .otherwise("rejected")
+        routed = run.routed.withColumn("outcome", outcome)
+        routed.write.mode("overwrite").partitionBy("outcome").parquet(batch_path(root, "routed", batch_id))
+        routed = ss.read.schema(routed.schema).parquet(batch_path(root, "routed", batch_id))
+        intake.unreadable_of(routed.where(F.col("outcome") == "no_row")).write.mode("overwrite") \
             .parquet(batch_path(root, "unreadable", batch_id))
-        routed.where(F.col("row_no").isNotNull()).drop("pre_status", "unreadable_body") \
-            .write.mode("overwrite").parquet(batch_path(root, "rows", batch_id))
-        intake.receipt_summary(run, routed).write.mode("overwrite") \
-            .parquet(batch_path(root, "receipts", batch_id))
+        summary = intake.receipt_summary(run, routed)
+        summary.write.mode("overwrite").parquet(batch_path(root, "receipts", batch_id))
+        summary = ss.read.schema(summary.schema).parquet(batch_path(root, "receipts", batch_id))
+        intake.build_receipts(summary, routed.where(F.col("outcome") != "no_row")) \
+            .write.mode("overwrite").json(batch_path(root, "receipt_documents", batch_id))
 
     run_available(stream, on_batch, f"{root}/_checkpoint", "intake")
 
 
+def staged_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that the import stream in ``root`` has accepted so far."""
+    return _routed_rows(spark, root, "staged").drop("code", "reason")
+
+
+def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that the import stream in ``root`` has rejected so far, with code and reason."""
+    return _routed_rows(spark, root, "rejected")
+
+
+def _routed_rows(spark: SparkSession, root: str, outcome: str) -> DataFrame:
+    return read_batches(spark, root, "routed").where(F.col("outcome") == outcome) \
+        .drop("outcome", "pre_status", "unreadable_body")
+
+
 def stream_intake(spark: SparkSession, base_dir: str) -> DataFrame:
     """Import receipts produced by the streaming import job over the whole request table."""
     root = new_run_dir(spark, "intake")
@@ -78,7 +99,10 @@ def stream_intake(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_lookup_stream(spark: SparkSession, base_dir: str, root: str,
                       max_files_per_trigger: int | None = None) -> None:
-    """Answer lookups per micro-batch; a lookup id answered in an earlier batch is skipped."""
+    """Answer lookups per micro-batch and write their response envelopes as JSON.
+
+    A lookup id answered in an earlier batch is skipped.
+    """
     t = Tables(spark, base_dir)
     users, orders = t.erp_users, t.delivery_orders
     stream = stream_table(spark, base_dir, "lookup_requests",
@@ -89,9 +113,10 @@ def run_lookup_stream(spark: SparkSession, base_dir: str, root: str,
         seen = _seen_in_periods(batch.sparkSession, root, "answers", batch_id, fresh)
         if seen is not None:
             fresh = fresh.join(seen.select("lookup_id"), "lookup_id", "left_anti")
-        answer_lookups(fresh, users, orders).withColumn("period", _period("requested_at")) \
-            .write.mode("overwrite").partitionBy("period") \
-            .parquet(batch_path(root, "answers", batch_id))
+        answers = answer_lookups(fresh, users, orders).withColumn("period", _period("requested_at"))
+        answers.write.mode("overwrite").partitionBy("period").parquet(batch_path(root, "answers", batch_id))
+        answers = batch.sparkSession.read.schema(answers.schema).parquet(batch_path(root, "answers", batch_id))
+        write_envelopes(envelopes(t, answers), batch_path(root, "envelopes", batch_id))
 
     run_available(stream, on_batch, f"{root}/_checkpoint", "lookups")
 
@@ -164,27 +189,11 @@ def voucher_facts(docs: DataFrame) -> DataFrame:
                          debit.alias("debit"))
 
 
-def _add_to_snapshot(spark: SparkSession, root: str, batch_id: int, counts: DataFrame,
-                     key: str, measures: list[str]) -> None:
-    """Write snapshot ``batch_id`` = previous snapshot + this batch's window counts.
-
-    Snapshots are versioned by batch id and overwritten on replay, so a
-    retried micro-batch is never added twice.
-    """
-    prev = read_batches(spark, root, "windows", before=batch_id)
-    if prev is not None:
-        last = prev.agg(F.max("version")).first()[0]
-        prev = prev.where(F.col("version") == last).drop("version")
-        counts = counts.unionByName(prev).groupBy(key).agg(
-            *[F.sum(c).cast(counts.schema[c].dataType).alias(c) for c in measures])
-    counts.withColumn("version", F.lit(batch_id)).write.mode("overwrite") \
-        .parquet(batch_path(root, "windows", batch_id))
-
-
-def _latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    snaps = read_batches(spark, root, "windows")
-    last = snaps.agg(F.max("version")).first()[0]
-    return snaps.where(F.col("version") == last).drop("version")
+def window_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Counts per window so far: the sums of what each micro-batch has counted."""
+    counts = read_batches(spark, root, "windows")
+    return counts.groupBy("window_start").agg(
+        *[F.sum(c).cast(counts.schema[c].dataType).alias(c) for c in counts.columns if c != "window_start"])
 
 
 def run_voucher_window_stream(spark: SparkSession, base_dir: str, root: str,
@@ -194,8 +203,9 @@ def run_voucher_window_stream(spark: SparkSession, base_dir: str, root: str,
     Each voucher is reduced to one fact row inside its own row; a voucher
     already counted in an earlier batch (a repeated delivery, identical and
     so received in the same month) is skipped by checking only that
-    month's earlier facts. New facts update a versioned window snapshot. No
-    watermark: late vouchers still count, and no keyed state grows.
+    month's earlier facts. Each batch writes the counts of its new facts;
+    ``window_totals`` adds them up. No watermark: late vouchers still count, and
+    no keyed state grows.
     """
     stream = stream_table(spark, base_dir, "voucher_docs",
                           _schema(spark, base_dir, "voucher_docs"), max_files_per_trigger)
@@ -213,8 +223,7 @@ def run_voucher_window_stream(spark: SparkSession, base_dir: str, root: str,
             F.count(F.lit(1)).alias("vouchers"),
             F.count_if(F.col("unbalanced")).alias("unbalanced"),
             F.sum("debit").cast(DecimalType(38, 2)).alias("debit"))
-        _add_to_snapshot(ss, root, batch_id, counts, "window_start",
-                         ["vouchers", "unbalanced", "debit"])
+        counts.write.mode("overwrite").parquet(batch_path(root, "windows", batch_id))
 
     run_available(stream, on_batch, f"{root}/_checkpoint", "voucher-windows")
 
@@ -222,16 +231,16 @@ def run_voucher_window_stream(spark: SparkSession, base_dir: str, root: str,
 def stream_voucher_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_run_dir(spark, "voucher-windows")
     run_voucher_window_stream(spark, base_dir, root)
-    return _latest_snapshot(spark, root).select("window_start", "vouchers", "unbalanced", "debit")
+    return window_totals(spark, root).select("window_start", "vouchers", "unbalanced", "debit")
 
 
 def run_rejection_window_stream(spark: SparkSession, base_dir: str, root: str,
                                 max_files_per_trigger: int | None = None) -> None:
     """Ten-minute counts of refused, malformed and rejected import traffic.
 
-    Each micro-batch computes its receipts, adds their window counts to the
-    previous snapshot and writes the sum as snapshot ``k`` (overwritten on
-    replay, so a retried batch is not counted twice).
+    Each micro-batch writes the window counts of its own receipts, overwritten
+    on replay, so a retried batch is not counted twice. ``window_totals`` adds
+    them up.
     """
     t = Tables(spark, base_dir)
     users, goods = t.erp_users, t.goods
@@ -239,7 +248,6 @@ def run_rejection_window_stream(spark: SparkSession, base_dir: str, root: str,
                           _schema(spark, base_dir, "intake_requests"), max_files_per_trigger)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        ss = batch.sparkSession
         summary = intake.receipt_summary(intake.run_intake(batch, users, goods))
         counts = summary.groupBy(F.window("received_at", "10 minutes").start.alias("window_start")) \
             .agg(F.count(F.lit(1)).alias("requests"),
@@ -247,8 +255,7 @@ def run_rejection_window_stream(spark: SparkSession, base_dir: str, root: str,
                  .alias("refused"),
                  F.count_if(F.col("status") == intake.MALFORMED).alias("malformed"),
                  F.sum("rows_rejected").cast("bigint").alias("rows_rejected"))
-        _add_to_snapshot(ss, root, batch_id, counts, "window_start",
-                         ["requests", "refused", "malformed", "rows_rejected"])
+        counts.write.mode("overwrite").parquet(batch_path(root, "windows", batch_id))
 
     run_available(stream, on_batch, f"{root}/_checkpoint", "rejection-windows")
 
@@ -256,5 +263,5 @@ def run_rejection_window_stream(spark: SparkSession, base_dir: str, root: str,
 def stream_rejection_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     root = new_run_dir(spark, "rejection-windows")
     run_rejection_window_stream(spark, base_dir, root)
-    return _latest_snapshot(spark, root).select("window_start", "requests", "refused", "malformed",
+    return window_totals(spark, root).select("window_start", "requests", "refused", "malformed",
                                                "rows_rejected")

@@ -14,7 +14,7 @@ from docledger.streaming.common import read_batches
 from tests import brute
 from tests.compare import assert_same
 
-STATIC = ["erp_users", "goods", "delivery_orders", "base_items", "accounts"]
+STATIC = ["erp_users", "goods", "delivery_orders", "delivery_lines", "base_items", "accounts"]
 
 
 def staged_source(src_base, name, order_col, parts):
@@ -56,9 +56,13 @@ def test_intake_stream_restart(spark, src):
     jobs.run_intake_stream(spark, base, root, max_files_per_trigger=1)
     got = read_batches(spark, root, "receipts").select(*intake.RECEIPT_COLUMNS)
     assert_same(got, [r.asDict() for r in intake.import_stock_in(spark, src).collect()])
-    staged = read_batches(spark, root, "rows")
-    assert staged.count() == intake.intake_run(spark, src).rows.count()
-    assert staged.groupBy("request_id", "row_no").count().where("count > 1").count() == 0
+    run = intake.intake_run(spark, src)
+    for streamed, batch in ((jobs.staged_rows(spark, root), run.staged), (jobs.rejected_rows(spark, root), run.rejected)):
+        assert_same(streamed, [r.asDict() for r in batch.collect()])
+    documents = spark.read.json(f"{root}/receipt_documents")
+    assert_same(documents.select("request_id", "Result", "Value", F.size("Messages").alias("n"), F.size("Errors").alias("e")),
+                [dict(request_id=r.request_id, Result=r.Result, Value=r.Value, n=len(r.Messages), e=len(r.Errors))
+                 for r in intake.import_receipts(spark, src).collect()])
 
 
 def test_lookup_stream_drops_repeats_across_batches(spark, src):
@@ -72,6 +76,9 @@ def test_lookup_stream_drops_repeats_across_batches(spark, src):
     got = read_batches(spark, root, "answers").select(
         "lookup_id", "status", "result", "order_count", "order_ids")
     assert_same(got, brute.serve_order_lookups(src))
+    envelopes = spark.read.json(f"{root}/envelopes").select("lookup_id", "Result", "Count")
+    assert_same(envelopes, [dict(lookup_id=r["lookup_id"], Result=r["result"], Count=r["order_count"])
+                            for r in brute.serve_order_lookups(src)])
 
 
 def test_response_stream_restart(spark, src):
@@ -99,9 +106,7 @@ def test_voucher_windows_stream(spark, src):
     add_part(base, "voucher_docs", 2, parts[2])
     add_part(base, "voucher_docs", 3, parts[1])
     jobs.run_voucher_window_stream(spark, base, root, max_files_per_trigger=1)
-    snaps = read_batches(spark, root, "windows")
-    last = snaps.agg(F.max("version")).first()[0]
-    got = snaps.where(F.col("version") == last).drop("version")
+    got = jobs.window_totals(spark, root)
     bal = {}
     for r in brute.check_voucher_balance(src):
         bal[r["voucher_id"]] = bal.get(r["voucher_id"], False) or r["difference"] != 0
@@ -129,9 +134,7 @@ def test_rejection_windows_stream(spark, src):
     add_part(base, "intake_requests", 1, parts[1])
     add_part(base, "intake_requests", 2, parts[2])
     jobs.run_rejection_window_stream(spark, base, root, max_files_per_trigger=1)
-    snaps = read_batches(spark, root, "windows")
-    last = snaps.agg(F.max("version")).first()[0]
-    got = snaps.where(F.col("version") == last).drop("version")
+    got = jobs.window_totals(spark, root)
     s = intake.import_stock_in(spark, src).join(
         spark.read.parquet(os.path.join(src, "intake_requests.parquet"))
         .select("request_id", "received_at"), "request_id")
