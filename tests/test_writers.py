@@ -4,6 +4,7 @@ import glob
 import os
 import json
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -129,6 +130,25 @@ def test_goods_history_merge(spark, sf001):
     assert_same(h4.select(*master.HISTORY_COLUMNS), want)
 
 
+def test_corrected_rows_replace_stored_versions(spark):
+    kind = ("good_id long, cust_number string, number string, name string, model string, coef decimal(28,10), "
+            "main_unit_weight decimal(28,10), main_unit_v decimal(28,10), stock_type string, updated_at timestamp")
+
+    def rows(*made):
+        return spark.createDataFrame([(i, c, n, name, None, None, None, None, None, datetime(2024, 1, day))
+                                      for i, c, n, name, day in made], kind)
+
+    first = [(1, "C", "A", "tea", 1), (2, "C", "A", "tea", 2), (3, "C", "B", "rice", 1), (4, None, None, "?", 1)]
+    corrected = [(2, "C", "B", "rice", 2), (3, "C", "B", "brown rice", 1), (4, None, None, "?", 1)]
+    d = tempfile.mkdtemp(prefix="history-")
+    master.merge_goods_history(spark, None, rows(*first), f"{d}/h1")
+    once = master.merge_goods_history(spark, f"{d}/h1", rows(*corrected), f"{d}/h2")
+    again = master.merge_goods_history(spark, f"{d}/h2", rows(*corrected), f"{d}/h3")
+    want = [r.asDict() for r in master.version_history(rows(first[0], *corrected)).collect()]
+    assert_same(once, want)
+    assert_same(again, want)
+
+
 def test_current_orders_merge(spark, sf001):
     o = Tables(spark, sf001).delivery_orders
     cols = ["bill_no", "modified_at", "order_id", "customer_number", "bill_date"]
