@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from docledger.functions.decimals import MEASURE, MONEY
 from docledger.functions.text import null_to_empty
 from docledger.operators.measures import attach_goods, measure_lines
-from docledger.operators.sizing import broadcast_if_bounded
 from docledger.operators.versions import current_base_items, current_goods, current_orders
 
 # Header code column -> base_items class that resolves it, and the wire name.
@@ -66,11 +65,11 @@ def reference_struct(number: Column, name: Column, extra: list[tuple[str, Column
 def enrich_headers(orders: DataFrame, base_items: DataFrame) -> DataFrame:
     """Attach the eight coded references as wire structs {..., Number, Name}.
 
-    Unknown or empty codes give a struct of blanks. The coded-reference table
-    is fixed in size, so each lookup is a broadcast hash join.
+    Unknown or empty codes give a struct of blanks. Spark broadcasts the
+    coded references as long as they are small.
     """
-    items = broadcast_if_bounded(current_base_items(base_items).select(
-        "item_class", "number", "name", "address", "receiver", "contact", "saler", "saler_tel"))
+    items = current_base_items(base_items).select(
+        "item_class", "number", "name", "address", "receiver", "contact", "saler", "saler_tel")
     out = orders
     for col, cls, wire in HEADER_REFERENCES:
         ref = items.where(F.col("item_class") == cls).select(

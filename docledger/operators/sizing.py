@@ -1,26 +1,12 @@
-"""Broadcast only what is proven small."""
+"""Where costly expressions are computed, and in how many tasks."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A broadcast side is shipped whole to every executor, so it must have a known
-# bound. Reference tables (users, accounts, templates, coded references) are
-# fixed in size; this cap guards them all.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
-    when the table turns out large; in that case the plan is left to the
-    optimizer (sort-merge join, or a runtime broadcast chosen by adaptive
-    execution from measured shuffle sizes).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+#: Session setting: partitions to parse documents in, for tables stored in fewer row groups than cores.
+PARSE_PARTITIONS = "spark.docledger.parse.partitions"
 
 
 def fenced(col: Column) -> Column:
@@ -36,33 +22,15 @@ def fenced(col: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, col)
 
 
-def spread(df: DataFrame, payload: str | None = None) -> DataFrame:
-    """Spread CPU-heavy per-row work (JSON parsing) over all cores.
+def spread(df: DataFrame, payload: str) -> DataFrame:
+    """Deal documents to as many tasks as ``spark.docledger.parse.partitions`` says, if it is set.
 
-    A small table may arrive as a single Parquet row group, i.e. one task.
-    When the input has fewer partitions than the session's default
-    parallelism it is redistributed round-robin first; a large input,
-    already split into many partitions, is left as it is, so no shuffle is
-    added where it would not pay off.
-
-    Catalyst pushes filters, including ones it infers from ``explode``,
-    below a repartition; a filter on parsed content would then parse every
-    document in the single pre-shuffle task. The ``payload`` column is
-    therefore re-read through a partition-id guard that is always true: the
-    guard is non-deterministic, so the projection holding it stays above the
-    redistribution and the parsing with it.
+    Without it documents are parsed in the scan's own tasks, which suits tables
+    of many row groups. Catalyst pushes filters on parsed content below a
+    repartition, where they would parse every document in the scan's tasks
+    again; ``payload`` is fenced to keep them above.
     """
-    if df.isStreaming:
-        return df
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without RDD access (Spark Connect) keep the input as it is
-        return df
-    if parts >= target:
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    if not partitions:
         return df
-    out = df.repartition(target)
-    if payload is not None:
-        out = out.withColumn(payload, F.when(F.spark_partition_id() >= 0, F.col(payload)))
-    return out
+    return df.repartition(int(partitions)).withColumn(payload, fenced(F.col(payload)))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from docledger.operators.measures import attach_goods, pieces
 from docledger.operators.orders import current_order_lines
-from docledger.operators.sizing import broadcast_if_bounded
 from docledger.operators.versions import current_goods
 from docledger.session import materialized
 from docledger.sources.tables import Tables
@@ -140,7 +139,7 @@ def voucher_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     stats = v.groupBy("source").agg(
         F.percentile_approx("_amt", 0.5).alias("_amt_med"),
         F.percentile_approx("_delay", 0.5).alias("_delay_med"))
-    v = v.join(broadcast_if_bounded(stats), "source")
+    v = v.join(stats, "source")
     dev = v.withColumn("_amt_dev", F.abs(F.col("_amt") - F.col("_amt_med"))) \
         .withColumn("_delay_dev", F.abs(F.col("_delay") - F.col("_delay_med")))
     mads = dev.groupBy("source").agg(
@@ -148,7 +147,7 @@ def voucher_anomaly_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         F.percentile_approx("_delay_dev", 0.5).alias("_delay_mad"))
     sig = v.groupBy("_sig").agg(F.count(F.lit(1)).alias("_sig_n"))
     total = v.count()
-    d = dev.join(broadcast_if_bounded(mads), "source").join(sig, "_sig") \
+    d = dev.join(mads, "source").join(sig, "_sig") \
         .withColumn("_total", F.lit(total).cast("double"))
     z_amt = F.coalesce(F.col("_amt_dev") / (1.4826 * F.greatest(F.col("_amt_mad"), F.lit(1e-6))),
                        F.lit(0.0))

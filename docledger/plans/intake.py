@@ -10,7 +10,7 @@ from docledger.functions.decimals import MEASURE, MONEY
 from docledger.functions.text import strip_bom, trim_ws
 from docledger.operators import intake as op
 from docledger.operators.responses import sole_object
-from docledger.operators.sizing import broadcast_if_bounded, fenced
+from docledger.operators.sizing import fenced
 from docledger.sources import sheets
 from docledger.sources.tables import Tables
 
@@ -223,7 +223,7 @@ def top_importers_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     run = op.run_intake(t.intake_requests, t.erp_users, t.goods)
     summary = op.receipt_summary(run).where(F.col("status").isin(op.OK, op.ROWS_FAILED))
-    owners = broadcast_if_bounded(
+    owners = (
         t.erp_users.where((F.col("forbidden") == 0) & F.col("token").isNotNull())
         .groupBy("token").agg(F.min("user_id").alias("user_id")))
     tokens = t.intake_requests.select("request_id", "usr_token")
@@ -242,7 +242,7 @@ def disabled_token_use(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     u = t.erp_users.where(F.col("token").isNotNull())
     enabled = u.where(F.col("forbidden") == 0).select("token").distinct()
-    disabled = broadcast_if_bounded(
+    disabled = (
         u.where(F.col("forbidden") != 0).join(enabled, "token", "left_anti")
         .select("user_id", "token"))
     intake = t.intake_requests.select(

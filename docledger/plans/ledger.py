@@ -10,7 +10,6 @@ from docledger.functions.dates import month_start
 from docledger.functions.decimals import MONEY, half_even, line_amount
 from docledger.operators import vouchers as op
 from docledger.operators.running import running_sum
-from docledger.operators.sizing import broadcast_if_bounded
 from docledger.session import checkpoint_dir
 from docledger.sources.tables import Tables
 
@@ -142,7 +141,7 @@ def _chart_flags(accounts: DataFrame) -> DataFrame:
 def unknown_account_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Journal lines posted to missing, disabled or non-detail account codes."""
     t = Tables(spark, base_dir)
-    chart = broadcast_if_bounded(_chart_flags(t.accounts))
+    chart = _chart_flags(t.accounts)
     j = journal(spark, base_dir).join(chart, F.col("acct_number") == F.col("_acct"), "left")
     problem = F.when(F.col("_acct").isNull(), F.lit("unknown")) \
         .when(F.col("_disabled") == 1, F.lit("disabled")) \
@@ -284,7 +283,7 @@ def account_ancestry(spark: SparkSession, base_dir: str) -> DataFrame:
     fixed in advance. Lineage is cut with a checkpoint every few rounds.
     """
     t = Tables(spark, base_dir)
-    nodes = broadcast_if_bounded(_resolved_chart(t.accounts))
+    nodes = _resolved_chart(t.accounts)
     parents = nodes.select(F.col("number").alias("_p"), F.col("parent_number").alias("_pp"))
     state = nodes.select("number", F.array("number").alias("chain"),
                          F.col("parent_number").alias("next"),
@@ -320,8 +319,7 @@ def account_tree_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Each line is attributed to every account on its account's parent chain.
     """
-    chains = broadcast_if_bounded(account_ancestry(spark, base_dir).select(
-        F.col("number").alias("_acct"), "path"))
+    chains = account_ancestry(spark, base_dir).select(F.col("number").alias("_acct"), "path")
     lines = journal(spark, base_dir).join(chains, F.col("acct_number") == F.col("_acct"))
     ex = lines.select("currency", "debit", "credit", F.explode("path").alias("number"))
     g = ex.groupBy("number", "currency").agg(
