@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docledger.llm import sketches
-from docledger.llm.sketches import LAST_ID, first_owners, in_parts, pack, unpack
+from docledger.llm.sketches import LAST_ID, distinct_of, first_owners, in_parts, pack, unpack
 from docledger.llm.wordhash import BYTE_VALUES, mix, rolling
 
 #: Bytes of an anchor, the part of a window by which equal windows find each other.
@@ -235,7 +235,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50,
     def select(texts: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
         all_found = fragments(texts["text"], length)
         sides, of = all_found.sides()
-        some = all_found.only(np.unique(of[sketches.maybe_repeated(sides, replies, shards)]))
+        some = all_found.only(distinct_of(of[sketches.maybe_repeated(sides, replies, shards)]))
         distinct, first, at = first_owners(some.hash, texts["id"].to_numpy()[some.text])
         where = np.unique(at, return_index=True)[1]
         data = [t.encode() for t in texts["text"]]
@@ -243,7 +243,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50,
         shard = (some.anchor[where] % np.uint64(indexes)).astype(np.int64)
         return pd.DataFrame([(texts["group"].iloc[0], int(k), pack(distinct[mine]), pack(first[mine]),
                               b"\xff".join([strings[i] for i in mine]))
-                             for k in np.unique(shard) for mine in [np.flatnonzero(shard == k)]],
+                             for k in distinct_of(shard) for mine in [np.flatnonzero(shard == k)]],
                             columns=["group", "shard", "hash", "first", "strings"])
 
     def index(shard: pd.DataFrame) -> pd.DataFrame:
@@ -282,7 +282,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 50,
         distinct, first, _ = first_owners(own.hash, ids[own.text])
         known = [np.concatenate([unpack(x, kind) for x in found[c]] or [np.zeros(0, kind)])
                  for c, kind in (("hash", np.uint64), ("offset", np.uint16), ("first", np.int64))]
-        rest = ~np.isin(distinct, known[0])
+        rest = np.ones(len(distinct), dtype=bool)
+        rest[np.searchsorted(distinct, known[0])] = False  # answers are about this group's own fragments
         hashes, offsets, firsts = (np.concatenate(x) for x in zip(
             known, (distinct[rest], np.zeros(rest.sum(), np.uint16), first[rest])))
         order = np.lexsort((offsets, hashes))

@@ -54,6 +54,12 @@ def deal(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
     return rows.select(F.pmod(F.xxhash64("id", "text"), F.lit(groups)).alias("group"), "id", "text"), size
 
 
+def distinct_of(values: np.ndarray) -> np.ndarray:
+    """Distinct numbers in order. Sorting takes a fraction of the time of ``np.unique`` without extras."""
+    values = np.sort(values)
+    return values[np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])]
+
+
 def shards_for(size: int) -> int:
     return int(size * COUNTERS_PER_BYTE) // SHARD + 1
 
@@ -66,9 +72,9 @@ def sketch(group: int, keys: np.ndarray, shards: int) -> pd.DataFrame:
     """The slots of a group's keys: a row for each shard that has some."""
     rows = []
     for row in range(DEPTH):
-        slots = np.unique(_slots(keys, row, shards))
+        slots = distinct_of(_slots(keys, row, shards))
         shard = (slots // np.uint64(SHARD)).astype(np.int64)
-        for k, part in zip(np.unique(shard), np.split(slots, np.flatnonzero(np.diff(shard)) + 1)):
+        for k, part in zip(distinct_of(shard), np.split(slots, np.flatnonzero(np.diff(shard)) + 1)):
             part = (part % np.uint64(SHARD)).astype(np.uint32)
             rows.append((group, row * shards + k, pack(np.diff(part, prepend=np.uint32(0)))))
     return pd.DataFrame(rows, columns=["group", "shard", "slots"])

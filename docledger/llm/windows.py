@@ -66,7 +66,7 @@ def drop_repeated_windows(docs: DataFrame, length: int = 50,
         other = h2[some][at]
         shard = distinct % np.uint64(compared)
         return pd.DataFrame([(texts["group"].iloc[0], int(k), *(pack(x[shard == k]) for x in (distinct, other, first)))
-                             for k in np.unique(shard)], columns=["group", "shard", "h1", "h2", "first"])
+                             for k in sketches.distinct_of(shard)], columns=["group", "shard", "h1", "h2", "first"])
 
     def compare(shard: pd.DataFrame) -> pd.DataFrame:
         h1, h2 = ([unpack(x, np.uint64) for x in shard[c]] for c in ("h1", "h2"))
