@@ -73,7 +73,8 @@ def _linked(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarra
     At most one pair for each fingerprint: all members of a group that is
     connected inside the two tiles point to its smallest member.
     """
-    a, b = np.nonzero(np.bitwise_count(left[:, None] ^ right[None, :]) <= radius)
+    # of a negative number, bitwise_count would count the bits of the absolute value
+    a, b = np.nonzero(np.bitwise_count(left.view(np.uint64)[:, None] ^ right.view(np.uint64)[None, :]) <= radius)
     if not len(a):
         return left[:0], left[:0]
     nodes, at = np.unique(np.concatenate([left[a], right[b]]), return_inverse=True)

@@ -7,7 +7,7 @@ import pytest
 from docledger.llm.contamination import benchmark_overlaps
 from docledger.llm.language import fit_pieces, identify
 from docledger.llm.quality import count_statistics, judge_quality
-from docledger.llm.simhash import fingerprint_of, near_duplicates
+from docledger.llm.simhash import fingerprint_links, fingerprint_of, near_duplicates
 
 
 def test_fingerprint_is_a_majority_vote():
@@ -33,6 +33,16 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
     assert sorted(map(tuple, found), key=str) == expected
 
 
+def test_the_highest_bit_counts_like_any_other(spark):
+    draw = random.Random(3)
+    signed = lambda fp: fp - 2**64 if fp >> 63 else fp
+    flips = [1 << 63 | 1 << bit for bit in range(63)] + [1 << 63, 7 << 61, 1 << 63 | 3]
+    pairs = [(fp, fp ^ flip) for flip in flips for fp in [draw.getrandbits(64)]]
+    prints = spark.createDataFrame([(signed(fp),) for pair in pairs for fp in pair], "fp long")
+    found = {frozenset(link) for link in fingerprint_links(prints, 2).collect()}
+    assert found == {frozenset(map(signed, pair)) for pair in pairs[:64]}
+
+
 def test_statistics_by_hand():
     text = "a b c a b c\n \na b c a b c\nx# $y é"
     assert count_statistics(text) == (15, 17, 2, 1, 12)
