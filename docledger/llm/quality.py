@@ -105,21 +105,30 @@ def fit_groups(measured: DataFrame, keys: list[str]) -> DataFrame:
     rows into blocks) and ``x``. Every row counts: each block of about
     ``BLOCK`` rows gives its own minimum-determinant estimate, and a group's
     estimate is their mean weighted by rows, so a large group is never gathered
-    in one task. Groups of fewer than ``LEAST_ROWS`` rows get none.
+    in one task. Groups of fewer than ``LEAST_ROWS`` rows get none. Without keys,
+    all rows are one group, which gets an estimate at any size.
     """
+    if not keys:
+        parts = max(1, -(-measured.count() // BLOCK))
+        return _estimates(measured.select("x", F.pmod("spread", F.lit(parts)).alias("block")), keys)
     size = (measured.groupBy(*[F.col(k).alias(f"size_{k}") for k in keys]).agg(F.count("*").alias("rows"))
             .where(F.col("rows") >= LEAST_ROWS))
     blocks = (measured.join(size, [F.col(k).eqNullSafe(F.col(f"size_{k}")) for k in keys])
               .select(*keys, "x",
                       F.pmod("spread", F.ceil(F.col("rows") / BLOCK)).alias("block")))
+    return _estimates(blocks, keys)
+
+
+def _estimates(blocks: DataFrame, keys: list[str]) -> DataFrame:
+    """The mean of each group's block estimates, weighted by rows."""
 
     def estimate(block: pd.DataFrame) -> pd.DataFrame:
         mean, cov = minimum_determinant(np.stack(block["x"]))
         return pd.DataFrame({**{k: block[k].iloc[:1] for k in keys}, "n": len(block),
                              "mean": [mean * len(block)], "cov": [cov.ravel() * len(block)]})
 
-    kinds = {f.name: f.dataType.simpleString() for f in measured.schema}
-    typed = ", ".join(f"`{k}` {kinds[k]}" for k in keys)
+    kinds = {f.name: f.dataType.simpleString() for f in blocks.schema}
+    typed = "".join(f"`{k}` {kinds[k]}, " for k in keys)
     total = lambda name, size: F.array(*[F.sum(F.get(name, F.lit(i))) / F.sum("n") for i in range(size)])
     p = len(FLOORS)
 
@@ -128,9 +137,9 @@ def fit_groups(measured: DataFrame, keys: list[str]) -> DataFrame:
         return pd.Series([np.linalg.inv(np.reshape(c, (p, p))).ravel() for c in cov])
 
     return (blocks.groupBy(*keys, "block")
-            .applyInPandas(estimate, f"{typed}, n long, mean array<double>, cov array<double>")
-            .groupBy(*keys).agg(total("mean", p).alias("mean"), total("cov", p * p).alias("cov"))
-            .select(*keys, "mean", inverse("cov").alias("inverse")))
+            .applyInPandas(estimate, f"{typed}n long, mean array<double>, cov array<double>")
+            .groupBy(*keys).agg(total("mean", p).alias("mean"), total("cov", p * p).alias("cov"), F.sum("n").alias("n"))
+            .where("n > 0").select(*keys, "mean", inverse("cov").alias("inverse")))
 
 
 def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, cutoff: float = 100.0,
@@ -145,11 +154,11 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int
     Mahalanobis distance is over ``cutoff`` are rejected. Null languages and
     sources are groups like others. A group of fewer than ``LEAST_ROWS``
     documents is judged by the estimate for its first key, the language; if that
-    is too small as well, it rejects nothing beyond the plain limits.
+    is too small as well, by one estimate for all documents.
 
     Returns a row for each input row: ``doc`` (the row as it was), ``stats``
-    (``COUNTS`` and ``n_lines``), ``base_failed``, ``distance`` (null without an
-    estimate) and ``kept``.
+    (``COUNTS`` and ``n_lines``), ``base_failed``, ``distance`` (null if all
+    documents fail the plain limits) and ``kept``.
     """
     words, repeated = F.col("stats.n_words"), F.col("stats.n_repeat_words")
     judged = (docs.select(F.struct("*").alias("doc"), statistics(F.col(text_col)).alias("stats"))
@@ -162,10 +171,12 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int
     groups = materialized(fit_groups(measured, own))
     wider = materialized(fit_groups(measured, own[:1]).select(
         F.col("key0").alias("wider0"), F.col("mean").alias("wider_mean"), F.col("inverse").alias("wider_inverse")))
+    overall = fit_groups(measured, []).first() or {"mean": None, "inverse": None}
+    of_all = lambda name: (F.lit(None) if overall[name] is None else F.array(*map(F.lit, overall[name]))).cast("array<double>")
 
     p = len(FLOORS)
-    off = lambda i: F.get("x", F.lit(i)) - F.get(F.coalesce("mean", "wider_mean"), F.lit(i))
-    inverse = F.coalesce("inverse", "wider_inverse")
+    off = lambda i: F.get("x", F.lit(i)) - F.get(F.coalesce("mean", "wider_mean", of_all("mean")), F.lit(i))
+    inverse = F.coalesce("inverse", "wider_inverse", of_all("inverse"))
     distance = sum((off(i) * off(j) * F.get(inverse, F.lit(i * p + j)) for i in range(p) for j in range(p)),
                    F.lit(0.0))
     same = [F.col(f"doc.{k}").cast("string").eqNullSafe(F.col(o)) for k, o in zip(keys, own)]
