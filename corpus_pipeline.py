@@ -17,6 +17,11 @@ from docledger.session import materialized
 from docledger.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents as ``doc``, stored with a number of their own (``row``): ids can be missing or shared."""
+    return materialized(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules or stand out in their language and source."""
     return quality.judge_quality(docs).where("kept").select("doc.*")
@@ -35,19 +40,23 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Of near duplicates, keep the document with the smallest id.
 
-    Of rows that share an id, one stays. Documents without an id stay where
-    their group has no other.
+    One row of each group stays, also where rows share an id. A document without
+    an id stays where its group has none with an id.
     """
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where(F.col("id").eqNullSafe(F.col("component_id"))).select("id").distinct()
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows.select("row", "doc.text"), id_col="row").withColumnRenamed("id", "row")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = (groups.join(rows.select("row", "doc.doc_id"), "row")
+            .groupBy("component_id").agg(F.min(order).alias("first")).select("first.row"))
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that repeat a benchmark passage."""
-    leaks = contamination.benchmark_overlaps(docs, read_table(spark, base_dir, "benchmark"))
-    return docs.join(leaks.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    leaks = contamination.benchmark_overlaps(rows.select("row", "doc.text"), read_table(spark, base_dir, "benchmark"),
+                                             id_col="row")
+    return rows.join(leaks.select(F.col("id").alias("row")).distinct(), "row", "left_anti").select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
