@@ -67,6 +67,25 @@ def quotient_half_even(numerator: Column, denominator: Column) -> Column:
     return half_even(exact, 4).try_cast(MEASURE)
 
 
+def price_per_piece(price: Column, pieces: Column) -> Column:
+    """price / pieces, half-even to 10 places at any size; null when pieces is null or zero.
+
+    Spark rounds this quotient half up at its tenth place, so only exact ties can
+    be off. Both operands are made whole numbers, whose remainders are exact.
+    """
+    whole, ten_places = DecimalType(28, 0), F.lit("10000000000").cast(DecimalType(11, 0))
+    price, pieces = price.cast(SOURCE), F.nullif(pieces.cast(SOURCE), F.lit(0).cast(SOURCE))
+    value = F.try_divide(price, pieces)
+    divisor = F.abs(pieces * ten_places).cast(whole)
+    rest = F.abs(price * ten_places).cast(whole) % divisor
+    tie = (rest * ten_places).cast(DecimalType(38, 0)) % divisor * 2 == divisor
+    last = DecimalType(10, 10)
+    odd = value % F.lit("0.0000000002").cast(last) != 0
+    step = F.lit("0.0000000001").cast(last)
+    even = value.try_cast(DecimalType(37, 10)) - F.when(value > 0, step).otherwise(-step)
+    return F.when(tie & odd, even).otherwise(value)
+
+
 def product_quotient(qty: Column, measure: Column, denominator: Column) -> Column:
     """qty x measure / denominator, half-even to 4 places.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from docledger.functions.dates import month_start
-from docledger.functions.decimals import MEASURE, MONEY, half_even, line_amount
+from docledger.functions.decimals import MEASURE, MONEY, half_even, line_amount, price_per_piece
 from docledger.operators import orders as op
 from docledger.operators.measures import attach_goods, measure_lines, pieces
 from docledger.operators.pairs import pairs_within
@@ -200,11 +200,8 @@ def price_below_min(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = t.delivery_lines.where(F.col("price").isNotNull()
                                    & ~F.col("good_property").eqNullSafe("赠品"))
     g = attach_goods(lines, current_goods(t.goods), ("min_unit", "main_unit", "coef", "min_price"))
-    coef = F.col("g_coef").try_cast(DecimalType(14, 10))
-    per_piece = half_even(F.col("price").try_cast(DecimalType(18, 10))
-                          / F.when(coef != 0, coef), 10)
     unit_price = F.when(F.col("unit") == F.col("g_min_unit"), F.col("price")) \
-        .when(F.col("unit") == F.col("g_main_unit"), per_piece)
+        .when(F.col("unit") == F.col("g_main_unit"), price_per_piece(F.col("price"), F.col("g_coef")))
     out = g.withColumn("unit_price", unit_price.cast(DecimalType(38, 10)))
     return out.where((F.col("g_min_price") > 0) & (F.col("unit_price") < F.col("g_min_price"))) \
         .select("line_id", "order_id", "cust_number", "good_number", "unit_price",

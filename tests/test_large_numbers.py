@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from docledger.functions.decimals import line_amount
 from docledger.operators.intake import RULES
 from docledger.operators.measures import measure_columns
+from docledger.plans.sales import price_below_min
 
 
 def test_amounts_are_exact_at_any_size(spark):
@@ -42,3 +43,24 @@ def test_measures_have_no_bounds_and_round_half_to_even(spark):
                 cases = r.q / r.k if unit == "min" else r.q
                 want = [x.quantize(Decimal("0.0001"), ROUND_HALF_EVEN) for x in (cases, cases * r.w / 1000, cases * r.v)]
                 assert [r.cases, r.weight_t, r.volume_m3] == want and not r.flagged, (unit, r)
+
+
+def test_prices_per_piece_are_exact_at_any_size(spark, sf001, tmp_path):
+    # price, pack factor; the last ones are ties at the tenth place, or just beside one
+    made = [("5", "10000"), ("100000000", "3"), ("100000000", "123456789012"), ("7", "3"), ("999999999999999999", "7"),
+            ("-999999999999999999.9999999999", "0.0000000001"), ("5", "0"), ("5", None), ("0.0000000001", "2"),
+            ("0.0000000003", "2"), ("-0.0000000003", "2"), ("-0.0000000005", "2"), ("0.0000000005", "2.0000000001")]
+    cases = spark.createDataFrame([(i, p, k) for i, (p, k) in enumerate(made)], "i long, p string, k string")
+    number = lambda c: F.col(c).cast("decimal(28,10)")
+    own = {"cust_number": F.lit("c"), "main_unit": F.lit("case"), "min_unit": F.lit("piece")}
+    good, line = (spark.read.parquet(f"{sf001}/{t}.parquet").limit(1).crossJoin(cases) for t in ("goods", "delivery_lines"))
+    (good.withColumns({**own, "number": F.col("i").cast("string"), "coef": number("k"),
+                       "min_price": F.lit("999999999999999999").cast("decimal(28,10)")})
+     .drop("i", "p", "k").write.parquet(f"{tmp_path}/goods.parquet"))
+    (line.withColumns({"cust_number": F.lit("c"), "good_number": F.col("i").cast("string"), "line_id": F.col("i"),
+                       "unit": F.lit("case"), "good_property": F.lit("正品"), "price": number("p")})
+     .drop("i", "p", "k").write.parquet(f"{tmp_path}/delivery_lines.parquet"))
+    found = {r.line_id: r.unit_price for r in price_below_min(spark, str(tmp_path)).collect()}
+    with localcontext(prec=80):
+        assert found == {i: (Decimal(p) / Decimal(k)).quantize(Decimal("1e-10"), ROUND_HALF_EVEN)
+                         for i, (p, k) in enumerate(made) if k and Decimal(k)}
