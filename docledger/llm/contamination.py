@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 
 from docledger.llm.wordhash import SIGN, hash_words, mix
 
-#: Each mask looks at the words marked 1 of a window and ignores the others.
-MASKS = ("110100110101", "111010010011", "1110110001001")
+#: Each mask looks at the words marked 1 of a window and ignores the others. Wherever a
+#: fifth of 12 or more words in a row is replaced, one of them still finds a place.
+MASKS = ("1111111", "111010111", "110010100111", "110100011011", "11101100011", "10001011111")
+#: Items of fewer words are looked for word for word.
+MASKED = 12
+#: Items of fewer words stand in many texts by chance; only a document that is nothing else repeats them.
+TELLING = 5
 #: Bits of the filter that is sent to all tasks; its size doesn't depend on the benchmark.
 FILTER_BITS = 2**26
 #: Texts of about so many bytes are hashed at once.
@@ -33,14 +38,16 @@ def _batches(texts: pd.Series) -> Iterator[tuple[int, list[bytes]]]:
         yield first, part
 
 
-def seeds(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def seeds(hashes: np.ndarray, bounds: np.ndarray, items: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Masked hashes of all windows inside one text, and the word at which each begins.
 
-    Texts shorter than a mask have none.
+    Beside them stand plain hashes of fewer than ``MASKED`` words: of whole texts,
+    and unless the texts are benchmark items, of all windows from ``TELLING`` words on.
     """
     found, at = [], []
     n = len(hashes)
     text_end = np.repeat(bounds[1:], np.diff(bounds))
+    text_start = np.repeat(bounds[:-1], np.diff(bounds))
     for k, mask in enumerate(MASKS):
         seed = np.full(n, k + 1, dtype=np.uint64)
         for i, used in enumerate(mask):
@@ -51,12 +58,21 @@ def seeds(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarra
         whole = np.arange(n) + len(mask) <= text_end
         found.append(mix(seed[whole]))
         at.append(np.flatnonzero(whole))
+    seed = np.zeros(n, dtype=np.uint64)
+    for length in range(1, MASKED):
+        word = np.zeros(n, dtype=np.uint64)
+        word[: max(0, n - length + 1)] = hashes[length - 1:]
+        seed = (seed + word) * _ODD
+        end = np.arange(n) + length
+        whole = end <= text_end if length >= TELLING and not items else (end == text_end) & (end - length == text_start)
+        found.append(mix(seed[whole]))
+        at.append(np.flatnonzero(whole))
     return np.concatenate(found), np.concatenate(at)
 
 
 def _seed_rows(rows: DataFrame, wanted=None) -> DataFrame:
-    """``id``, ``position`` and ``seed`` of each window; with ``wanted`` (a broadcast
-    bit filter) only those that the filter lets through."""
+    """``id``, ``position`` and ``seed`` of each window of benchmark items; with ``wanted``
+    (a broadcast bit filter) of documents, and only those that the filter lets through."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = None if wanted is None else np.frombuffer(wanted.value, dtype=np.uint8)
@@ -64,7 +80,7 @@ def _seed_rows(rows: DataFrame, wanted=None) -> DataFrame:
             ids = batch["id"].to_numpy()
             for first, texts in _batches(batch["text"]):
                 words = hash_words(texts, SIGN)
-                seed, at = seeds(words.hashes, words.bounds)
+                seed, at = seeds(words.hashes, words.bounds, items=wanted is None)
                 if bits is not None:
                     slot = seed % np.uint64(FILTER_BITS)
                     hit = (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -130,12 +146,16 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 13, s
     sides are hashed under masks that ignore some positions, so a replaced word
     doesn't hide the others. Document windows that no benchmark window can equal
     are dropped by a bit filter of fixed size; the rest is joined by hash, and
-    each hit is verified on the words around it.
+    each hit is verified on the words around it. No overlap is missed for a
+    ``least`` of 12 or more and a ``similarity`` of 0.8 or more.
+
+    An item of fewer than ``least`` words has to be there whole, one of fewer than
+    ``MASKED`` words without replaced ones, and one of fewer than ``TELLING``
+    words as the document's only text.
 
     Returns ``id``, ``item_id``, ``start`` (word in the document), ``n_words``
     and ``n_equal`` of the longest overlap, one row for each pair. Null and
-    empty texts overlap with nothing; items shorter than the masks aren't
-    looked for.
+    empty texts overlap with nothing.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -157,7 +177,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 13, s
                 doc = hashed(text)
                 for item in items:
                     words = hashed(item["item"])
-                    found = [o for s in item["shifts"] if (o := longest_overlap(doc, words, s, least, similarity))]
+                    share = similarity if len(words) >= MASKED else 1.0
+                    found = [o for s in item["shifts"] if (o := longest_overlap(doc, words, s, least, share))]
                     if found:
                         rows.append((doc_id, item["item_id"], *max(found, key=lambda o: o[1:])))
             yield pd.DataFrame(rows, columns=["id", "item_id", "start", "n_words", "n_equal"])

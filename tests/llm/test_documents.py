@@ -1,10 +1,11 @@
 """Groups, quality, leaks and languages of documents."""
 
 import random
+from itertools import combinations
 
 import pytest
 
-from docledger.llm.contamination import benchmark_overlaps
+from docledger.llm.contamination import MASKS, benchmark_overlaps
 from docledger.llm.language import fit_pieces, identify
 from docledger.llm.quality import count_statistics, judge_quality
 from docledger.llm.simhash import fingerprint_links, fingerprint_of, near_duplicates
@@ -75,6 +76,27 @@ def test_leaks_survive_replaced_words(spark):
     assert benchmark_overlaps(docs, items.where("false")).count() == 0
 
 
+def test_every_allowed_replacement_leaves_a_seed():
+    # a longer overlap has a part of 12 to 25 words with no greater share of replaced ones
+    for n in range(12, 26):
+        places = [int(mask, 2) << i for mask in MASKS for i in range(n - len(mask) + 1)]
+        for replaced in combinations([1 << i for i in range(n)], n // 5):
+            assert any(not place & sum(replaced) for place in places), (n, replaced)
+
+
+def test_short_overlaps_and_short_items_are_found(spark):
+    words, other = [f"w{i}" for i in range(13)], " ".join(f"o{i}" for i in range(30))
+    pairs = list(combinations(range(13), 2))
+    made = [(i, " ".join([other, *("new" if k in pair else w for k, w in enumerate(words)), other]))
+            for i, pair in enumerate(pairs)]
+    made += [(100, f"{other} a b c d e f g {other}"), (101, "A b, c d e f g"), (102, f"{other} a b c X e f g"),
+             (103, "Yes."), (104, f"yes {other}")]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words)), (2, "a b c d e f g"), (3, "yes")], "item_id long, text string")
+    found = {(r.id, r.item_id) for r in benchmark_overlaps(docs, items).collect()}
+    assert found == {(i, 1) for i in range(len(pairs))} | {(100, 2), (101, 2), (103, 3)}
+
+
 @pytest.mark.parametrize("odd", [None, "", "123 -- 4"])
 def test_languages(spark, tokenizers, odd):
     made = [(i, "the house and the garden with " * 3, "en") for i in range(20)]
