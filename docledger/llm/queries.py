@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docledger.llm import (contamination, language, lengths, lines, packing, passages, quality, simhash, urls,
-                           windows)
+from docledger.llm import (alignment, bytepair, contamination, language, lengths, lines, packing, passages, quality,
+                           simhash, urls, windows)
 from docledger.session import materialized
 from docledger.sources.tables import read_table
 
@@ -98,3 +98,21 @@ def tokens_by_length(spark: SparkSession, base_dir: str) -> DataFrame:
     """The corpus's exact length histogram with what each context limit leaves of it."""
     histogram = lengths.length_histogram(read_table(spark, base_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return lengths.with_suffix_sums(materialized(histogram))  # read twice; texts are encoded once
+
+
+def aligned_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document."""
+    aligned = alignment.align_tokens(read_table(spark, base_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                     tokenizer_file("piece_bpe_32k.model"))
+    return aligned.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                          F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of what they decode to."""
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    docs = read_table(spark, base_dir, "documents").select("doc_id", bytepair.encode(F.col("text"), path).alias("tokens"))
+    ids = F.col("tokens.ids")
+    return docs.select("doc_id", F.size(ids).cast("long").alias("n_tokens"),
+                       F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+                       F.sha2(bytepair.decode(ids, F.col("tokens.offsets"), path), 256).alias("decoded_sha256"))
