@@ -13,18 +13,20 @@ from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docledger.llm.encoding import _bytes_by_sign
 
 #: Characters that are worked on at once, about.
-PART = 2**20
+PART = 2**18
 
 # What a character is. An apostrophe that begins a contraction, if a piece may begin there, is
 # short ('s 't 'm 'd) or long ('re 've 'll); a blank is told by what follows it.
@@ -142,20 +144,26 @@ class PairEncoder:
     ``cache_size`` pieces, which bounds the memory of a task.
     """
 
-    def __init__(self, path: str, cache_size: int = 300_000):
-        import tiktoken
-
+    def __init__(self, path: str, cache_size: int = 150_000):
         ranks = read_ranks(path)
-        self.tokens = [b""] * (max(ranks.values()) + 1)
+        tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
-            self.tokens[rank] = token
-        self.lengths = np.array([len(t) for t in self.tokens], dtype=np.int32)
-        self.flat = np.frombuffer(b"".join(self.tokens), dtype=np.uint8)
+            tokens[rank] = token
+        self.path = path
+        self.lengths = np.array([len(t) for t in tokens], dtype=np.int32)
+        self.flat = np.frombuffer(b"".join(tokens), dtype=np.uint8)
         self.places = np.cumsum(self.lengths, dtype=np.int64) - self.lengths
-        self.merges = tiktoken.Encoding("pieces", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
         self.cache: dict[str, bytes] = {}
         self.cache_size = cache_size
 
+    @cached_property
+    def merge(self) -> Callable[[bytes], list[int]]:
+        """Merges a piece; decoding doesn't need it."""
+        import tiktoken
+
+        merges = tiktoken.Encoding("pieces", pat_str=r"\S+", mergeable_ranks=read_ranks(self.path), special_tokens={})
+        return merges._core_bpe.encode_single_piece
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         joined = "\n".join(texts)
@@ -169,7 +177,7 @@ class PairEncoder:
             cache.clear()
         pieces = [joined[a:b] for a, b in zip(at, at[1:])]
         for piece in set(pieces).difference(cache):
-            cache[piece] = np.array(self.merges._core_bpe.encode_single_piece(piece.encode()), dtype="<u4").tobytes()
+            cache[piece] = np.array(self.merge(piece.encode()), dtype="<u4").tobytes()
         merged = [cache[p] for p in pieces]
         return [b"".join(merged[a:b]) for a, b in zip(first, last)]
 
@@ -204,10 +212,9 @@ def in_slices(sizes: list[int], most: int = PART) -> Iterator[tuple[int, int]]:
         yield start, len(sizes)
 
 
-def _lists(values: list[np.ndarray], lengths: list[int]) -> pa.Array:
-    ends = np.append(0, np.cumsum(lengths, dtype=np.int64)).astype(np.int32)
-    flat = np.concatenate(values) if values else np.empty(0, dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.astype(np.int32, copy=False)))
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.int32, copy=False)))
 
 
 def encode(text: Column, path: str) -> Column:
@@ -221,18 +228,14 @@ def encode(text: Column, path: str) -> Column:
     def batchwise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = pair_encoder(path)
         for batch in batches:
-            texts = [t or "" for t in batch.to_pylist()]
-            ids, offsets, lengths = [], [], []
-            for a, b in in_slices([len(t) for t in texts]):
-                found = encoder.encode(texts[a:b])
-                own = [len(f) // 4 for f in found]
-                part = np.frombuffer(b"".join(found), dtype=np.int32)
-                places = np.append(encoder.offsets(part), 0)
-                begin = places[np.minimum(np.cumsum(own) - own, len(part))]
-                ids.append(part)
-                offsets.append((places[:-1] - np.repeat(begin, own)).astype(np.int32))
-                lengths += own
-            yield pa.StructArray.from_arrays([_lists(ids, lengths), _lists(offsets, lengths)], ["ids", "offsets"])
+            for a, b in in_slices(compute.binary_length(batch).fill_null(0).to_pylist()):
+                found = encoder.encode([t or "" for t in batch[a:b].to_pylist()])
+                lengths = np.array([len(f) // 4 for f in found])
+                ids = np.frombuffer(b"".join(found), dtype=np.int32)
+                offsets = np.append(encoder.offsets(ids), 0)
+                begin = offsets[np.cumsum(lengths) - lengths]
+                yield pa.StructArray.from_arrays(
+                    [_lists(ids, lengths), _lists(offsets[:-1] - np.repeat(begin, lengths), lengths)], ["ids", "offsets"])
 
     return batchwise(text)
 
@@ -244,8 +247,9 @@ def decode(ids: Column, offsets: Column, path: str) -> Column:
     def batchwise(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = pair_encoder(path)
         for tokens, places in batches:
-            yield pa.array([None if not (a.is_valid and b.is_valid) else encoder.decode(
-                a.values.to_numpy(zero_copy_only=False), b.values.to_numpy(zero_copy_only=False))
-                for a, b in zip(tokens, places)], type=pa.binary())
+            for start, end in in_slices(compute.list_value_length(tokens).fill_null(0).to_pylist()):
+                yield pa.array([None if not (a.is_valid and b.is_valid) else encoder.decode(
+                    a.values.to_numpy(zero_copy_only=False), b.values.to_numpy(zero_copy_only=False))
+                    for a, b in zip(tokens[start:end], places[start:end])], type=pa.binary())
 
     return batchwise(ids, offsets)

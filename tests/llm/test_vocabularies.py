@@ -81,7 +81,8 @@ def test_alignment_equals_a_walk_over_the_tokens(texts, tokenizers, library, not
     files = tokenizers("byte_bpe_50k.json"), tokenizers("piece_bpe_32k.model")
     own = alignment.Aligner(*files)
     monkeypatch.setattr(alignment, "BLOCK_BYTES", block)
-    walked = [(r.doc_id, expected_alignment(r.text, library, own.b, own.a.tokens, own.b_tokens)) for r in texts.collect()]
+    tokens = {i: t for t, i in bytepair.read_ranks(files[0]).items()}
+    walked = [(r.doc_id, expected_alignment(r.text, library, own.b, tokens, own.b_tokens)) for r in texts.collect()]
     held = Counter(pair for _, w in walked if w for pair in set(w[2]))
     best = defaultdict(int)
     for (a, _), n in held.items():
