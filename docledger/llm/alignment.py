@@ -22,14 +22,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docledger.llm.bytepair import in_slices, pair_encoder
+from docledger.llm.sketches import distinct_of
 from docledger.session import materialized
 
 #: Bytes of text in a block, about.
-BLOCK_BYTES = 16 * 2**20
+BLOCK_BYTES = 4 * 2**20
 #: Characters that are aligned at once, about.
-PART = 2**20
+PART = 2**19
 #: Words that a task remembers.
-WORDS = 400_000
+WORDS = 250_000
 
 _SPACE = "▁"  # stands for a space in the second vocabulary
 _WORD_ENDS = re.compile(r"(?<=\S) ")
@@ -70,6 +71,7 @@ class Aligner:
         self.b_tokens = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(_SPACE, " ").encode()
                          for i, p in enumerate(pieces)]
         self.b_lengths = np.array([len(t) for t in self.b_tokens], dtype=np.int64)
+        self.all_pairs = len(self.a.lengths) * len(pieces)
         self.space = self.b.piece_to_id(_SPACE)
         self.forget()
 
@@ -171,23 +173,16 @@ def _in_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _distinct_pairs(found: Aligner, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of some texts, and in how many of them each is."""
-    pairs, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    held = [np.empty(0, dtype=np.int64)]
     for a, b in in_slices([len(t) for t in texts], PART):
         words, n = found.words_of(texts[a:b])
-        text = np.repeat(np.arange(b - a), n)
-        own = np.unique(text * len(found.numbers) + words)  # a word counts once in a text
+        own = distinct_of(np.repeat(np.arange(b - a), n) * len(found.numbers) + words)  # a word counts once in a text
         text, words = own // len(found.numbers), own % len(found.numbers)
-        links = found.sizes[words, 3]
-        linked, at = np.unique(found.pairs_of(words), return_inverse=True)
-        once = np.unique(np.repeat(text, links) * max(len(linked), 1) + at)
-        pairs.append(linked)
-        counts.append(np.bincount(once % max(len(linked), 1), minlength=len(linked)))
-    return _added(np.concatenate(pairs), np.concatenate(counts))
-
-
-def _added(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, at = np.unique(pairs, return_inverse=True)
-    return distinct, np.bincount(at, weights=counts, minlength=len(distinct)).astype(np.int64)
+        pairs = found.pairs_of(words) + np.repeat(text, found.sizes[words, 3]) * found.all_pairs
+        held.append(distinct_of(pairs) % found.all_pairs)
+    pairs = np.sort(np.concatenate(held))
+    first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)])
+    return pairs[first], np.diff(first, append=len(pairs))
 
 
 def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -209,21 +204,11 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
     kept = materialized(kept.mapInPandas(_in_blocks, "id string, text string, block long"))
 
     def held_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, block, waiting = aligner(a_file, b_file), None, []
-
-        def sent() -> pd.DataFrame:
-            pairs, counts = _added(*map(np.concatenate, zip(*waiting)))
-            return pd.DataFrame({"block": block, "pair": pairs, "documents": counts})
-
+        found = aligner(a_file, b_file)
         for batch in batches:
-            for own, texts in batch.groupby("block", sort=False)["text"]:
-                if own != block and waiting:
-                    yield sent()
-                    waiting = []
-                block = own
-                waiting.append(_distinct_pairs(found, texts.tolist()))
-        if waiting:
-            yield sent()
+            for block, texts in batch.groupby("block", sort=False)["text"]:
+                pairs, counts = _distinct_pairs(found, texts.tolist())
+                yield pd.DataFrame({"block": block, "pair": pairs, "documents": counts})
 
     pairs = materialized(kept.mapInPandas(held_pairs, "block long, pair long, documents long"))
     counted = pairs.groupBy("pair").agg(F.sum("documents").alias("n"))
