@@ -10,10 +10,9 @@ a recursive query climbs from all rows at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docledger.session import materialized
@@ -27,16 +26,18 @@ BROADCAST_NODES = 100_000
 #: The number of the tree that joins the groups.
 TOP = -1
 
+# Each step adds a row: the hashes beside the path, and the hash that the node has with them.
+# ``LIMIT ALL`` lifts the limit of a million rows.
 _CLIMB = """
 WITH RECURSIVE climb AS (
-    SELECT row, tree, level, place, slot, folded, proof FROM {rows}
+    SELECT row, tree, level, place, slot, step, folded, beside FROM {rows}
     UNION ALL
-    SELECT row, n.parent_tree, n.parent_level, n.parent_place, n.parent_slot,
+    SELECT row, parent_tree, parent_level, parent_place, parent_slot, step + 1,
            unhex(sha2(lower(hex(concat(substring(children, 1, 32 * slot), folded, substring(children, 32 * slot + 33)))), 256)),
-           concat(proof, substring(children, 1, 32 * slot), substring(children, 32 * slot + 33))
+           concat(substring(children, 1, 32 * slot), substring(children, 32 * slot + 33))
     FROM climb c JOIN {nodes} n ON c.tree = n.tree AND c.level = n.level AND c.place = n.place
 )
-SELECT * FROM climb WHERE tree IS NULL OR {last} > 0 AND (tree = {top} OR level > {last})
+SELECT * FROM climb LIMIT ALL
 """
 
 
@@ -146,18 +147,6 @@ def build_manifest(docs: DataFrame, columns: list[str], group_col: str, order_co
                     root and root[0], size)
 
 
-@contextmanager
-def _unlimited_recursion(spark: SparkSession):
-    """Recursive queries stop at a million rows by default."""
-    name = "spark.sql.cteRecursionRowLimit"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "-1")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def fold_paths(manifest: Manifest) -> DataFrame:
     """Climb from every row's claimed hash to the root.
 
@@ -172,19 +161,20 @@ def fold_paths(manifest: Manifest) -> DataFrame:
     last = 0
     while WIDTH ** (last + 1) <= manifest.size * HOT_SHARE:
         last += 1
-    climbers = manifest.rows.select("row", F.col("parent_tree").alias("tree"), F.col("parent_level").alias("level"),
-                                    F.col("parent_place").alias("place"), F.col("parent_slot").alias("slot"),
-                                    F.unhex("claimed").alias("folded"), F.lit(b"").alias("proof"))
+    steps = manifest.rows.select("row", F.col("parent_tree").alias("tree"), F.col("parent_level").alias("level"),
+                                 F.col("parent_place").alias("place"), F.col("parent_slot").alias("slot"),
+                                 F.lit(0).alias("step"), F.unhex("claimed").alias("folded"), F.lit(b"").alias("beside"))
     low = (F.col("tree") != TOP) & (F.col("level") <= last)
     high = manifest.nodes.where(~low)
     few = high.count() <= BROADCAST_NODES
-    with _unlimited_recursion(spark):
-        if last:
-            climbers = materialized(spark.sql(_CLIMB, rows=climbers, nodes=manifest.nodes.where(low), top=TOP,
-                                              last=last))
-        climbers = materialized(spark.sql(_CLIMB, rows=climbers, nodes=F.broadcast(high) if few else high, top=TOP,
-                                          last=0))
+    if last:
+        steps = materialized(spark.sql(_CLIMB, rows=steps, nodes=manifest.nodes.where(low)))
+    arrived = steps.where(F.col("tree").isNull() | ~low)
+    steps = steps.where(low).unionByName(spark.sql(_CLIMB, rows=arrived, nodes=F.broadcast(high) if few else high))
+    in_order = F.array_sort(F.collect_list(F.struct("step", "beside")))
+    paths = steps.groupBy("row").agg(F.max_by("folded", "step").alias("folded"), in_order.alias("beside"))
+    proof = F.aggregate("beside", F.lit(b""), lambda done, s: F.concat(done, s["beside"]))
     groups = manifest.groups.withColumnRenamed("hash", "subroot")
     return (manifest.rows.select("row", "id", "hash", "tree").join(groups, "tree")
-            .join(climbers.select("row", F.lower(F.hex("folded")).alias("folded"), "proof"), "row")
-            .drop("row", "tree"))
+            .join(paths.select("row", F.lower(F.hex("folded")).alias("folded"), proof.alias("proof")), "row")
+            .select("id", "hash", "subroot", "proof", "folded"))

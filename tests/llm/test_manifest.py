@@ -62,6 +62,6 @@ def test_paths_lead_to_the_root(spark, monkeypatch, hot_share, kinds):
 def test_small_tables(spark):
     one = spark.createDataFrame([(1, "a")], "id long, kind string")
     built = manifest.build_manifest(one, ["id"], "kind", "id")
-    assert [tuple(r) for r in manifest.fold_paths(built).collect()] == [(1, built.root, built.root, built.root, b"")]
+    assert [tuple(r) for r in manifest.fold_paths(built).collect()] == [(1, built.root, built.root, b"", built.root)]
     empty = manifest.build_manifest(one.where("false"), ["id"], "kind", "id")
     assert empty.root is None and manifest.fold_paths(empty).count() == 0
