@@ -11,9 +11,9 @@ of a few megabytes of text send each distinct pair once, and get its count back.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -60,7 +60,7 @@ def token_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np
 class Aligner:
     """Aligns a byte-level vocabulary (A) with a sentencepiece model (B), word by word."""
 
-    def __init__(self, a_file: str, b_file: str):
+    def __init__(self, a_file: str, b_file: str, write: bool = True):
         from sentencepiece import SentencePieceProcessor
 
         self.a = pair_encoder(a_file)
@@ -71,6 +71,10 @@ class Aligner:
         self.b_tokens = [bytes([int(p[1:-1], 16)]) if self.b.is_byte(i) else p.replace(_SPACE, " ").encode()
                          for i, p in enumerate(pieces)]
         self.b_lengths = np.array([len(t) for t in self.b_tokens], dtype=np.int64)
+        self.write = write
+        if write:  # ids as text, followed by another of the group, or not
+            self.names = [np.array([[f"{i}{end}" for i in range(n)] for end in ends], dtype=object)
+                          for n, ends in ((len(self.a.lengths), ",|"), (len(pieces), ",;"))]
         self.all_pairs = len(self.a.lengths) * len(pieces)
         self.space = self.b.piece_to_id(_SPACE)
         self.forget()
@@ -84,49 +88,46 @@ class Aligner:
 
     def learn(self, words: list[str]) -> None:
         """Align words that aren't known yet."""
-        ids_a = [np.frombuffer(i, dtype=np.uint32) for i in self.a.encode([" " + w for w in words])]
+        ids_a = self.a.encode([" " + w for w in words])
         # of a last space nothing is left, and an empty text gets no space
         ids_b = [ids or [self.space] for ids in self.b.encode(words, num_threads=1)]
-        sizes = np.full((len(words), 4), -1)
-        tokens_b = self.b_tokens
-        good = [i for i, (w, ids) in enumerate(zip(words, ids_b))
-                if b"".join([tokens_b[t] for t in ids]) == b" " + w.encode()]
-        groups = [""] * len(words)
+        sizes, groups, good = np.full((len(words), 4), -1), [""] * len(words), range(len(words))
+        if self._rendered(ids_b) != b" " + " ".join(words).encode():
+            good = [i for i in good if self._rendered([ids_b[i]]) == b" " + words[i].encode()]
         if good:
-            n_a, n_b = np.array([len(ids_a[i]) for i in good]), np.array([len(ids_b[i]) for i in good])
-            a = np.concatenate([ids_a[i] for i in good]).astype(np.int64)
-            b = np.array([t for i in good for t in ids_b[i]], dtype=np.int64)
+            n_a, n_b = np.array([len(ids_a[i]) // 4 for i in good]), np.array([len(ids_b[i]) for i in good])
+            a = np.frombuffer(b"".join([ids_a[i] for i in good]), dtype=np.uint32).astype(np.int64)
+            b = np.fromiter(chain.from_iterable([ids_b[i] for i in good]), dtype=np.int64)
             ends_a, ends_b = np.cumsum(self.a.lengths[a], dtype=np.int64), np.cumsum(self.b_lengths[b])
             group_a, group_b = token_groups(ends_a, ends_b)
             # A token overlaps the B tokens from the one that holds its first byte to the one that holds its last
             first = np.searchsorted(ends_b, ends_a - self.a.lengths[a], side="right")
             links = np.searchsorted(ends_b, ends_a) - first + 1
-            pairs = np.repeat(a, links) * len(tokens_b) + b[_ragged(first, links)]
-            word_a, word_b = np.repeat(np.arange(len(good)), n_a), np.repeat(np.arange(len(good)), n_b)
-            n_groups = np.bincount(word_b[group_b == np.arange(len(b))], minlength=len(good))
-            n_links = np.bincount(word_a, weights=links, minlength=len(good)).astype(np.int64)
-            sizes[good] = np.stack([n_a, n_b, n_groups, n_links], axis=1)
-            for i, text in zip(good, self._written(a, b, group_a, group_b, n_groups)):
-                groups[i] = text
+            pairs = np.repeat(a, links) * len(self.b_tokens) + b[_ragged(first, links)]
+            last_b = group_b == np.arange(len(b))
+            n_groups = np.add.reduceat(last_b, np.cumsum(n_b) - n_b, dtype=np.int64)
+            sizes[good] = np.stack([n_a, n_b, n_groups, np.add.reduceat(links, np.cumsum(n_a) - n_a)], axis=1)
+            if self.write:
+                for i, text in zip(good, self._written(a, b, np.diff(group_a, append=-1) != 0, last_b, n_a + n_b)):
+                    groups[i] = text
             self.pairs = np.concatenate([self.pairs, pairs])
-        for word, text in zip(words, groups):
-            self.numbers[word] = len(self.numbers)
-            self.groups.append(text)
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        self.groups += groups
         self.sizes = np.concatenate([self.sizes, sizes])
 
-    @staticmethod
-    def _written(a, b, group_a, group_b, n_groups) -> Iterator[str]:
-        """Each word's groups as text: ids of A, a bar, ids of B; groups end in semicolons."""
-        last_a, last_b = np.flatnonzero(np.diff(group_a, append=-1)), np.flatnonzero(np.diff(group_b, append=-1))
-        a, b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        at_a = at_b = 0
-        written = []
-        for end_a, end_b in zip((last_a + 1).tolist(), (last_b + 1).tolist()):
-            written.append(f"{','.join(a[at_a:end_a])}|{','.join(b[at_b:end_b])}")
-            at_a, at_b = end_a, end_b
-        at = 0
-        for n in n_groups.tolist():
-            yield ";".join(written[at: at + n])
+    def _rendered(self, ids: list[list[int]]) -> bytes:
+        return b"".join(map(self.b_tokens.__getitem__, chain.from_iterable(ids)))
+
+    def _written(self, a, b, last_a, last_b, n_tokens) -> Iterator[str]:
+        """Each word's groups as text: ids of A, a bar, ids of B; semicolons part the groups."""
+        # tokens of A stand behind the B tokens of earlier groups, those of B behind the A tokens of their own
+        behind_b, behind_a = np.flatnonzero(last_b) + 1, np.flatnonzero(last_a) + 1
+        texts = np.empty(len(a) + len(b), dtype=object)
+        texts[np.arange(len(a)) + np.append(0, behind_b)[np.cumsum(last_a) - last_a]] = self.names[0][last_a.astype(int), a]
+        texts[np.arange(len(b)) + behind_a[np.cumsum(last_b) - last_b]] = self.names[1][last_b.astype(int), b]
+        texts, at = texts.tolist(), 0
+        for n in n_tokens.tolist():
+            yield "".join(texts[at: at + n])[:-1]
             at += n
 
     def words_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -150,12 +151,11 @@ class Aligner:
         return self.pairs[_ragged((np.cumsum(links) - links)[words], links[words])]
 
 
-def aligner(a_file: str, b_file: str) -> Aligner:
-    """The aligner of this Python process for two vocabulary files."""
-    if (a_file, b_file) not in _ALIGNERS:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _ALIGNERS[a_file, b_file] = Aligner(a_file, b_file)
-    return _ALIGNERS[a_file, b_file]
+def aligner(a_file: str, b_file: str, write: bool = True) -> Aligner:
+    """The aligner of this Python process for two vocabulary files. One that doesn't write groups is faster."""
+    if (known := _ALIGNERS.get((a_file, b_file))) is None or known.write != write:
+        known = _ALIGNERS[a_file, b_file] = Aligner(a_file, b_file, write)
+    return known
 
 
 def _in_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -204,7 +204,7 @@ def align_tokens(docs: DataFrame, a_file: str, b_file: str, id_col: str = "doc_i
     kept = materialized(kept.mapInPandas(_in_blocks, "id string, text string, block long"))
 
     def held_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found = aligner(a_file, b_file)
+        found = aligner(a_file, b_file, write=False)
         for batch in batches:
             for block, texts in batch.groupby("block", sort=False)["text"]:
                 pairs, counts = _distinct_pairs(found, texts.tolist())
