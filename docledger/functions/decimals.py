@@ -94,3 +94,22 @@ def product_quotient(qty: Column, measure: Column, denominator: Column) -> Colum
     """
     return F.coalesce(quotient_half_even(narrow(qty, QTY_T) * narrow(measure, MEASURE_T), denominator),
                       quotient_half_even(F.try_multiply(qty, measure), denominator))
+
+
+def share_of(amount: Column, part: Column, whole: Column) -> Column:
+    """amount x part / whole, half-even to 2 places; null beyond 10^32, or for quantities from 10^14.
+
+    All three have 4 places at most and are taken as whole numbers, so that the
+    remainder tells on which side of a tie the quotient lies.
+    """
+    number, ten_thousand = DecimalType(38, 0), F.lit(10000).cast(DecimalType(5, 0))
+    amount = F.try_multiply(amount, ten_thousand).try_cast(number)
+    part = F.try_multiply(part, ten_thousand).try_cast(DecimalType(18, 0))
+    divisor = F.try_multiply(whole, ten_thousand).try_cast(DecimalType(18, 0)) * F.lit(100).cast(DecimalType(3, 0))
+    rest = (amount % divisor).cast(DecimalType(20, 0)) * part
+    down = (((amount - amount % divisor) / divisor).cast(number) * part).cast(number) \
+        + ((rest - rest % divisor) / divisor).cast(number)
+    left = (rest % divisor) * 2
+    up = (left > divisor) | ((left == divisor) & (down % 2 != 0))
+    cents = (down + F.when(up, 1).otherwise(0)).cast(number)
+    return (cents * F.lit("0.01").cast(DecimalType(2, 2))).try_cast(MONEY)
