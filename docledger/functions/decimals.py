@@ -2,9 +2,7 @@
 
 Source columns are DECIMAL(28,10). Multiplying two of them in Spark gives
 DECIMAL(38,6), which rounds the product before any half-even rounding is
-applied. ``line_amount`` multiplies them exactly at any size. The measures of a
-line (cases, weight, volume) are exact up to quantities of 10^9 and case measures
-of 10^6; beyond, their product is rounded at its sixth place or later first.
+applied. The functions here multiply and divide exactly and round once.
 """
 
 from __future__ import annotations
@@ -87,13 +85,50 @@ def price_per_piece(price: Column, pieces: Column) -> Column:
 
 
 def product_quotient(qty: Column, measure: Column, denominator: Column) -> Column:
-    """qty x measure / denominator, half-even to 4 places.
+    """qty x measure / denominator, half-even to 4 places, exact at any size; null without a denominator.
 
-    The product is exact for quantities below 10^9 and measures below 10^6, and
-    has at least 6 places beyond.
+    Up to quantities of 10^9 and measures of 10^6 the product fits into a decimal.
     """
     return F.coalesce(quotient_half_even(narrow(qty, QTY_T) * narrow(measure, MEASURE_T), denominator),
-                      quotient_half_even(F.try_multiply(qty, measure), denominator))
+                      _long_quotient(qty, measure, denominator))
+
+
+def _long_quotient(qty: Column, measure: Column, denominator: Column) -> Column:
+    """``product_quotient`` by long division over the digits of ``qty``, for products of over 38 digits.
+
+    Null where the denominator is 10^20 or more, or the result has over 38 digits.
+    """
+    number = DecimalType(38, 0)
+
+    def whole(value: Column, places: int) -> Column:
+        return F.try_multiply(F.abs(value), F.lit(10**places).cast(DecimalType(places + 1, 0))).try_cast(number)
+
+    # 10^-10 x 10^-10 / 10^-10 leaves 10 places, of which 4 are kept
+    inputs = F.struct(whole(measure.cast(SOURCE), 10).alias("measure"),
+                      F.nullif(F.try_multiply(whole(denominator, 10), F.lit(10**6)).try_cast(number), F.lit(0).cast(number)).alias("by"))
+    digits = F.filter(F.split(whole(qty.cast(SOURCE), 10).cast("string"), ""), lambda d: d != "")
+    nothing = F.struct(F.lit(0).cast(number).alias("found"), F.lit(0).cast(number).alias("rest"))
+
+    def next_digit(given: Column):
+        def divide(done: Column, digit: Column) -> Column:
+            value = F.try_add(F.try_multiply(done["rest"], F.lit(10).cast(DecimalType(2, 0))),
+                              F.try_multiply(given["measure"], digit.cast(DecimalType(1, 0)))).try_cast(number)
+            rest = (value % given["by"]).cast(number)
+            times = F.try_divide(value - rest, given["by"]).try_cast(number)
+            found = F.try_add(F.try_multiply(done["found"], F.lit(10).cast(DecimalType(2, 0))), times).try_cast(number)
+            return F.struct(found.alias("found"), rest.alias("rest"))
+        return divide
+
+    def rounded(given: Column) -> Column:
+        def finish(done: Column) -> Column:
+            beside = given["by"] - done["rest"]
+            up = (done["rest"] > beside) | ((done["rest"] == beside) & (done["found"] % 2 != 0))
+            return F.try_add(done["found"], F.when(up, 1).otherwise(0).cast(DecimalType(1, 0)))
+        return F.aggregate(digits, nothing, next_digit(given), finish)
+
+    size = F.get(F.transform(F.array(inputs), rounded), F.lit(0))
+    sign = (F.sign(qty) * F.sign(measure) * F.sign(denominator)).cast(DecimalType(1, 0))
+    return F.try_multiply(size.try_cast(DecimalType(34, 0)), sign * F.lit("0.0001").cast(DecimalType(4, 4))).try_cast(MEASURE)
 
 
 def share_of(amount: Column, part: Column, whole: Column) -> Column:

@@ -119,14 +119,20 @@ def account_prefixes(acct: Column) -> Column:
                                           F.array_join(F.slice(parts, 1, k), ".").alias("account")))
 
 
+def postable(revenue: Column, vat_rate: float = 0.17) -> Column:
+    """Whether the amounts of a sales voucher fit into its columns (16 digits before the point)."""
+    vat = F.try_multiply(revenue, F.lit(str(vat_rate)).cast(DecimalType(4, 2)))
+    return F.try_add(revenue, half_even(vat, 2)).try_cast(AMOUNT).isNotNull()
+
+
 def sales_entries(revenue: Column, customer: Column, vat_rate: float = 0.17,
                   cash_share: float = 0.40) -> Column:
     """The four entries of a sales voucher as an array of structs.
 
     vat and cash are half-even to 2 places; the receivable takes the
-    remainder, so every voucher balances.
+    remainder, so every voucher balances. The revenue has to be ``postable``.
     """
-    rev = revenue.cast(DecimalType(20, 2))
+    rev = revenue.try_cast(AMOUNT)
     vat = half_even(rev * F.lit(str(vat_rate)).cast(DecimalType(4, 2)), 2).cast(AMOUNT)
     cash = half_even((rev + vat) * F.lit(str(cash_share)).cast(DecimalType(4, 2)), 2).cast(AMOUNT)
     receivable = (rev + vat - cash).cast(AMOUNT)

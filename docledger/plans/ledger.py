@@ -193,8 +193,7 @@ def vat_rate_check(spark: SparkSession, base_dir: str, rate: str = "0.17") -> Da
         F.sum(F.when(a == op.REVENUE, cd)).cast(MONEY).alias("revenue"),
         F.sum(F.when(a == op.OUTPUT_VAT, cd)).cast(MONEY).alias("vat"),
         F.count_if(a == op.REVENUE).alias("_r"), F.count_if(a == op.OUTPUT_VAT).alias("_v"))
-    expected = half_even(F.col("revenue").cast(DecimalType(20, 2))
-                         * F.lit(rate).cast(DecimalType(4, 2)), 2).cast(MONEY)
+    expected = half_even(F.try_multiply(F.col("revenue"), F.lit(rate).cast(DecimalType(4, 2))), 2).try_cast(MONEY)
     return g.where((F.col("_r") > 0) & (F.col("_v") > 0)).select(
         "voucher_id", "revenue", "vat", expected.alias("expected"),
         (F.col("vat") - expected).cast(MONEY).alias("difference"),
@@ -227,8 +226,11 @@ def sales_vouchers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def post_sales_vouchers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Four journal entries per delivered order: cash, receivable, revenue, output VAT."""
-    s = sales_vouchers(spark, base_dir)
+    """Four journal entries per delivered order: cash, receivable, revenue, output VAT.
+
+    Orders whose amounts don't fit into a voucher are left out; ``write_sales_vouchers`` sets them aside.
+    """
+    s = sales_vouchers(spark, base_dir).where(op.postable(F.col("revenue")))
     ex = s.select("order_id", F.explode(op.sales_entries(F.col("revenue"),
                                                          F.col("customer_number"))).alias("e"))
     return ex.select("order_id", F.col("e.entry_no").cast("int").alias("entry_no"),
@@ -236,8 +238,13 @@ def post_sales_vouchers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_sales_vouchers(spark: SparkSession, base_dir: str, out_dir: str) -> None:
-    """Write one voucher document per order in the voucher wire schema."""
-    s = sales_vouchers(spark, base_dir)
+    """Write one voucher document per order in the voucher wire schema.
+
+    Orders whose amounts don't fit into a voucher go to the subfolder ``_too_large``.
+    """
+    orders = sales_vouchers(spark, base_dir)
+    fits = op.postable(F.col("revenue"))
+    s = orders.where(fits)
     entries = F.transform(op.sales_entries(F.col("revenue"), F.col("customer_number")),
                           lambda e: F.struct(
                               F.lit("").alias("Explanation"), e["acct_number"].alias("AcctNumber"),
@@ -251,6 +258,7 @@ def write_sales_vouchers(spark: SparkSession, base_dir: str, out_dir: str) -> No
                     F.date_format("bill_date", "yyyy-MM-dd").alias("TranDate"),
                     F.concat(F.lit("sales order "), F.col("bill_no")).alias("Reference"))
     s.select(head.alias("Head"), entries.alias("Entries")).write.mode("overwrite").json(out_dir)
+    orders.where(~fits).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/_too_large")
 
 
 def sales_vs_ledger_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -324,9 +324,10 @@ def customer_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.col("amount").alias("prev_amount"))
     j = m.join(prev, ["customer_number", "month"], "left")
     change = (F.col("amount") - F.col("prev_amount")).cast(MONEY)
-    pct = half_even(change.cast(DecimalType(22, 2)) * 100
+    # a share of amounts from 10^18 is left out
+    pct = half_even(change.try_cast(DecimalType(22, 2)) * 100
                     / F.when(F.col("prev_amount") != 0, F.col("prev_amount"))
-                    .cast(DecimalType(20, 2)), 2)
+                    .try_cast(DecimalType(20, 2)), 2)
     return j.select("customer_number", "month", "amount", "prev_amount",
                     change.alias("change"), pct.cast(MONEY).alias("change_pct"))
 
@@ -410,7 +411,7 @@ def goods_abc_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     out = cum.join(totals, F.col("cust_number") == F.col("_owner"))
     before = (F.col("_cum") - F.col("amount")).cast(DecimalType(38, 2))
     total = F.col("_total")
-    share = half_even(F.col("_cum").cast(DecimalType(20, 2)) / total.cast(DecimalType(20, 2)), 6)
+    share = half_even(F.col("_cum").try_cast(DecimalType(20, 2)) / total.try_cast(DecimalType(20, 2)), 6)
     abc = F.when(before * 100 < total * 80, F.lit("A")) \
         .when(before * 100 < total * 95, F.lit("B")).otherwise(F.lit("C"))
     return out.select("cust_number", "good_number", "amount", F.col("rank").cast("int"),

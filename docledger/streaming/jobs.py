@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from docledger.functions.arrays import array_sum
+from docledger.functions.decimals import MONEY
 from docledger.operators import intake, responses, vouchers
 from docledger.plans.intake import RECEIPT_COLUMNS
 from docledger.plans.lookups import answer_lookups, envelopes, write_envelopes
@@ -172,7 +173,7 @@ def voucher_facts(docs: DataFrame) -> DataFrame:
     array functions), so the stream needs no state for it.
     """
     parsed = vouchers.parse_vouchers(docs).where("readable")
-    amount = vouchers.AMOUNT
+    amount = MONEY
     entries = F.coalesce(F.col("v.Entries"), F.array())
     currencies = F.array_distinct(F.transform(entries, lambda e: e["Currency"]))
 

@@ -4,10 +4,13 @@ from decimal import ROUND_HALF_EVEN, Decimal, localcontext
 
 from pyspark.sql import functions as F
 
-from docledger.functions.decimals import line_amount
+from docledger.functions.decimals import line_amount, product_quotient
 from docledger.operators.intake import RULES
 from docledger.operators.measures import measure_columns
+from docledger.plans import ledger
+from docledger.plans.master import derive_pack_specs
 from docledger.plans.sales import price_below_min
+from docledger.streaming.jobs import voucher_facts
 
 
 def test_amounts_are_exact_at_any_size(spark):
@@ -64,3 +67,46 @@ def test_prices_per_piece_are_exact_at_any_size(spark, sf001, tmp_path):
     with localcontext(prec=80):
         assert found == {i: (Decimal(p) / Decimal(k)).quantize(Decimal("1e-10"), ROUND_HALF_EVEN)
                          for i, (p, k) in enumerate(made) if k and Decimal(k)}
+
+
+def test_large_products_are_divided_exactly(spark):
+    # the first is 50000.10005000001 and must not be rounded to 50000.10005 first
+    made = [("1000000001", "0.0000500001", "1"), ("1000000000", "0.0000500001", "1000"), ("-123456789012345678.9", "7654321.7654321", "24000"),
+            ("999999999999999999.9999999999", "0.0000000001", "3"), ("1000000000.5", "0.0001", "1"), ("3000000001", "0.00005", "1"),
+            ("1000000001", "0.00005", "-1"), ("5000000000", "1", "0")]
+    number = "decimal(28,10)"
+    rows = spark.createDataFrame(made, "q string, m string, d string").select(*[F.col(c).cast(number) for c in "qmd"])
+    with localcontext(prec=90):
+        for r in rows.select("q", "m", "d", product_quotient(*map(F.col, "qmd")).alias("found")).collect():
+            assert r.found == ((r.q * r.m / r.d).quantize(Decimal("0.0001"), ROUND_HALF_EVEN) if r.d else None), r
+
+
+def test_one_large_order_is_set_aside(spark, sf001, tmp_path):
+    orders, lines = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("delivery_orders", "delivery_lines"))
+    kept = orders.limit(3)
+    kept.write.parquet(f"{tmp_path}/delivery_orders.parquet")
+    large = kept.agg(F.min("order_id")).first()[0]
+    own = lines.join(kept, "order_id", "left_semi")
+    price = F.when(F.col("order_id") == large, F.lit("99999999999999999")).otherwise(F.lit("2")).cast("decimal(28,10)")
+    own.withColumn("price", price).withColumn("qty", F.lit(1000).cast("decimal(28,10)")).write.parquet(f"{tmp_path}/delivery_lines.parquet")
+    posted = {r.order_id for r in ledger.post_sales_vouchers(spark, str(tmp_path)).collect()}
+    ledger.write_sales_vouchers(spark, str(tmp_path), f"{tmp_path}/out")
+    assert posted and large not in posted
+    assert spark.read.json(f"{tmp_path}/out").count() == len(posted)
+    assert [r.order_id for r in spark.read.parquet(f"{tmp_path}/out/_too_large").collect()] == [large]
+
+
+def test_a_long_debit_is_counted(spark):
+    body = '{"Head": {}, "Entries": [{"Debit": 12345678901234567, "Credit": 0, "Currency": "RMB"}]}'
+    made = spark.createDataFrame([(1, body)], "voucher_id long, body string").withColumn("received_at", F.current_timestamp())
+    assert voucher_facts(made).first().debit == Decimal("12345678901234567")
+
+
+def test_long_pack_counts_parse(spark, sf001, tmp_path):
+    models = ["123456789012345*1g", "9" * 45 + "*1g", "15*750g", "0*1g"]
+    good = spark.read.parquet(f"{sf001}/goods.parquet").limit(1).drop("number", "model", "coef")
+    rows = spark.createDataFrame([(m, m) for m in models], "number string, model string")
+    good.crossJoin(rows).withColumn("coef", F.lit("123456789012345").cast("decimal(28,10)")).write.parquet(f"{tmp_path}/goods.parquet")
+    found = {r.model: r for r in derive_pack_specs(spark, str(tmp_path)).collect()}
+    assert [found[m].parsed for m in models] == [True, True, True, False]
+    assert found[models[0]].coef_agrees and found[models[0]].case_kg == Decimal("123456789012.345") and found[models[2]].pack_count == 15
