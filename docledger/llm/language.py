@@ -63,7 +63,12 @@ def word_scores(words: list[str], model: PieceModel) -> np.ndarray:
         letters = _letters([words[i] for i in rows])
         sums = np.zeros((length + 1, len(rows), len(model.languages)))
         sums[0] = 1
+        scale = np.zeros(sums.shape[1:])
         for start in range(length):
+            if (small := sums[start] < 1e-100).any():  # products of many rare pieces would become zero
+                by = np.where(small, sums[start], 1)
+                sums[start:] /= by
+                scale += np.log(by)
             key = np.zeros(len(rows), dtype=np.uint64)
             for end in range(start + 1, min(length, start + model.longest) + 1):
                 key = _extend(key, letters[:, end - 1])
@@ -73,12 +78,14 @@ def word_scores(words: list[str], model: PieceModel) -> np.ndarray:
                     sums[end] += sums[start] * model.chances[np.where(known, at, len(model.keys))]
                 elif known.any():
                     sums[end][known] += sums[start][known] * model.chances[at[known]]
-        scores[rows] = np.log(sums[length])
+        scores[rows] = np.log(sums[length]) + scale
     return scores
 
 
 def _parts(text: str | None) -> list[str]:
     words = WORD.findall((text or "").lower())
+    if not all(map(str.isalpha, words)):  # the pattern takes signs such as ½ and Ⅷ for letters
+        words = "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
     if any(len(w) > PART for w in words):
         return [w[i: i + PART] for w in words for i in range(0, len(w), PART)]
     return words

@@ -46,7 +46,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
     without ``://``, whose host and path are empty.
 
     Every distinct address is expanded into its host suffixes and the folders
-    of its path. These meet the folders that hold rules, which tell how much
+    of its path, as far as the longest rules reach. These meet the folders that hold rules, which tell how much
     further the rules there reach; the address cut at that length then meets
     the rules themselves. Both are equi-joins on 32-bit hash prefixes, each
     confirmed by the whole digest, so a folder with many rules isn't searched
@@ -67,12 +67,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow",
 
     located = pages.select(F.struct("*").alias("page"), host_of(F.col(url_col)).alias("host"),
                            path_of(F.col(url_col)).alias("path"))
+    deepest, longest = (n or 1 for n in rules.agg(F.max(F.size(F.split("host", "[.]", -1))),
+                                                  F.max(F.length(_folder(F.col("path"))))).first())
     labels = F.split("host", "[.]", -1)
-    slashes = F.filter(F.sequence(F.lit(0), F.length("path")),
+    slashes = F.filter(F.sequence(F.lit(0), F.least(F.length("path"), F.lit(longest))),
                        lambda i: (i == 0) | (F.substring(F.col("path"), i, F.lit(1)) == "/"))
     expanded = (located.select("host", "path").where("host != ''").distinct()
                 .select("host", "path", F.explode(F.transform(
-                    F.sequence(F.lit(1), F.size(labels)),
+                    F.sequence(F.greatest(F.lit(1), F.size(labels) - (deepest - 1)), F.size(labels)),
                     lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))).alias("suffix"))
                 .select("host", "path", "suffix", F.explode(slashes).alias("depth"))
                 .withColumn("expression", F.sha2(F.concat("suffix", F.expr("left(path, depth)")), 256))
