@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -12,7 +12,9 @@ from docledger.operators import orders as op
 from docledger.operators.measures import attach_goods, measure_lines, pieces
 from docledger.operators.pairs import pairs_within
 from docledger.operators.running import running_sum
+from docledger.operators.vehicles import load_vehicles
 from docledger.operators.versions import current_goods, current_orders
+from docledger.session import materialized
 from docledger.sources.tables import Tables
 
 
@@ -107,6 +109,26 @@ def area_daily_load(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.sum("flagged_lines"), F.lit(0)).cast("bigint").alias("flagged_lines"))
 
 
+def plan_vehicle_loads(spark: SparkSession, base_dir: str, most_tonnes: int = 20, most_m3: int = 60) -> DataFrame:
+    """Put each delivery area's orders of a day on vehicles that carry them within weight and volume limits.
+
+    An order travels whole; one above a limit travels alone. No two vehicles of
+    an area and day could carry their orders together.
+    """
+    def known(total: str) -> Column:
+        return F.greatest(F.coalesce(F.col(total), _zero_measure()), _zero_measure()).cast(MEASURE).alias(total)
+
+    def load(total: str, most: int) -> Column:  # in ten thousandths; what is above the limit needn't be told apart
+        return (F.least(F.col(total), F.lit(most + 1)) * 10_000).cast("long")
+
+    orders = _current_orders_with_totals(Tables(spark, base_dir)).where(F.col("agreed_delivery_date").isNotNull()) \
+        .select("order_id", "area_number", F.to_date("agreed_delivery_date").alias("day"), known("weight_t"), known("volume_m3"))
+    orders = materialized(orders.withColumn("load_weight", load("weight_t", most_tonnes))
+                          .withColumn("load_volume", load("volume_m3", most_m3)))
+    return load_vehicles(orders, ["area_number", "day"], most_tonnes * 10_000, most_m3 * 10_000) \
+        .select("order_id", "area_number", "day", "vehicle_no", "weight_t", "volume_m3")
+
+
 def rolling_area_weight_7d(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily tonnage per area with its trailing seven-calendar-day total."""
     daily = area_daily_load(spark, base_dir).select("area_number", "day", "weight_t")
