@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Orders of one tour group that a task loads at once, about.
+#: Orders that a task loads at once, about: many small groups, or a part of a large one.
 BLOCK = 20_000
 
 
@@ -38,30 +38,33 @@ def load_vehicles(orders: DataFrame, group: list[str], most_weight: int, most_vo
     two of a group could be one. Heavy loads go first and ties by id, which
     makes a rerun give the same result.
     """
-    def pack(loads: pd.DataFrame, key: str) -> np.ndarray:
-        order = loads.assign(size=-np.maximum(loads["load_weight"] / most_weight, loads["load_volume"] / most_volume)) \
-            .sort_values(["size", key]).index
-        found = np.empty(len(loads), dtype=np.int64)
-        found[order] = first_fit(loads["load_weight"].to_numpy()[order], loads["load_volume"].to_numpy()[order], most_weight, most_volume)
-        return found
+    def pack(loads: pd.DataFrame, groups: list[str], key: str) -> pd.DataFrame:
+        size = -np.maximum(loads["load_weight"] / most_weight, loads["load_volume"] / most_volume)
+        loads = loads.assign(size=size).sort_values([*groups, "size", key], ignore_index=True)
+        starts = np.flatnonzero((loads[groups] != loads[groups].shift()).any(axis=1))[1:]
+        parts = zip(np.split(loads["load_weight"].to_numpy(), starts), np.split(loads["load_volume"].to_numpy(), starts))
+        found = [first_fit(w, v, most_weight, most_volume) + 1 for w, v in parts]
+        return loads.drop(columns="size").assign(vehicle_no=np.concatenate(found))
 
-    def load(block: pd.DataFrame) -> pd.DataFrame:
-        return block.assign(vehicle=pack(block, "order_id"))
+    def load(orders: pd.DataFrame) -> pd.DataFrame:
+        return pack(orders.drop(columns="bucket"), ["tour", "block"], "order_id")
 
     def combine(vehicles: pd.DataFrame) -> pd.DataFrame:
-        return vehicles.assign(key=vehicles["block"] * 2**32 + vehicles["vehicle"]) \
-            .pipe(lambda v: v.assign(vehicle_no=pack(v, "key") + 1)).drop(columns="key")
+        return pack(vehicles.assign(key=vehicles["block"] * 2**32 + vehicles["vehicle"]), ["tour"], "key").drop(columns="key")
 
     tours = F.struct(*group)
-    sizes = orders.groupBy(tours.alias("_tour")).agg(F.ceil(F.count("*") / BLOCK).alias("_blocks"))
-    kept = {c: orders.schema[c].dataType.simpleString() for c in ["order_id", "load_weight", "load_volume"]}
-    loads = (orders.select(tours.alias("_tour"), *kept).join(sizes, "_tour")
-             .select(F.to_json("_tour").alias("tour"), F.pmod(F.xxhash64("order_id"), "_blocks").alias("block"), *kept))
-    schema = "tour string, block long, " + ", ".join(f"{c} {t}" for c, t in kept.items()) + ", vehicle long"
-    loaded = loads.groupBy("tour", "block").applyInPandas(load, schema)
-    vehicles = loaded.groupBy("tour", "block", "vehicle").agg(
+    sizes = orders.groupBy(tours.alias("_tour")).agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    loads = (orders.select(tours.alias("_tour"), "order_id", "load_weight", "load_volume").join(sizes, "_tour")
+             .select(F.to_json("_tour").alias("tour"), F.pmod(F.xxhash64("order_id"), "blocks").alias("block"), "blocks",
+                     "order_id", "load_weight", "load_volume")
+             .withColumn("bucket", F.pmod(F.xxhash64("tour", "block"), F.lit(orders.count() // BLOCK + 1))))
+    whole = "tour string, block long, {}, load_weight long, load_volume long, vehicle_no int"
+    loaded = loads.groupBy("bucket").applyInPandas(load, whole.format("blocks long, order_id long"))
+    large = loaded.where("blocks > 1").withColumnRenamed("vehicle_no", "vehicle")
+    vehicles = large.groupBy("tour", "block", "vehicle").agg(
         F.sum("load_weight").alias("load_weight"), F.sum("load_volume").alias("load_volume"))
-    combined = vehicles.groupBy("tour").applyInPandas(
-        combine, "tour string, block long, vehicle long, load_weight long, load_volume long, vehicle_no int")
-    numbers = loaded.join(combined.select("tour", "block", "vehicle", "vehicle_no"), ["tour", "block", "vehicle"])
-    return orders.join(numbers.select("order_id", "vehicle_no"), "order_id")
+    combined = vehicles.groupBy("tour").applyInPandas(combine, whole.format("vehicle long"))
+    numbers = (loaded.where("blocks = 1").select("order_id", "vehicle_no")
+               .unionByName(large.join(combined.select("tour", "block", "vehicle", "vehicle_no"), ["tour", "block", "vehicle"])
+                            .select("order_id", "vehicle_no")))
+    return orders.join(numbers, "order_id")
