@@ -113,13 +113,16 @@ NUMERIC_GOOD_FIELDS = {"coef", "main_unit_weight", "main_unit_v", "min_price"}
 
 
 def line_documents(lines: DataFrame, goods: DataFrame) -> DataFrame:
-    """One wire LINE struct per line (column ``entry``) with order_id, entry_seq, line_id."""
+    """One wire LINE struct per line (column ``entry``) with order_id, entry_seq, line_id.
+
+    An unknown product is a struct of blanks.
+    """
     cols = tuple(c for _, c in GOOD_FIELDS if c not in ("number", "cust_number"))
     measured = measure_lines(attach_goods(lines, current_goods(goods), cols))
     good = F.struct(*[
         (F.col(f"g_{c}") if c in NUMERIC_GOOD_FIELDS else null_to_empty(F.col(f"g_{c}"))).alias(w)
         if c not in ("number", "cust_number") else null_to_empty(
-            F.col("good_number" if c == "number" else "cust_number")).alias(w)
+            F.when(F.col("g_known"), F.col("good_number" if c == "number" else "cust_number"))).alias(w)
         for w, c in GOOD_FIELDS])
     kind_min = F.col("unit") == F.col("g_min_unit")
     entry = F.struct(
@@ -161,7 +164,7 @@ def order_document(enriched: DataFrame) -> DataFrame:
             null_to_empty(F.col("promotioner")).alias("Promotioner"),
             null_to_empty(F.col("promotioner_tel")).alias("PromotionerTel"),
             wire_date(F.col("agreed_delivery_date")).alias("AgreedDeliveryDate"),
-            F.coalesce(F.col("is_urgent"), F.lit(False)).alias("IsUrgent"),
+            F.col("is_urgent").alias("IsUrgent"),
             F.col("urgent_rate").alias("UrgentRate"), F.col("TransportationCostType"),
             F.col("DeliveryArea"), F.col("DeliveryType"),
             null_to_empty(F.col("supermarket_order_no")).alias("SupermarketOrderNo"),

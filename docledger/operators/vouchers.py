@@ -111,6 +111,19 @@ def balance_by_currency(lines: DataFrame) -> DataFrame:
                 "two_sided", "balanced")
 
 
+def booked_sales(lines: DataFrame) -> DataFrame:
+    """Per voucher with an entry on the revenue account: its date, customer and revenue.
+
+    The customer is the sub-ledger code of the receivable entries; null where they name several.
+    """
+    sold, owed = F.col("acct_number") == REVENUE, F.col("acct_number") == RECEIVABLE
+    customers = F.when(owed, F.coalesce("items", F.lit("")))
+    return lines.where(sold | owed).groupBy("voucher_id").agg(
+        F.max("voucher_date").alias("voucher_date"), F.count_if(sold).alias("_sold"),
+        F.when(F.min(customers) == F.max(customers), F.min(customers)).alias("customer"),
+        F.sum(F.when(sold, F.col("credit"))).cast(MONEY).alias("revenue")).where("_sold > 0").drop("_sold")
+
+
 def account_prefixes(acct: Column) -> Column:
     """Array of (level, prefix) for every leading run of dot-separated segments."""
     parts = F.split(acct, r"\.")

@@ -9,6 +9,7 @@ from pyspark.sql.types import DecimalType
 from docledger.functions.dates import month_start
 from docledger.functions.decimals import MONEY, half_even, line_amount
 from docledger.operators import vouchers as op
+from docledger.operators.matching import match_within_days
 from docledger.operators.running import running_sum
 from docledger.session import checkpoint_dir
 from docledger.sources.tables import Tables
@@ -261,6 +262,22 @@ def write_sales_vouchers(spark: SparkSession, base_dir: str, out_dir: str) -> No
     orders.where(~fits).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/_too_large")
 
 
+def match_vouchers_to_orders(spark: SparkSession, base_dir: str, lines: DataFrame | None = None,
+                             max_days: int = 3) -> DataFrame:
+    """Booked sales vouchers matched one to one with delivered orders by customer, revenue and date.
+
+    ``lines`` are journal lines as ``ingest_vouchers`` returns them; by default those of the
+    received vouchers. A voucher may be dated up to ``max_days`` days after its order.
+    """
+    orders = sales_vouchers(spark, base_dir).where(op.postable(F.col("revenue"))).select(
+        F.col("order_id").alias("id"), F.to_date("bill_date").alias("day"),
+        F.col("customer_number").alias("customer"), "revenue")
+    booked = op.booked_sales(journal(spark, base_dir) if lines is None else lines).select(
+        F.col("voucher_id").alias("id"), F.col("voucher_date").alias("day"), "customer", "revenue")
+    return match_within_days(orders, booked, ["customer", "revenue"], max_days).select(
+        F.col("left_id").alias("order_id"), F.col("right_id").alias("voucher_id"), "outcome", "fits")
+
+
 def sales_vs_ledger_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue of delivered orders against revenue booked on account 6001, per day."""
     delivered = sales_vouchers(spark, base_dir).groupBy(F.to_date("bill_date").alias("day")) \

@@ -152,9 +152,9 @@ def fifo_receivable_settlement(base):
 
 # ---------------------------------------------------------------- responses
 
-def documents(base):
+def documents(base, name="order_responses"):
     seen = set()
-    for r in table(base, "order_responses"):
+    for r in table(base, name):
         if r["file_id"] in seen:
             continue
         seen.add(r["file_id"])
