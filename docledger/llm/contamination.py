@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,11 +26,39 @@ _AT_ONCE = 250_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
+#: Scripts written without blanks: Thai to Tibetan, Burmese, Khmer, Japanese and Chinese.
+UNSPACED = ((0x0E00, 0x0FFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x31F0, 0x31FF), (0x3400, 0x4DBF),
+            (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+
+
+class _Parted(dict):
+    """What stands for a character once words are parted by blanks; filled as characters turn up."""
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        if unicodedata.category(char)[0] not in "LMN":  # letters, marks and numbers make up words
+            self[code] = " "
+        elif any(first <= code <= last for first, last in UNSPACED):
+            self[code] = f" {char} "
+        else:
+            self[code] = char
+        return self[code]
+
+
+_PARTED = _Parted()
+
+
+def plain_words(text: str | None) -> bytes:
+    """Lower-case text whose words end at ASCII signs only."""
+    text = (text or "").lower()
+    return (text if text.isascii() else text.translate(_PARTED)).encode()
+
+
 def _batches(texts: pd.Series) -> Iterator[tuple[int, list[bytes]]]:
     """Slices of a column that are small enough to be hashed at once, with their first row."""
     first, part, size = 0, [], 0
     for i, text in enumerate(texts):
-        part.append((text or "").lower().encode())
+        part.append(plain_words(text))
         size += len(part[-1])
         if size >= _AT_ONCE:
             yield first, part
@@ -71,13 +100,13 @@ def seeds(hashes: np.ndarray, bounds: np.ndarray, items: bool = False) -> tuple[
 
 
 def _seed_rows(rows: DataFrame, wanted=None) -> DataFrame:
-    """``id``, ``position`` and ``seed`` of each window of benchmark items; with ``wanted``
+    """``key``, ``position`` and ``seed`` of each window of benchmark items; with ``wanted``
     (a broadcast bit filter) of documents, and only those that the filter lets through."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = None if wanted is None else np.frombuffer(wanted.value, dtype=np.uint8)
         for batch in batches:
-            ids = batch["id"].to_numpy()
+            keys = batch["key"].to_numpy()
             for first, texts in _batches(batch["text"]):
                 words = hash_words(texts, SIGN)
                 seed, at = seeds(words.hashes, words.bounds, items=wanted is None)
@@ -87,10 +116,10 @@ def _seed_rows(rows: DataFrame, wanted=None) -> DataFrame:
                     seed, at = seed[hit], at[hit]
                 if len(seed):
                     text = words.text[at]
-                    yield pd.DataFrame({"id": ids[first + text], "position": at - words.bounds[text],
+                    yield pd.DataFrame({"key": keys[first + text], "position": at - words.bounds[text],
                                         "seed": seed.view(np.int64)})
 
-    return rows.select("id", "text").mapInPandas(find, "id long, position long, seed long")
+    return rows.select("key", "text").mapInPandas(find, "key long, position long, seed long")
 
 
 def _bit_filter(seed_rows: DataFrame) -> bytes:
@@ -128,11 +157,23 @@ def longest_overlap(doc: np.ndarray, item: np.ndarray, shift: int, least: int,
     # a stretch keeps the share if this running value doesn't fall over it
     level = sums - similarity * np.arange(len(sums))
     lowest = np.minimum.accumulate(level)
+    ends = np.arange(least, len(sums))
+    starts = np.searchsorted(-lowest, -(level[least:] + 1e-9))
+    longest = int(np.argmax(ends - starts))
+    start, end = int(starts[longest]), int(ends[longest])
+    return (first + shift + start, end - start, int(sums[end] - sums[start])) if end - start >= least else None
+
+
+def best_overlap(doc: np.ndarray, item: np.ndarray, shifts: list[int], least: int,
+                 similarity: float) -> tuple[int, int, int] | None:
+    """The longest of the overlaps at the given shifts, the first of equal ones."""
     best = None
-    for end in range(least, len(sums)):
-        start = int(np.searchsorted(-lowest, -(level[end] + 1e-9)))
-        if end - start >= least and (best is None or end - start > best[1]):
-            best = first + shift + start, end - start, int(sums[end] - sums[start])
+    for shift in sorted(shifts):
+        found = longest_overlap(doc, item, shift, least, similarity)
+        if found and (best is None or found[1:] > best[1:]):
+            best = found
+            if found[2] == len(item):  # nothing can be longer
+                break
     return best
 
 
@@ -142,7 +183,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 13, s
     """Find documents that repeat at least ``least`` words of a benchmark item in a row,
     of which up to ``1 - similarity`` may be replaced.
 
-    Words are runs of letters and digits in lower case. Windows of both
+    Words are runs of letters, marks and numbers in lower case; in scripts without
+    blanks each character is a word. Windows of both
     sides are hashed under masks that ignore some positions, so a replaced word
     doesn't hide the others. Document windows that no benchmark window can equal
     are dropped by a bit filter of fixed size; the rest is joined by hash, and
@@ -154,23 +196,26 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 13, s
     words as the document's only text.
 
     Returns ``id``, ``item_id``, ``start`` (word in the document), ``n_words``
-    and ``n_equal`` of the longest overlap, one row for each pair. Null and
-    empty texts overlap with nothing.
+    and ``n_equal`` of the longest overlap, one row for each input row and item.
+    So rows without an id and repeated rows are reported each. Null and empty
+    texts overlap with nothing.
     """
-    items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text"))
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    items = benchmark.select(F.col(item_col).cast("long").alias("key"), F.col(item_text_col).alias("text"))
+    # Equal texts share their candidates. So would different ones with the same hash, which does no
+    # harm, as every candidate is verified on the text itself.
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
     item_seeds = _seed_rows(items).distinct()
     wanted = docs.sparkSession.sparkContext.broadcast(_bit_filter(item_seeds))
     hits = (_seed_rows(texts, wanted)
-            .join(item_seeds.select("seed", F.col("id").alias("item_id"), F.col("position").alias("item_position")),
+            .join(item_seeds.select("seed", F.col("key").alias("item_id"), F.col("position").alias("item_position")),
                   "seed")
-            .select("id", "item_id", (F.col("position") - F.col("item_position")).alias("shift")))
-    candidates = (hits.groupBy("id", "item_id").agg(F.collect_set("shift").alias("shifts"))
-                  .join(items.select(F.col("id").alias("item_id"), F.col("text").alias("item")), "item_id")
-                  .groupBy("id").agg(F.collect_list(F.struct("item_id", "item", "shifts")).alias("items")))
+            .select("key", "item_id", (F.col("position") - F.col("item_position")).alias("shift")))
+    candidates = (hits.groupBy("key", "item_id").agg(F.collect_set("shift").alias("shifts"))
+                  .join(items.select(F.col("key").alias("item_id"), F.col("text").alias("item")), "item_id")
+                  .groupBy("key").agg(F.collect_list(F.struct("item_id", "item", "shifts")).alias("items")))
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashed = lambda text: hash_words([(text or "").lower().encode()], SIGN).hashes
+        hashed = lambda text: hash_words([plain_words(text)], SIGN).hashes
         for batch in batches:
             rows = []
             for doc_id, text, items in zip(batch["id"], batch["text"], batch["items"]):
@@ -178,12 +223,12 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least: int = 13, s
                 for item in items:
                     words = hashed(item["item"])
                     share = similarity if len(words) >= MASKED else 1.0
-                    found = [o for s in item["shifts"] if (o := longest_overlap(doc, words, s, least, share))]
+                    found = best_overlap(doc, words, item["shifts"], least, share)
                     if found:
-                        rows.append((doc_id, item["item_id"], *max(found, key=lambda o: o[1:])))
+                        rows.append((doc_id, item["item_id"], *found))
             yield pd.DataFrame(rows, columns=["id", "item_id", "start", "n_words", "n_equal"])
 
-    return (texts.join(candidates, "id")
-            .mapInPandas(verify, "id long, item_id long, start long, n_words long, n_equal long")
-            .groupBy("id", "item_id").agg(F.max(F.struct("n_words", "n_equal", "start")).alias("best"))
-            .select("id", "item_id", "best.start", "best.n_words", "best.n_equal"))
+    # pandas would turn ids beside missing ones into fractions, so they travel as text
+    return (texts.join(candidates, "key").select(F.col("id").cast("string"), "text", "items")
+            .mapInPandas(verify, "id string, item_id long, start long, n_words long, n_equal long")
+            .withColumn("id", F.col("id").cast("long")))

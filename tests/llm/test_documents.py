@@ -76,6 +76,38 @@ def test_leaks_survive_replaced_words(spark):
     assert benchmark_overlaps(docs, items.where("false")).count() == 0
 
 
+def test_overlaps_equal_all_stretches(spark):
+    draw = random.Random(11)
+    items = [[draw.choice("abcdefgh") for _ in range(draw.randint(13, 20))] for _ in range(12)]
+    docs = []
+    for i in range(60):
+        copy = [w if draw.random() > 0.2 else "new" for w in draw.choice(items)]
+        docs.append([draw.choice("stuv") for _ in range(5)] + copy[draw.randint(0, 3):] + [draw.choice("abcd") for _ in range(8)])
+    docs.append(["a"] * 400)
+    items.append(["a"] * 14)
+
+    def overlap(doc, item):
+        return any(sum(x == y for x, y in zip(doc[i: i + n], item[j: j + n])) >= 0.8 * n
+                   for n in range(13, len(item) + 1) for i in range(len(doc) - n + 1) for j in range(len(item) - n + 1))
+
+    frames = [spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], f"{name} long, text string")
+              for rows, name in ((docs, "doc_id"), (items, "item_id"))]
+    expected = {(i, j) for i, doc in enumerate(docs) for j, item in enumerate(items) if overlap(doc, item)}
+    assert 20 < len(expected) < 600
+    assert {(r.id, r.item_id) for r in benchmark_overlaps(*frames).collect()} == expected
+
+
+def test_overlaps_in_any_script_and_without_ids(spark):
+    quoted = "She said: 'it isn't far', and we went on by the old road \u2013 then home"
+    chinese = "\u5929\u5730\u7384\u9ec4\u5b87\u5b99\u6d2a\u8352\u65e5\u6708\u76c8\u6603\u8fb0\u5bbf\u5217\u5f20"
+    curly = quoted.replace("'", "\u2019").replace("\u2013", "\u2014")
+    docs = spark.createDataFrame([(None, quoted), (None, quoted), (2**60 + 1, f"More.\u00bb{curly}\u2026"), (3, f"\u5bd2\u6765{chinese}\u6691\u5f80"),
+                                  (4, "\u5bd2\u6765\u6691\u5f80" * 9)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, quoted), (2, chinese)], "item_id long, text string")
+    found = sorted(((r.id, r.item_id) for r in benchmark_overlaps(docs, items).collect()), key=str)
+    assert found == sorted([(None, 1), (None, 1), (2**60 + 1, 1), (3, 2)], key=str)
+
+
 def test_every_allowed_replacement_leaves_a_seed():
     # a longer overlap has a part of 12 to 25 words with no greater share of replaced ones
     for n in range(12, 26):
