@@ -28,8 +28,7 @@ def stock_type_classifier(spark: SparkSession, base_dir: str, holdout_mod: int =
     from pyspark.ml.feature import HashingTF, IDF, NGram
 
     g = current_goods(Tables(spark, base_dir).goods)
-    st = F.regexp_replace(F.col("stock_type"), r"(?U)^\s+|\s+$", "")
-    label = F.when(st.isin(*STORAGE_TYPES), st)
+    label = F.when(F.col("stock_type").isin(*STORAGE_TYPES), F.col("stock_type"))
     text = F.concat_ws(" ", F.coalesce("name", F.lit("")), F.coalesce("model", F.lit("")))
     chars = F.filter(F.split(text, ""), lambda c: c != " ")
     units = F.array(F.concat(F.lit("main:"), F.coalesce("main_unit", F.lit(""))),

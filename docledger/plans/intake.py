@@ -55,7 +55,7 @@ def write_import_run(spark: SparkSession, base_dir: str, out_dir: str) -> DataFr
     return _write_run(intake_run(spark, base_dir), out_dir)
 
 
-def _write_run(run: op.IntakeRun, out_dir: str) -> DataFrame:
+def _write_run(run: op.IntakeRun, out_dir: str, answer_unreadable: bool = True) -> DataFrame:
     spark = run.routed.sparkSession
     out = out_dir.rstrip("/")
     run.routed.write.mode("overwrite").parquet(f"{out}/routed")
@@ -66,6 +66,8 @@ def _write_run(run: op.IntakeRun, out_dir: str) -> DataFrame:
     rows.where(F.col("code").isNotNull()).write.mode("overwrite").parquet(f"{out}/rejected")
     op.unreadable_of(routed).write.mode("overwrite").parquet(f"{out}/unreadable")
     summary = op.receipt_summary(run, routed)
+    if not answer_unreadable:
+        summary = summary.where(F.col("status") != op.MALFORMED)
     summary.write.mode("overwrite").parquet(f"{out}/summary")
     summary = spark.read.parquet(f"{out}/summary")
     op.build_receipts(summary, rows).write.mode("overwrite").json(f"{out}/receipts")
@@ -99,9 +101,9 @@ def import_sheet_exports(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_sheet_import(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Import the exported sheets and write the outputs of ``write_import_run`` for them.
 
-    The receipt of an unreadable sheet refuses it.
+    There is one receipt for each readable sheet; the others are set aside as unreadable.
     """
-    return _write_run(sheet_run(spark, base_dir), out_dir)
+    return _write_run(sheet_run(spark, base_dir), out_dir, answer_unreadable=False)
 
 
 def sheet_batches(spark: SparkSession, base_dir: str) -> DataFrame:

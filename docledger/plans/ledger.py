@@ -49,7 +49,8 @@ def journal_book(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_vouchers(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Write journal lines, voucher heads and unreadable bodies under ``out_dir``."""
     out = out_dir.rstrip("/")
-    parsed = parsed_vouchers(spark, base_dir)
+    parsed_vouchers(spark, base_dir).write.mode("overwrite").parquet(f"{out}/_parsed")
+    parsed = spark.read.parquet(f"{out}/_parsed")  # each body is parsed once for all outputs
     parsed.where(~F.col("readable")).select("voucher_id", "source", "received_at", "body") \
         .dropDuplicates(["voucher_id"]).write.mode("overwrite").parquet(f"{out}/quarantine")
     op.voucher_heads(parsed).write.mode("overwrite").parquet(f"{out}/voucher_heads")

@@ -46,8 +46,9 @@ def test_import_writes_every_row_once(spark, sf001):
     rows = intake.import_sheet_exports(spark, sf001)
     assert spark.read.parquet(f"{out}/staged").count() == rows.where("code is null").count() > 0
     assert spark.read.parquet(f"{out}/rejected").count() == rows.where("code is not null").count() > 0
-    assert receipts.count() == read_table(spark, sf001, "sheet_exports").count()
-    assert spark.read.parquet(f"{out}/unreadable").count() == receipts.where("status = 'malformed'").count()
+    unreadable = spark.read.parquet(f"{out}/unreadable")
+    assert unreadable.count() > 0 and receipts.join(unreadable, "request_id").count() == 0
+    assert receipts.count() + unreadable.count() == read_table(spark, sf001, "sheet_exports").count()
 
 
 def test_batches_hold_the_rows_in_sheet_order(spark, sf001):
