@@ -2,20 +2,18 @@
 
 A vocabulary of this kind merges bytes within pieces of text only: contractions,
 runs of letters, of numbers or of signs with the space before them, and blanks.
-The pieces of many texts are found at once. Each character has a class, and each
-class maps what kind of piece is open before it to what is open behind it. These
-maps can be composed in any grouping, so a prefix scan over arrays gives the
-state before every character, and with it the places where pieces begin. Each
-distinct piece is then merged once and kept.
+Of several blanks in a row, the last stays apart if something follows. Only this
+rule looks ahead, which slows a search for pieces several times. So such blanks
+are cut out first, and all other text is split by a pattern without it.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Iterator
 from functools import cached_property
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,106 +26,15 @@ from docledger.llm.encoding import _bytes_by_sign
 #: Characters that are worked on at once, about.
 PART = 2**18
 
-# What a character is. An apostrophe that begins a contraction, if a piece may begin there, is
-# short ('s 't 'm 'd) or long ('re 've 'll); a blank is told by what follows it.
-LETTER, NUMBER, SIGN, SHORT, LONG, SPACE_BEFORE, BLANK_BEFORE, BLANK, END = range(9)
-# What is open behind a character.
-NOTHING, LETTERS, NUMBERS, SIGNS, SPACE, BLANKS, ONE_MORE, TWO_MORE = range(8)
+#: Pieces of a text in which no blank stands before another or at the end.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
+# Unicode's white space; Python's own class holds four control characters more
+_BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_BLANKS = re.compile(rf"([{_BLANK}]+)(?![^{_BLANK}])")
 
-_RUNS = {LETTER: LETTERS, NUMBER: NUMBERS, SIGN: SIGNS}
-_TABLES: list[np.ndarray] = []
 _ENCODERS: dict[str, "PairEncoder"] = {}
 
 
-def _step(state: int, kind: int) -> tuple[int, bool]:
-    """What is open behind a character of this kind, and whether a piece begins with it.
-
-    Only letters follow where a contraction is unfinished.
-    """
-    if kind == LETTER and state in (ONE_MORE, TWO_MORE):
-        return (ONE_MORE if state == TWO_MORE else NOTHING), False
-    if kind in (SHORT, LONG):
-        if state in (SIGNS, SPACE):
-            return SIGNS, False
-        return (ONE_MORE if kind == SHORT else TWO_MORE), True
-    if kind in _RUNS:
-        return _RUNS[kind], state not in (_RUNS[kind], SPACE)
-    if kind == BLANK:
-        return BLANKS, state != BLANKS
-    return (SPACE if kind == SPACE_BEFORE else NOTHING), True
-
-
-def _maps() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All maps that compositions of the classes' maps give: their compositions,
-    what each makes of ``NOTHING``, and where pieces begin by state and class.
-    The first maps are those of the classes."""
-    maps = [tuple(_step(s, k)[0] for s in range(8)) for k in range(9)]
-    number = {m: i for i, m in reversed(list(enumerate(maps)))}
-    known = 0
-    while known < len(maps):
-        known = len(maps)
-        for f, g in product(list(number), repeat=2):
-            both = tuple(g[s] for s in f)
-            if both not in number:
-                number[both] = len(maps)
-                maps.append(both)
-    composed = np.array([[number[tuple(g[s] for s in f)] for g in maps] for f in maps], dtype=np.uint8)
-    begins = np.array([[_step(s, k)[1] for k in range(9)] for s in range(8)])
-    return composed, np.array([m[NOTHING] for m in maps], dtype=np.uint8), begins
-
-
-COMPOSED, BEHIND, BEGINS = _maps()
-
-
-def _scan(maps: np.ndarray) -> np.ndarray:
-    """For each place the composition of all maps up to it."""
-    if len(maps) < 2:
-        return maps
-    even = len(maps) // 2 * 2
-    pairs = _scan(COMPOSED[maps[0:even:2], maps[1:even:2]])
-    out = np.empty_like(maps)
-    out[0], out[1:even:2] = maps[0], pairs
-    out[2::2] = COMPOSED[pairs[: len(out[2::2])], maps[2::2]]
-    return out
-
-
-def _kinds() -> np.ndarray:
-    """The class of every character, as the merging library itself sees letters, numbers and blanks."""
-    if not _TABLES:
-        import tiktoken
-
-        every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-        table = np.full(0x110000, SIGN, dtype=np.uint8)
-        for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (BLANK, r"\s+")):
-            own = tiktoken.Encoding("class", pat_str=pattern, special_tokens={},
-                                    mergeable_ranks={bytes([b]): b for b in range(256)})
-            table[_points(bytes(own.encode_ordinary(every)).decode())] = kind
-        _TABLES.append(table)
-    return _TABLES[0]
-
-
-def _points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
-
-
-def piece_starts(text: str, ends: np.ndarray) -> np.ndarray:
-    """Where pieces begin in texts that are joined by one character each, which stand at ``ends``."""
-    points = np.append(_points(text), np.zeros(2, dtype=np.uint32))
-    kind = np.append(_kinds()[points[:-2]], np.uint8(END))
-    kind[ends] = END
-    blank = np.flatnonzero(kind == BLANK)
-    last = blank[kind[blank + 1] < SHORT]  # before a letter, number or sign
-    quote = np.flatnonzero((points[:-2] == ord("'")) & (kind[:-1] == SIGN))
-    after, then = points[quote + 1], points[quote + 2]
-    inside = kind[quote + 1] == LETTER
-    kind[last] = np.where(points[last] == ord(" "), SPACE_BEFORE, BLANK_BEFORE)
-    kind[quote[inside & np.isin(after, [ord(c) for c in "stmd"])]] = SHORT
-    for first, second in ("re", "ve", "ll"):
-        kind[quote[inside & (after == ord(first)) & (then == ord(second))]] = LONG
-    state = BEHIND[_scan(kind)]
-    return np.flatnonzero(BEGINS[np.append(np.uint8(NOTHING), state[:-1]), kind])
-
-
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes with their ids, of a rank file or a tokenizer's JSON whose ids follow the merges."""
     with open(path, "rb") as file:
@@ -138,13 +45,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class PairEncoder:
-    """Encodes texts with a byte-level vocabulary and keeps the merged pieces.
+    """Encodes texts with a byte-level vocabulary and keeps the merged runs of blanks.
 
     Strings of special tokens are ordinary text. The cache is emptied at
-    ``cache_size`` pieces, which bounds the memory of a task.
+    ``cache_size`` runs, which bounds the memory of a task.
     """
 
-    def __init__(self, path: str, cache_size: int = 150_000):
+    def __init__(self, path: str, cache_size: int = 10_000):
         ranks = read_ranks(path)
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
@@ -157,29 +64,33 @@ class PairEncoder:
         self.cache_size = cache_size
 
     @cached_property
-    def merge(self) -> Callable[[bytes], list[int]]:
-        """Merges a piece; decoding doesn't need it."""
+    def merges(self) -> tuple:
+        """Encode text between runs of blanks, and such a run; decoding doesn't need them."""
         import tiktoken
 
-        merges = tiktoken.Encoding("pieces", pat_str=r"\S+", mergeable_ranks=read_ranks(self.path), special_tokens={})
-        return merges._core_bpe.encode_single_piece
+        ranks = read_ranks(self.path)
+        # arrays of ids are only returned by encodings with a special token; it is never looked for
+        special = {"<|endoftext|>": len(self.lengths)}
+        return tuple(tiktoken.Encoding("pieces", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+                     for pattern in (PIECES, r"\s+"))
+
+    def _blanks(self, run: str) -> bytes:
+        if run not in self.cache:
+            if len(self.cache) >= self.cache_size:
+                self.cache.clear()
+            self.cache[run] = self.merges[1].encode_to_numpy(run, disallowed_special=()).tobytes()
+        return self.cache[run]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
-        joined = "\n".join(texts)
-        ends = np.cumsum([len(t) + 1 for t in texts]) - 1
-        starts = piece_starts(joined, ends)
-        first = np.searchsorted(starts, np.append(0, ends[:-1] + 1)).tolist()
-        last = np.searchsorted(starts, ends).tolist()
-        at = starts.tolist()
-        cache = self.cache
-        if len(cache) > self.cache_size:
-            cache.clear()
-        pieces = [joined[a:b] for a, b in zip(at, at[1:])]
-        for piece in set(pieces).difference(cache):
-            cache[piece] = np.array(self.merge(piece.encode()), dtype="<u4").tobytes()
-        merged = [cache[p] for p in pieces]
-        return [b"".join(merged[a:b]) for a, b in zip(first, last)]
+        between, found = self.merges[0].encode_to_numpy, []
+        for text in texts:
+            parts = _BLANKS.split(text)  # every second one is a run of blanks
+            ids = [between(part, disallowed_special=()).tobytes() for part in parts[::2]]
+            for i, run in enumerate(parts[1::2]):
+                ids[i] += self._blanks(run)
+            found.append(b"".join(ids))
+        return found
 
     def offsets(self, ids: np.ndarray) -> np.ndarray:
         """Where each token's bytes begin, over all texts in a row."""

@@ -1,6 +1,7 @@
 """Byte-level encoding and the alignment of two tokenizers, against the libraries themselves."""
 
 import random
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -38,6 +39,28 @@ def test_pieces_equal_the_split_pattern(tokenizers, library):
     assert [np.frombuffer(f, "<u4").tolist() for f in found] == [library.encode_ordinary(t) for t in made + made[:50]]
 
 
+def test_new_words_cost_no_python_calls(tokenizers):
+    draw = random.Random(4)  # made-up words, nearly all of them new
+    made = [" ".join("".join(draw.choices(["th", "er", "on", "a", "é", "s"], k=9)) for _ in range(2000)) for _ in range(5)]
+    encoder = bytepair.PairEncoder(tokenizers("byte_bpe_50k.tiktoken"))
+    encoder.encode(["x"])
+    calls = []
+    sys.setprofile(lambda frame, event, function: calls.append(event))
+    try:
+        encoder.encode(made)
+    finally:
+        sys.setprofile(None)
+    assert len(calls) < 500
+
+
+def test_blanks_of_any_number_are_encoded(tokenizers, library):
+    encoder = bytepair.PairEncoder(tokenizers("byte_bpe_50k.tiktoken"), cache_size=1)
+    made = [f"{a}{b * n}{c}" for a in ("", "x") for b in (" ", "\n", " \t") for n in (1, 2, 999) for c in ("", "x", "'s", " 1")]
+    assert [np.frombuffer(f, "<u4").tolist() for f in encoder.encode(made)] == [library.encode_ordinary(t) for t in made]
+    ids = np.frombuffer(encoder.encode([" " * 2_000_000 + "x"])[0], "<u4")
+    assert encoder.decode(ids, encoder.offsets(ids)) == b" " * 2_000_000 + b"x"
+
+
 def test_decoding_gives_the_texts_back(texts, tokenizers, library, nothing):
     path = tokenizers("byte_bpe_50k.tiktoken")
 
