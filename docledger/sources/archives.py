@@ -17,6 +17,8 @@ from docledger.session import materialized
 SPACE = r"[\s\x{FEFF}]"
 #: Documents are numbered in runs of this many.
 RUN = 4096
+#: Lines are counted in runs of this many, so that no task sorts a whole block.
+LINES = 2**16
 
 
 def trimmed(text: Column) -> Column:
@@ -34,7 +36,8 @@ def archive_documents(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"), "value")
     parts = F.col("value").rlike(rf"(?U)\A{SPACE}*//{SPACE}*\z")
-    placed = running_sum(lines.withColumn("parts", parts), ["file_name"], "block", ["line"],
+    lines = lines.withColumn("parts", parts).withColumn("run", F.floor(F.col("line") / LINES))
+    placed = running_sum(lines, ["file_name"], ["block", "run"], ["line"],
                          F.col("parts").cast("long"), "part", "long")
     texts = placed.where(~F.col("parts")).groupBy("file_name", "part").agg(
         F.array_sort(F.collect_list(F.struct("block", "line", "value"))).alias("lines"))
