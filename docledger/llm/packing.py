@@ -19,59 +19,73 @@ from docledger.session import materialized
 Patterns = list[tuple[dict[int, int], int]]
 
 
-def best_pattern(values: np.ndarray, capacity: int) -> dict[int, int]:
-    """The multiset of lengths of the highest total value that fits: an unbounded
-    knapsack by dynamic programming. ``values[l]`` is the value of length ``l``."""
+def best_fillings(values: np.ndarray, capacity: int, ties: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """For each room up to ``capacity`` the highest total value of lengths that fit, and one of
+    these lengths (0: leave one place empty): an unbounded knapsack by dynamic programming.
+
+    ``values[l]`` is the value of length ``l``. Of totals that differ by less than half a
+    token, any may be taken, so that not all rooms are filled with the same lengths.
+    """
     lengths = np.flatnonzero(values > 0)
     worth = values[lengths]
+    fits = np.searchsorted(lengths, np.arange(capacity + 1), side="right").tolist()
+    chance = ties.random(2 * len(lengths) + 1) / 2
+    begin = ties.integers(0, len(lengths) + 1, capacity + 1).tolist()
     best = np.zeros(capacity + 1)
     taken = np.zeros(capacity + 1, dtype=np.int64)
     for room in range(1, capacity + 1):
-        n = np.searchsorted(lengths, room, side="right")
-        if n:
+        best[room] = best[room - 1]
+        if n := fits[room]:
             total = best[room - lengths[:n]] + worth[:n]
-            k = int(total.argmax())
-            if total[k] > best[room - 1]:
+            k = int((total + chance[begin[room]: begin[room] + n]).argmax())
+            if total[k] > best[room]:
                 best[room], taken[room] = total[k], lengths[k]
-                continue
-        best[room] = best[room - 1]  # taken stays 0: leave one place empty
-    pattern: dict[int, int] = {}
-    room = capacity
+    return best, taken
+
+
+def _filled(first: int, taken: np.ndarray, capacity: int) -> dict[int, int]:
+    """The pattern of a length and the best filling of the room behind it."""
+    pattern, room = {first: 1}, capacity - first
     while room > 0:
-        length = int(taken[room])
-        if length:
+        if length := int(taken[room]):
             pattern[length] = pattern.get(length, 0) + 1
         room -= length or 1
     return pattern
 
 
-def fractional_patterns(counts: np.ndarray, capacity: int, steps: int = 150,
-                        rate: float = 0.5) -> list[tuple[dict[int, int], float]]:
+def fractional_patterns(counts: np.ndarray, capacity: int, tolerance: float = 0.01) -> list[tuple[dict[int, int], float]]:
     """Approximate the configuration linear program by multiplicative weights.
 
     The program covers ``counts[l]`` pieces of each length by as few patterns as
-    possible. Each step prices a pattern by ``best_pattern`` under the present
-    weights, uses it as far as the scarcest of its lengths allows, and lowers
-    the weight of what it covers. Weights start at the lengths themselves, so
-    that the first patterns leave no place empty.
+    possible. Each round prices patterns by ``best_fillings`` under the present
+    weights, one for every length that isn't covered yet. Those within
+    ``tolerance`` of the best are used as far as the scarcest of their lengths
+    allows, which lowers the weight of what they cover. Rounds go on until all
+    pieces of every length are covered. Weights start at the lengths themselves
+    and fall by less than a token, so that full patterns always come first.
     """
-    demand = np.maximum(counts, 1).astype(float)
+    left = counts.astype(float)
     values = np.where(counts > 0, np.arange(len(counts), dtype=float), 0.0)
+    rate, ties = 0.5 / capacity, np.random.default_rng(0)
     used = []
-    for _ in range(steps):
-        pattern = best_pattern(values, capacity)
-        if not pattern:
-            break
-        step = min(counts[length] / n for length, n in pattern.items())
-        used.append((pattern, step))
-        for length, n in pattern.items():
-            values[length] *= np.exp(-rate * step * n / demand[length])
-    covered = np.zeros(len(counts))
-    for pattern, x in used:
-        for length, n in pattern.items():
-            covered[length] += x * n
-    over = np.divide(covered, demand)
-    return [(p, x / max(1.0, max(over[length] for length in p))) for p, x in used]
+    while left.any():
+        best, taken = best_fillings(values, capacity, ties)
+        lengths = np.flatnonzero(left)
+        worth = values[lengths] + best[capacity - lengths]
+        for i in np.argsort(-worth, kind="stable"):
+            if worth[i] < (1 - tolerance) * worth.max():
+                break
+            pattern = _filled(int(lengths[i]), taken, capacity)
+            step = min(left[length] / n for length, n in pattern.items())
+            if not step:
+                continue  # another pattern of this round has used up one of its lengths
+            used.append((pattern, step))
+            for length, n in pattern.items():
+                left[length] -= step * n
+                values[length] *= np.exp(-rate * step * n / counts[length])
+                if left[length] < 1e-6:
+                    left[length] = values[length] = 0
+    return used
 
 
 def best_fit_patterns(counts: np.ndarray, capacity: int) -> Patterns:
@@ -98,25 +112,38 @@ def best_fit_patterns(counts: np.ndarray, capacity: int) -> Patterns:
     return patterns
 
 
-def plan_sequences(counts: np.ndarray, capacity: int) -> Patterns:
-    """Patterns that hold every piece once, from the histogram of lengths alone.
+def round_patterns(fractional: list[tuple[dict[int, int], float]], counts: np.ndarray,
+                   spare: float = 0.05) -> tuple[Patterns, np.ndarray]:
+    """Whole uses of the fullest patterns, and the pieces that these leave.
 
-    The fractional solution is rounded down, fullest patterns first; what it
-    leaves is packed best-fit. Where plain best-fit needs fewer sequences, that
-    plan is taken.
+    A ``spare`` share of the frequent patterns isn't used: with their pieces, the
+    awkward lengths that are left in the end fill sequences too.
     """
     left = counts.copy()
     rounded: Patterns = []
-    filled = lambda use: -sum(length * n for length, n in use[0].items())
-    for pattern, x in sorted(fractional_patterns(counts, capacity), key=filled):
-        times = min(int(x), *(int(left[length]) // n for length, n in pattern.items()))
-        if times:
+    filled = [sum(length * n for length, n in pattern.items()) for pattern, _ in fractional]
+    fullest = max(filled, default=0)
+    for (pattern, x), tokens in zip(fractional, filled):
+        times = min(int(x + 1e-6) - round(spare * x), *(int(left[length]) // n for length, n in pattern.items()))
+        if times > 0 and tokens == fullest:
             rounded.append((pattern, times))
             for length, n in pattern.items():
                 left[length] -= n * times
-    rounded += best_fit_patterns(left, capacity)
-    plain = best_fit_patterns(counts, capacity)
-    return min(rounded, plain, key=lambda plan: sum(times for _, times in plan))
+    return rounded, left
+
+
+def plan_sequences(counts: np.ndarray, capacity: int) -> Patterns:
+    """Patterns that hold every piece once, from the histogram of lengths alone.
+
+    The fractional solution is rounded down; what it leaves is packed best-fit.
+    Where plain best-fit needs fewer sequences, that plan is taken.
+    """
+    fractional, plans = fractional_patterns(counts, capacity), []
+    for spare in (0.05, 0.1, 0.2, 0.3):
+        rounded, left = round_patterns(fractional, counts, spare)
+        plans.append(rounded + best_fit_patterns(left, capacity))
+    plans.append(best_fit_patterns(counts, capacity))
+    return min(plans, key=lambda plan: sum(times for _, times in plan))
 
 
 def seats(patterns: Patterns) -> dict[str, np.ndarray]:

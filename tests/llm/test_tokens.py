@@ -7,7 +7,7 @@ import pytest
 
 from docledger.llm.encoding import WordEncoder
 from docledger.llm.lengths import at_limits, length_histogram, with_suffix_sums
-from docledger.llm.packing import pack_documents
+from docledger.llm.packing import best_fit_patterns, fractional_patterns, pack_documents, plan_sequences, round_patterns
 from docledger.llm.urls import judge_urls
 
 ODD = ["", "  ", "don't I'LL 's e.g. 3.14 (a) [b]", "İstanbul ΣΑΣ ÿ ß ǅ K é é …", "漢字 한국 a\u00a0b",
@@ -47,6 +47,30 @@ def test_packing_holds_every_token_once(docs, rows, encoder, tokenizers, nothing
     assert pack_documents(nothing, tokenizers("word_bpe_49k.json")).count() == 0
 
 
+@pytest.mark.parametrize("frequency", [1, 30])
+def test_patterns_cover_all_pieces(frequency):
+    lengths = np.minimum(np.random.default_rng(2).lognormal(4.5, 1, 3000).astype(int) + 1, 512)  # made up
+    counts = np.bincount(lengths, minlength=513) * frequency
+    patterns = fractional_patterns(counts, 512)
+    covered = np.zeros(513)
+    for pattern, x in patterns:
+        assert sum(length * n for length, n in pattern.items()) <= 512
+        for length, n in pattern.items():
+            covered[length] += n * x
+    assert covered == pytest.approx(counts, abs=1e-3)
+    _, left = round_patterns(patterns, counts)
+    assert left.sum() < 0.25 * counts.sum()
+    plan, held = plan_sequences(counts, 512), np.zeros(513, dtype=int)
+    for pattern, times in plan:
+        for length, n in pattern.items():
+            held[length] += n * times
+    assert (held == counts).all()
+    used = sum(times for _, times in plan)
+    assert used <= sum(times for _, times in best_fit_patterns(counts, 512))
+    assert used <= 1.001 * (counts * np.arange(513)).sum() / 512 + 1
+    assert plan_sequences(np.zeros(513, dtype=int), 512) == []
+
+
 def test_length_sums(docs, rows, encoder, tokenizers):
     lengths = [len(encoder.encode(t)) // 4 for _, t in rows]
     sums = with_suffix_sums(length_histogram(docs, tokenizers("word_bpe_49k.json"))).cache()
