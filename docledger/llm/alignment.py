@@ -34,6 +34,7 @@ WORDS = 250_000
 
 _SPACE = "▁"  # stands for a space in the second vocabulary
 _WORD_ENDS = re.compile(r"(?<=\S) ")
+_SPACE_BEHIND_BLANK = re.compile(r"\s ")
 _ALIGNERS: dict[tuple[str, str], "Aligner"] = {}
 RESULT = ("id string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
 
@@ -44,6 +45,13 @@ def _ragged(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(first - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def words_in(text: str) -> list[str]:
+    """Cut a text at each space behind a non-blank; an empty one has no words."""
+    if text[:1] == " " or _SPACE_BEHIND_BLANK.search(text):
+        return _WORD_ENDS.split(text)
+    return text.split(" ") if text else []  # the same words in a fraction of the time
+
+
 def token_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each token of A and of B, the last B token of its group.
 
@@ -88,15 +96,21 @@ class Aligner:
 
     def learn(self, words: list[str]) -> None:
         """Align words that aren't known yet."""
-        ids_a = self.a.encode([" " + w for w in words])
+        # tokens go on from a blank into the next word; words that end otherwise are encoded as one text
+        apart = [w for w in words if not w or w[-1].isspace()]
+        words = [w for w in words if w and not w[-1].isspace()] + apart
+        together = "".join([" " + w for w in words[: len(words) - len(apart)]])
+        a = np.frombuffer(b"".join(self.a.encode([together, *(" " + w for w in apart)])), dtype=np.uint32).astype(np.int64)
+        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        n_a = np.diff(np.searchsorted(np.cumsum(self.a.lengths[a], dtype=np.int64), ends, side="right"), prepend=0)
         # of a last space nothing is left, and an empty text gets no space
         ids_b = [ids or [self.space] for ids in self.b.encode(words, num_threads=1)]
         sizes, groups, good = np.full((len(words), 4), -1), [""] * len(words), range(len(words))
         if self._rendered(ids_b) != b" " + " ".join(words).encode():
             good = [i for i in good if self._rendered([ids_b[i]]) == b" " + words[i].encode()]
+            a, n_a = a[np.repeat(np.isin(np.arange(len(words)), good), n_a)], n_a[good]
         if good:
-            n_a, n_b = np.array([len(ids_a[i]) // 4 for i in good]), np.array([len(ids_b[i]) for i in good])
-            a = np.frombuffer(b"".join([ids_a[i] for i in good]), dtype=np.uint32).astype(np.int64)
+            n_b = np.array([len(ids_b[i]) for i in good])
             b = np.fromiter(chain.from_iterable([ids_b[i] for i in good]), dtype=np.int64)
             ends_a, ends_b = np.cumsum(self.a.lengths[a], dtype=np.int64), np.cumsum(self.b_lengths[b])
             group_a, group_b = token_groups(ends_a, ends_b)
@@ -132,7 +146,7 @@ class Aligner:
 
     def words_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all words, and how many each text has; none where a token's bytes differ."""
-        split = [_WORD_ENDS.split(t) if t else [] for t in texts]
+        split = [words_in(t) for t in texts]
         if len(self.numbers) > WORDS:
             self.forget()
         if new := list({w for words in split for w in words}.difference(self.numbers)):

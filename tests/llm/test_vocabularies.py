@@ -1,6 +1,7 @@
 """Byte-level encoding and the alignment of two tokenizers, against the libraries themselves."""
 
 import random
+import re
 import sys
 from collections import Counter, defaultdict
 
@@ -99,6 +100,25 @@ def expected_alignment(text, a, b, a_tokens, b_tokens):
     return ids_a, ids_b, links, groups
 
 
+def test_new_words_are_aligned_together(tokenizers):
+    draw = random.Random(6)  # made-up words, nearly all of them new
+    made = [" ".join("".join(draw.choices(["th", "er", "on", "a", "é", "s"], k=9)) for _ in range(3000))]
+    own = alignment.Aligner(tokenizers("byte_bpe_50k.json"), tokenizers("piece_bpe_32k.model"), write=False)
+    own.words_of(["x"])
+    calls = []
+    sys.setprofile(lambda frame, event, function: calls.append(event) if event == "call" else None)
+    try:
+        own.words_of(made)
+    finally:
+        sys.setprofile(None)
+    assert len(calls) < 500
+
+
+@pytest.mark.parametrize("text", ["a b", " a", "a  b \n c", "a ", "", " ", "a\x1c b", "a\u3000 b c", "a\nb c"])
+def test_words_end_at_spaces_behind_non_blanks(text):
+    assert alignment.words_in(text) == (re.split(r"(?<=\S) ", text) if text else [])
+
+
 @pytest.mark.parametrize("block", [alignment.BLOCK_BYTES, 3000])
 def test_alignment_equals_a_walk_over_the_tokens(texts, tokenizers, library, nothing, monkeypatch, block):
     files = tokenizers("byte_bpe_50k.json"), tokenizers("piece_bpe_32k.model")
