@@ -7,9 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docledger.llm.bytepair import in_slices
+from docledger.operators.sizing import fenced
 from docledger.session import materialized
 
 SYMBOLS = "#*$%&|<>"
@@ -52,11 +56,12 @@ def count_statistics(text: str | None) -> tuple[int, int, int, int, int]:
 def statistics(text: Column) -> Column:
     """``count_statistics`` as a column of structs, with ``n_lines`` beside them."""
 
-    @F.pandas_udf(", ".join(f"{c} long" for c in [*COUNTS, "n_lines"]))
-    def batchwise(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
-            yield pd.DataFrame([(*count_statistics(t), (t or "").count("\n") + 1) for t in batch],
-                               columns=[*COUNTS, "n_lines"], dtype="int64")
+    @F.arrow_udf(", ".join(f"{c} long" for c in [*COUNTS, "n_lines"]))
+    def batchwise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for a, b in in_slices(compute.binary_length(batch).fill_null(0).to_pylist()):
+                found = [(*count_statistics(t), (t or "").count("\n") + 1) for t in batch[a:b].to_pylist()]
+                yield pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], [*COUNTS, "n_lines"])
 
     return batchwise(text)
 
@@ -161,7 +166,8 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeat_percent: int
     documents fail the plain limits) and ``kept``.
     """
     words, repeated = F.col("stats.n_words"), F.col("stats.n_repeat_words")
-    judged = (docs.select(F.struct("*").alias("doc"), statistics(F.col(text_col)).alias("stats"))
+    # fenced, or each text would be counted once for the filters on its statistics and once more for the rest
+    judged = (docs.select(F.struct("*").alias("doc"), fenced(statistics(F.col(text_col))).alias("stats"))
               .withColumn("base_failed", (words < min_words) | (100 * repeated > max_repeat_percent * words))
               .withColumn("x", transformed("stats")))
     measured = materialized(judged.where("not base_failed").select(

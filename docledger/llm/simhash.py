@@ -6,9 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docledger.llm.bytepair import in_slices
 from docledger.llm.components import components
 from docledger.session import materialized
 
@@ -46,10 +49,12 @@ def fingerprint_of(text: str | None, shingle: int = 3, seed: int = 42) -> int:
 def fingerprint(text: Column, shingle: int = 3) -> Column:
     """``fingerprint_of`` as a column; the 64 bits fill a signed long."""
 
-    @F.pandas_udf("long")
-    def batchwise(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series(np.array([fingerprint_of(t, shingle) for t in batch], dtype=np.uint64).view(np.int64))
+    @F.arrow_udf("long")
+    def batchwise(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for a, b in in_slices(compute.binary_length(batch).fill_null(0).to_pylist()):
+                found = [fingerprint_of(t, shingle) for t in batch[a:b].to_pylist()]
+                yield pa.array(np.array(found, dtype=np.uint64).view(np.int64))
 
     return batchwise(text)
 
