@@ -1,9 +1,8 @@
 """Which tokens of two tokenizers cover the same text, and how often they meet.
 
 Both tokenizers start anew at a space behind a non-blank, so a text's alignment is
-that of its words in a row. New words are aligned together: every token points to
-the overlapping token that reaches farthest right, and doubling these pointers
-takes all tokens to the last one of their group.
+that of its words in a row. New words are aligned together: a group of tokens ends
+wherever tokens of both end at the same byte.
 
 How many documents hold a pair of tokens is counted over the whole corpus. Blocks
 of a few megabytes of text send each distinct pair once, and get its count back.
@@ -12,8 +11,9 @@ of a few megabytes of text send each distinct pair once, and get its count back.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, compress, count, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,6 +31,8 @@ BLOCK_BYTES = 4 * 2**20
 PART = 2**19
 #: Words that a task remembers.
 WORDS = 250_000
+#: New words that the second tokenizer gets as one text: it sorts merges, so long texts cost more.
+TOGETHER = 50
 
 _SPACE = "▁"  # stands for a space in the second vocabulary
 _WORD_ENDS = re.compile(r"(?<=\S) ")
@@ -45,6 +47,11 @@ def _ragged(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(first - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def _joined(words: list[str], cuts: list[int]) -> list[str]:
+    """The words between cuts as texts."""
+    return [" ".join(words[a:b]) for a, b in pairwise(cuts) if a < b]
+
+
 def words_in(text: str) -> list[str]:
     """Cut a text at each space behind a non-blank; an empty one has no words."""
     if text[:1] == " " or _SPACE_BEHIND_BLANK.search(text):
@@ -52,19 +59,6 @@ def words_in(text: str) -> list[str]:
     return text.split(" ") if text else []  # the same words in a fraction of the time
 
 
-def token_groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each token of A and of B, the last B token of its group.
-
-    Tokens are given by where they end; both rows cover the same bytes.
-    """
-    n = len(ends_b)
-    over_a, over_b = np.searchsorted(ends_b, ends_a), np.searchsorted(ends_a, ends_b)
-    last = np.concatenate([np.where(ends_a[over_b] > ends_b, n + over_b, np.arange(n)), over_a])
-    while (last != (further := last[last])).any():
-        last = further
-    return last[n:], last[:n]
-
-
 class Aligner:
     """Aligns a byte-level vocabulary (A) with a sentencepiece model (B), word by word."""
 
@@ -88,51 +82,64 @@ class Aligner:
         self.forget()
 
     def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
+        #: Words are numbered as they are met.
+        self.numbers: defaultdict[str, int] = defaultdict(count().__next__)
         self.groups: list[str] = []
         #: Per word: tokens of A and B, groups, links; -1 where the tokens' bytes aren't the word's.
         self.sizes = np.empty((0, 4), dtype=np.int64)
         self.pairs = np.empty(0, dtype=np.int64)
 
     def learn(self, words: list[str]) -> None:
-        """Align words that aren't known yet."""
-        # tokens go on from a blank into the next word; words that end otherwise are encoded as one text
-        apart = [w for w in words if not w or w[-1].isspace()]
-        words = [w for w in words if w and not w[-1].isspace()] + apart
-        together = "".join([" " + w for w in words[: len(words) - len(apart)]])
-        a = np.frombuffer(b"".join(self.a.encode([together, *(" " + w for w in apart)])), dtype=np.uint32).astype(np.int64)
-        ends = np.cumsum([len(w.encode()) + 1 for w in words])
-        n_a = np.diff(np.searchsorted(np.cumsum(self.a.lengths[a], dtype=np.int64), ends, side="right"), prepend=0)
-        # of a last space nothing is left, and an empty text gets no space
-        ids_b = [ids or [self.space] for ids in self.b.encode(words, num_threads=1)]
-        sizes, groups, good = np.full((len(words), 4), -1), [""] * len(words), range(len(words))
-        if self._rendered(ids_b) != b" " + " ".join(words).encode():
-            good = [i for i in good if self._rendered([ids_b[i]]) == b" " + words[i].encode()]
-            a, n_a = a[np.repeat(np.isin(np.arange(len(words)), good), n_a)], n_a[good]
-        if good:
-            n_b = np.array([len(ids_b[i]) for i in good])
-            b = np.fromiter(chain.from_iterable([ids_b[i] for i in good]), dtype=np.int64)
+        """Align the words that were numbered last."""
+        # tokens go on from a blank into the next word, so a text has to end there
+        stops = [i for i, w in enumerate(words, 1) if not w or w[-1].isspace()]
+        a = np.frombuffer(b"".join(self.a.encode([" " + t for t in _joined(words, [0, *stops, len(words)])])), dtype=np.uint32)
+        a = a.astype(np.int64)
+        ids_b, good = self._encode_b(words, sorted({*range(0, len(words), TOGETHER), *stops, len(words)}))
+        b = np.fromiter(chain.from_iterable(ids_b), dtype=np.int64)
+        ends = np.cumsum(np.fromiter(map(len, map(str.encode, words)), dtype=np.int64, count=len(words)) + 1)
+        to_a = np.searchsorted(np.cumsum(self.a.lengths[a], dtype=np.int64), ends) + 1  # where each word's tokens end
+        sizes, groups = np.full((len(words), 4), -1), [""] * len(words)
+        if not good.all():
+            n_a = np.diff(to_a, prepend=0)
+            a, to_a = a[np.repeat(good, n_a)], np.cumsum(n_a[good])
+        if len(a):
             ends_a, ends_b = np.cumsum(self.a.lengths[a], dtype=np.int64), np.cumsum(self.b_lengths[b])
-            group_a, group_b = token_groups(ends_a, ends_b)
             # A token overlaps the B tokens from the one that holds its first byte to the one that holds its last
-            first = np.searchsorted(ends_b, ends_a - self.a.lengths[a], side="right")
-            links = np.searchsorted(ends_b, ends_a) - first + 1
+            over = np.searchsorted(ends_b, ends_a)
+            last_a, last_b = ends_b[over] == ends_a, np.zeros(len(b), dtype=bool)
+            last_b[over[last_a]] = True
+            first = np.append(0, (over + last_a)[:-1])
+            links = over - first + 1
             pairs = np.repeat(a, links) * len(self.b_tokens) + b[_ragged(first, links)]
-            last_b = group_b == np.arange(len(b))
-            n_groups = np.add.reduceat(last_b, np.cumsum(n_b) - n_b, dtype=np.int64)
-            sizes[good] = np.stack([n_a, n_b, n_groups, np.add.reduceat(links, np.cumsum(n_a) - n_a)], axis=1)
+            to_b = over[to_a - 1] + 1
+            totals = np.column_stack([to_a, to_b, np.cumsum(last_a)[to_a - 1], np.cumsum(links)[to_a - 1]])
+            sizes[good] = np.diff(totals, axis=0, prepend=0)
             if self.write:
-                for i, text in zip(good, self._written(a, b, np.diff(group_a, append=-1) != 0, last_b, n_a + n_b)):
+                for i, text in zip(np.flatnonzero(good).tolist(), self._written(a, b, last_a, last_b, to_a + to_b)):
                     groups[i] = text
             self.pairs = np.concatenate([self.pairs, pairs])
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
         self.groups += groups
         self.sizes = np.concatenate([self.sizes, sizes])
 
+    def _encode_b(self, words: list[str], cuts: list[int]) -> tuple[list[list[int]], np.ndarray]:
+        """B's tokens of the words between cuts, and which words they render; the others get none."""
+        texts, good = _joined(words, cuts), np.ones(len(words), dtype=bool)
+        found = [ids or [self.space] for ids in self.b.encode(texts, num_threads=1)]  # an empty text gets no space
+        if self._rendered(found) != (" " + " ".join(texts)).encode():
+            for k, text in enumerate(texts):
+                if self._rendered([found[k]]) != (" " + text).encode():
+                    own = words[cuts[k]: cuts[k + 1]]
+                    ids = [i or [self.space] for i in self.b.encode(own, num_threads=1)]
+                    fits = [self._rendered([i]) == (" " + w).encode() for i, w in zip(ids, own)]
+                    good[cuts[k]: cuts[k + 1]] = fits
+                    found[k] = [*chain.from_iterable(compress(ids, fits))]
+        return found, good
+
     def _rendered(self, ids: list[list[int]]) -> bytes:
         return b"".join(map(self.b_tokens.__getitem__, chain.from_iterable(ids)))
 
-    def _written(self, a, b, last_a, last_b, n_tokens) -> Iterator[str]:
+    def _written(self, a, b, last_a, last_b, ends) -> Iterator[str]:
         """Each word's groups as text: ids of A, a bar, ids of B; semicolons part the groups."""
         # tokens of A stand behind the B tokens of earlier groups, those of B behind the A tokens of their own
         behind_b, behind_a = np.flatnonzero(last_b) + 1, np.flatnonzero(last_a) + 1
@@ -140,24 +147,26 @@ class Aligner:
         texts[np.arange(len(a)) + np.append(0, behind_b)[np.cumsum(last_a) - last_a]] = self.names[0][last_a.astype(int), a]
         texts[np.arange(len(b)) + behind_a[np.cumsum(last_b) - last_b]] = self.names[1][last_b.astype(int), b]
         texts, at = texts.tolist(), 0
-        for n in n_tokens.tolist():
-            yield "".join(texts[at: at + n])[:-1]
-            at += n
+        for end in ends.tolist():
+            yield "".join(texts[at: end])[:-1]
+            at = end
 
     def words_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all words, and how many each text has; none where a token's bytes differ."""
         split = [words_in(t) for t in texts]
         if len(self.numbers) > WORDS:
             self.forget()
-        if new := list({w for words in split for w in words}.difference(self.numbers)):
-            self.learn(new)
-        numbers = self.numbers
-        found = np.array([numbers[w] for words in split for w in words], dtype=np.int64)
+        known = len(self.numbers)
         counts = np.array([len(words) for words in split], dtype=np.int64)
-        text = np.repeat(np.arange(len(texts)), counts)
-        bad = np.zeros(len(texts), dtype=bool)
-        bad[text[self.sizes[found, 0] < 0]] = True
-        return found[~bad[text]], np.where(bad, 0, counts)
+        found = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(split)), dtype=np.int64, count=counts.sum())
+        if new := len(self.numbers) - known:
+            self.learn([*islice(reversed(self.numbers), new)][::-1])
+        if (bad_words := self.sizes[:, 0] < 0).any():
+            text = np.repeat(np.arange(len(texts)), counts)
+            bad = np.zeros(len(texts), dtype=bool)
+            bad[text[bad_words[found]]] = True
+            return found[~bad[text]], np.where(bad, 0, counts)
+        return found, counts
 
     def pairs_of(self, words: np.ndarray) -> np.ndarray:
         """The linked pairs of words in a row."""

@@ -114,6 +114,30 @@ def test_new_words_are_aligned_together(tokenizers):
     assert len(calls) < 500
 
 
+def test_the_second_tokenizer_gets_many_new_words_at_once(tokenizers, monkeypatch):
+    files = tokenizers("byte_bpe_50k.json"), tokenizers("piece_bpe_32k.model")
+    draw = random.Random(7)  # made-up words, nearly all of them new; a few can't be rendered or end with a blank
+    made = ["".join(draw.choices(["th", "er", "on", "a", "é", "s"], k=9)) for _ in range(3000)]
+    own, given = alignment.Aligner(*files), []
+    encode = own.b.encode
+    monkeypatch.setattr(own.b, "encode", lambda texts, **options: given.extend(texts) or encode(texts, **options))
+    own.words_of([" ".join(made)])
+    assert len(given) < 300
+
+    texts = [" ".join(made[i: i + 70]) + end for i, end in enumerate(["", " ", "\n", " a▁b", "  x", " ▁", "\x1c", " \n y ", "▁ z"])] + ["", " "]
+    own.forget()
+    words, counts = own.words_of(texts)
+    found = [[(*own.sizes[w], own.groups[w], *own.pairs_of(np.array([w]))) for w in part]
+             for part in np.split(words, np.cumsum(counts)[:-1])]
+    for text, together in zip(texts, found):
+        alone = []
+        for word in alignment.words_in(text):
+            own.forget()
+            number, _ = own.words_of([word or "a "])  # an empty word only stands behind another
+            alone += [(*own.sizes[w], own.groups[w], *own.pairs_of(np.array([w]))) for w in number[-1:]]
+        assert together == (alone if "▁" not in text else [])
+
+
 @pytest.mark.parametrize("text", ["a b", " a", "a  b \n c", "a ", "", " ", "a\x1c b", "a\u3000 b c", "a\nb c"])
 def test_words_end_at_spaces_behind_non_blanks(text):
     assert alignment.words_in(text) == (re.split(r"(?<=\S) ", text) if text else [])
