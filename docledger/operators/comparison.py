@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -36,6 +36,19 @@ def comparable_entry(entry: Column) -> Column:
         *[number(entry[name]).alias(name) for name in ENTRY_NUMBERS])
 
 
+def compared_part(rows: DataFrame) -> DataFrame:
+    """References and entries (columns of these names) with only those fields that ``comparable_order`` reads."""
+    def only(value: Column, *names: str) -> Column:
+        return F.struct(*[value[name].alias(name) for name in names])
+
+    entry = F.col("entry")
+    narrow = {name: only(F.col(name), "Number") for name in REFERENCES}
+    narrow["entry"] = F.struct(
+        only(entry["Good"], "CustNumber", "Number").alias("Good"), only(entry["SupermarketGood"], "Number").alias("SupermarketGood"),
+        *[entry[name].alias(name) for name in [*ENTRY_TEXTS, *ENTRY_NUMBERS]])
+    return rows.withColumns({name: value for name, value in narrow.items() if name in rows.columns})
+
+
 def comparable_order(order: Column) -> Column:
     """An order document reduced to what is compared.
 

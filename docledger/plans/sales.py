@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -65,11 +67,15 @@ def order_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return documents_of(t, t.delivery_orders)
 
 
-def documents_of(t: Tables, orders: DataFrame) -> DataFrame:
-    """The documents of the given orders, with their lines and references from the tables."""
+def documents_of(t: Tables, orders: DataFrame, part: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The documents of the given orders, with their lines and references from the tables.
+
+    ``part`` gets the headers and the entries before they are shuffled, and can
+    leave out fields that the caller doesn't need.
+    """
     headers = op.enrich_headers(orders, t.base_items)
     entries = op.line_documents(op.lines_of_orders(orders, t.delivery_lines, []), t.goods)
-    return op.order_document(op.assemble_orders(headers, entries))
+    return op.order_document(op.assemble_orders(part(headers), part(entries)))
 
 
 def write_delivery_orders(spark: SparkSession, base_dir: str, out_dir: str) -> None:
