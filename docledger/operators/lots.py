gross_margin_monthly: work out days and places of stock lots once

Symptom: Monthly margins shuffled far more than they read. Daily sums were worked out three times and the places of deliveries three times, once for each use.
Evidence: On ten times the sf0.1 tables 367 MB were written to shuffles and 552 MB read, with 31 exchanges and 21 windows in the plan. Rows carried all their columns, some of them twice.
Fix: Daily sums, placed lots and placed deliveries are stored once and read where they are needed. Rows carry only the columns that order them or that the caller asks for.
Effect: at 1 GB of input CPU 2004 -> 1513 s, shuffle 3.44 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 1.46 GB, longest task 71 -> 39 s, peak JVM execution memory of a task 688 -> 520 MB; at 6 GB of input CPU 9346 -> 5942 s, shuffle 25.99 -> 15.10 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 9.70 GB, longest task 70 -> 81 s, peak JVM execution memory of a task 654 -> 915 MB; with hot keys, at 1 GB of input CPU 1737 -> 1443 s, shuffle 2.95 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.30 GB, longest task 52 -> 40 s, peak JVM execution memory of a task 721 -> 453 MB.

@@ -10,31 +10,40 @@ from stretch to stretch of the axis, so no product is served in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docledger.functions.decimals import MEASURE
+from docledger.session import materialized
 
 #: Lots and takes on a stretch of the axis, about.
 STRETCH = 10_000
 
 
-def _placed(rows: DataFrame, days: DataFrame, begin: str, order: list[str]) -> DataFrame:
-    """Add where each row's quantity begins and ends, without any loss."""
-    so_far = Window.partitionBy("product", "day").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (rows.join(days, ["product", "day"])
+def _placed(rows: DataFrame, days: DataFrame, begin: str, order: list[str], kept: list[str] | None) -> DataFrame:
+    """Where each row's quantity begins and ends, without any loss, and the ``kept`` columns (or all) as ``row``."""
+    common, kept = ["product", "day", "pieces"], kept or rows.columns
+
+    def field(name: str) -> Column:
+        return F.col(name if name in common else f"row.{name}")
+
+    others = [c for c in rows.columns if c not in common and c in [*order, *kept]]
+    so_far = Window.partitionBy("product", "day").orderBy(*map(field, order)).rowsBetween(Window.unboundedPreceding, 0)
+    return (rows.select(*common, F.struct(*others).alias("row")).join(days, ["product", "day"])
             .withColumn("end", (F.col(begin) + F.sum("pieces").over(so_far)).cast(MEASURE))
-            .withColumn("begin", (F.col("end") - F.col("pieces")).cast(MEASURE)))
+            .withColumn("begin", (F.col("end") - F.col("pieces")).cast(MEASURE))
+            .withColumn("row", F.struct(*[field(c).alias(c) for c in kept])))
 
 
-def first_in_first_out(lots: DataFrame, takes: DataFrame, lot_order: list[str], take_order: list[str]) -> DataFrame:
+def first_in_first_out(lots: DataFrame, takes: DataFrame, lot_order: list[str], take_order: list[str],
+                       lot_columns: list[str] | None = None, take_columns: list[str] | None = None) -> DataFrame:
     """Serve ``takes`` in order from ``lots``, the oldest first.
 
     Both have ``product``, ``day`` and positive ``pieces``; rows of a day are
     ordered by the given columns. Returns ``take`` and ``lot`` (structs of the
-    rows' columns) and the ``pieces`` that the take got from the lot. What no lot
-    covers has a null ``lot``. Both inputs are read twice; store them if they are
-    costly.
+    rows' columns, or of those named) and the ``pieces`` that the take got from the
+    lot. What no lot covers has a null ``lot``. Both inputs are read twice; store them
+    if they are costly.
     """
     zero = F.lit(0).cast(MEASURE)
     days = (lots.select("product", "day", F.col("pieces").alias("came"), zero.alias("wanted"))
@@ -49,14 +58,16 @@ def first_in_first_out(lots: DataFrame, takes: DataFrame, lot_order: list[str],
                     F.greatest(zero, F.max(F.col("wanted_end") - F.col("came_end")).over(earlier)).alias("lost"),
                     (F.sum("came").over(all_days).cast("double") / F.ceil(F.sum("n").over(all_days) / STRETCH)).alias("stretch")))
 
+    days = materialized(days)
+
     def found(end: str):
         """The axis up to ``end`` without what was lost."""
         return F.col(end) - F.greatest("lost", F.col(end) - F.col("came_end"))
 
-    placed = (_placed(takes.withColumn("take", F.struct(*takes.columns)), days, "wanted_begin", take_order)
-              .select("product", "take", "pieces", "stretch", found("begin").alias("at"), found("end").alias("end")))
-    placed_lots = (_placed(lots.withColumn("lot", F.struct(*lots.columns)), days, "came_begin", lot_order)
-                   .select("product", "stretch", F.col("begin").alias("at"), F.struct("end", "lot").alias("lot")))
+    placed = materialized(_placed(takes, days, "wanted_begin", take_order, take_columns)
+                          .select("product", F.col("row").alias("take"), "pieces", "stretch", found("begin").alias("at"), found("end").alias("end")))
+    placed_lots = materialized(_placed(lots, days, "came_begin", lot_order, lot_columns)
+                               .select("product", "stretch", F.col("begin").alias("at"), F.struct("end", F.col("row").alias("lot")).alias("lot")))
     marks = placed_lots.unionByName(placed.where(F.col("end") > F.col("at"))
                                     .select("product", "stretch", "at", F.struct("end", "take").alias("take")),
                                     allowMissingColumns=True) \

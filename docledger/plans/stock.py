@@ -17,8 +17,8 @@ from docledger.session import materialized
 from docledger.sources.tables import Tables
 
 
-def traced_pieces(t: Tables) -> DataFrame:
-    """Each delivered quantity with the stock-in row it came from: ``take``, ``lot`` and ``pieces``."""
+def traced_pieces(t: Tables, lot_columns: list[str], take_columns: list[str]) -> DataFrame:
+    """Each delivered quantity with the stock-in row it came from: ``take`` and ``lot`` with the named columns, and ``pieces``."""
     staged = run_intake(t.intake_requests, t.erp_users, t.goods).staged
     lots = staged.select(F.col("GoodNumber").alias("product"), F.to_date("received_at").alias("day"),
                          half_even(F.col("qty"), 4).try_cast(MEASURE).alias("pieces"), "received_at", "request_id", "row_no",
@@ -30,7 +30,7 @@ def traced_pieces(t: Tables) -> DataFrame:
                             half_even(delivered, 4).try_cast(MEASURE).alias("pieces"), "order_id", "entry_seq", "line_id",
                             "store_number", line_amount(F.col("qty"), F.col("price")).alias("amount"))
     return first_in_first_out(materialized(lots.where("pieces > 0")), materialized(takes.where("pieces > 0")),
-                              ["received_at", "request_id", "row_no"], ["order_id", "entry_seq", "line_id"])
+                              ["received_at", "request_id", "row_no"], ["order_id", "entry_seq", "line_id"], lot_columns, take_columns)
 
 
 def trace_stock_lots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,7 +38,8 @@ def trace_stock_lots(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Pieces that no lot covers have a row without a lot.
     """
-    return traced_pieces(Tables(spark, base_dir)).select(
+    traced = traced_pieces(Tables(spark, base_dir), ["request_id", "row_no", "bill_no"], ["line_id", "product", "store_number"])
+    return traced.select(
         "take.line_id", "lot.request_id", "lot.row_no", F.col("take.product").alias("good_number"),
         F.col("lot.bill_no").alias("lot_bill_no"), "take.store_number", "pieces")
 
@@ -48,7 +49,7 @@ def gross_margin_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Pieces without a lot, a lot's amount or a price are counted but not valued.
     """
-    traced = traced_pieces(Tables(spark, base_dir))
+    traced = traced_pieces(Tables(spark, base_dir), ["pieces", "amount"], ["product", "day", "pieces", "amount"])
     valued = F.col("lot.amount").isNotNull() & F.col("take.amount").isNotNull()
     rows = traced.select(
         F.col("take.product").alias("good_number"), month_start("take.day").alias("month"), "pieces",

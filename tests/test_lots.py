@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 from collections import defaultdict
 from decimal import ROUND_HALF_EVEN, Decimal, localcontext
 
@@ -54,6 +55,18 @@ def test_deadlines_shortages_and_a_hot_product(spark, monkeypatch, stretch):
                         for t, lot, p in served(lot_rows, take_rows)])
 
 
+def test_rows_are_placed_once(spark):
+    day, schema = dt.date(2024, 1, 1), "product string, day date, no int, pieces decimal(38,4), note string"
+    # made-up rows: some come twice, some have no product or day
+    lot_rows = [("a", day, 1, Decimal(2), "x")] * 2 + [(None, day, 2, Decimal(5), "y"), ("b", None, 3, Decimal(5), "z")]
+    take_rows = [("a", day, 1, Decimal(3), None)] * 2 + [(None, day, 2, Decimal(1), "v"), ("b", None, 3, Decimal(1), "w")]
+    found = lots.first_in_first_out(spark.createDataFrame(lot_rows, schema), spark.createDataFrame(take_rows, schema), ["no"], ["no"],
+                                    ["note"], ["product", "no"])
+    assert not re.search(r"hashpartitioning\(product#\d+, day", found._jdf.queryExecution().executedPlan().toString())
+    assert sorted(map(tuple, found.select("take.*", "lot.*", "pieces").collect()), key=str) == [
+        ("a", 1, "x", Decimal(1)), ("a", 1, "x", Decimal(1)), ("a", 1, "x", Decimal(2)), ("a", 1, None, Decimal(2))]
+
+
 def traced(base):
     _, rows = brute.import_stock_in(base)
     lot_rows = [(r["element"]["GoodNumber"], r["received_at"].date(), (r["received_at"], r["request_id"], r["row_no"]),
